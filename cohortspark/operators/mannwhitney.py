@@ -79,13 +79,14 @@ def mann_whitney_u(values: DataFrame, tests: Sequence[str], bucket_scale: float
 def _gaussian_binomial_counts(m: int, n: int) -> np.ndarray:
     """Number of arm splits giving each U = 0..m*n, for arm sizes m and n.
 
-    These are the coefficients of prod_{i=1..m} (1 - q**(n+i)) / (1 - q**i).
-    Integer arithmetic is exact while the total number of splits fits in 62
-    bits; beyond that floats keep about 1e-10 relative accuracy.
+    These are the coefficients of prod_{i=1..m} (1 - q**(n+i)) / (1 - q**i),
+    built one factor pair at a time. The arithmetic is exact: 64-bit integers
+    while the total number of splits fits, Python integers beyond that.
+    Cancellation in floating point would make the far tail meaningless.
     """
     m, n = min(m, n), max(m, n)
     total = math.comb(m + n, m)
-    dtype = np.int64 if 2 * total < 2**62 else np.float64
+    dtype = np.int64 if 2 * total < 2**62 else object
     counts = np.zeros(m * n + m + 1, dtype=dtype)
     counts[0] = 1
     for i in range(1, m + 1):
@@ -101,8 +102,9 @@ def exact_two_sided_p(n1: int, n2: int, u: float) -> float:
     counts = _gaussian_binomial_counts(n1, n2)
     big = max(u, n1 * n2 - u)
     start = int(math.ceil(big))
-    tail = counts[start:].sum() if start < len(counts) else 0
-    return min(1.0, 2.0 * float(tail) / float(counts.sum()))
+    tail = int(counts[start:].sum()) if start < len(counts) else 0
+    total = math.comb(n1 + n2, n1)
+    return min(1.0, 2 * tail / total)
 
 
 def normal_two_sided_p(n1: int, n2: int, u: float, tie_term: float) -> float:

@@ -49,14 +49,17 @@ def batch_path(log_dir: str, batch_id: int) -> str:
     return posixpath.join(log_dir, f"{BATCH_COLUMN}={batch_id}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system (local, HDFS or object store)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def read_log(spark: SparkSession, log_dir: str, schema: T.StructType) -> DataFrame:
     """All batches written to a log, or an empty frame before the first batch."""
-    try:
-        return spark.read.schema(schema).parquet(log_dir)
-    except Exception as error:  # the folder does not exist before the first batch
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-            return spark.createDataFrame([], schema)
-        raise
+    if not path_exists(spark, log_dir):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(log_dir)
 
 
 def run_stream(
