@@ -47,16 +47,23 @@ ARRIVAL_ORDER: tuple[str, ...] = ("uploaded_at", "sheet_file", "sheet_line")
 
 
 def distinct_lines(sheet: DataFrame) -> DataFrame:
-    """One row per ``(sheet_file, sheet_line)``; copies of a line are equal, so any is kept."""
-    return sheet.dropDuplicates(list(SHEET_KEY))
+    """One row per ``(sheet_file, sheet_line)``.
+
+    Copies of a line are equal in every column, so a plain ``distinct`` keeps
+    exactly one row per line. It runs as a hash aggregate with the row as the
+    key, where ``dropDuplicates`` on the key would sort every row to keep the
+    first of each group's text columns.
+    """
+    return sheet.distinct()
 
 
 def line_copies(sheet: DataFrame) -> DataFrame:
-    """One row per line with all its fields and ``copies``, the number of rows it arrived as."""
-    fields = [c for c in sheet.columns if c not in SHEET_KEY]
-    return sheet.groupBy(*SHEET_KEY).agg(
-        F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in fields]
-    )
+    """One row per line with all its fields and ``copies``, the number of rows it arrived as.
+
+    Copies are equal in every column, so grouping by the whole row is grouping
+    by the line, as a hash aggregate.
+    """
+    return sheet.groupBy(*sheet.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def _first_of(flags: Sequence[tuple[str, Column]]) -> Column:

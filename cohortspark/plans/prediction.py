@@ -52,8 +52,16 @@ def response_model() -> Pipeline:
 
 
 def score_held_out(examples: DataFrame) -> DataFrame:
-    """Fit on the training fold and score the held-out fold."""
-    fitted = response_model().fit(examples.filter(~F.col("held_out")))
+    """Fit on the training fold and score the held-out fold.
+
+    The training fold is persisted while the optimiser makes its passes over
+    it, so the composition pipeline behind it runs once.
+    """
+    training = examples.filter(~F.col("held_out")).persist()
+    try:
+        fitted = response_model().fit(training)
+    finally:
+        training.unpersist()
     scored = fitted.transform(examples.filter(F.col("held_out")))
     return scored.select(
         "sample",

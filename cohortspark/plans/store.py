@@ -119,7 +119,11 @@ def merge_sheet(tables: StudyTables, sheet: DataFrame) -> dict[str, DataFrame]:
     ``cell_counts``, ``cell_populations`` and the ``quarantine`` of invalid
     lines. Ids compare exactly.
     """
-    split = sh.parse_lines(sh.distinct_lines(sheet))
+    return merge_parsed(tables, sh.parse_lines(sh.distinct_lines(sheet)))
+
+
+def merge_parsed(tables: StudyTables, split: DataFrame) -> dict[str, DataFrame]:
+    """``merge_sheet`` for sheet lines already deduplicated and parsed."""
     valid = split.filter(F.col("valid"))
     winners = sh.winning_lines(valid)
     stored_only = tables.samples.join(
@@ -169,18 +173,21 @@ def merge_sheet_into_store(spark: SparkSession, tables_dir: str, store_dir: str
     """Merge the folder's sheet into its stored tables, writing the merged store to
     ``store_dir`` (default: the output folder's ``merged_store``); returns merged samples.
 
-    The merged tables are checkpointed before they are written, so the store
-    may be merged in place.
+    The parsed sheet is checkpointed once and feeds every merged table. When
+    the store is merged in place, the merged tables are checkpointed too, so
+    no write replaces a folder that is still being read.
     """
     store_dir = store_dir or output_path(spark, "merged_store")
     ensure_checkpoint_dir(spark)
-    merged = merge_sheet(StudyTables.read(spark, tables_dir), read_sheet(spark, tables_dir))
-    materialised = {name: df.checkpoint() for name, df in merged.items()}
-    tables = dict(materialised)
-    tables["samples"] = materialised["samples"].drop("source")
+    parsed = sh.parse_lines(sh.distinct_lines(read_sheet(spark, tables_dir))).checkpoint()
+    merged = merge_parsed(StudyTables.read(spark, tables_dir), parsed)
+    if posixpath.normpath(store_dir) == posixpath.normpath(tables_dir):
+        merged = {name: df.checkpoint() for name, df in merged.items()}
+    tables = dict(merged)
+    tables["samples"] = merged["samples"].drop("source")
     write_store(tables, store_dir)
-    write_parquet(materialised["samples"], posixpath.join(store_dir, "merged_samples.parquet"))
-    write_parquet(materialised["quarantine"], posixpath.join(store_dir, "quarantine.parquet"))
+    write_parquet(merged["samples"], posixpath.join(store_dir, "merged_samples.parquet"))
+    write_parquet(merged["quarantine"], posixpath.join(store_dir, "quarantine.parquet"))
     return spark.read.parquet(posixpath.join(store_dir, "merged_samples.parquet"))
 
 
