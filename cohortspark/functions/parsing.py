@@ -12,15 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space: space, tab, line feed, vertical tab, form feed, carriage return.
-_EDGE_WHITESPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
+# White space stripped from both ends: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITESPACE = " \t\n\x0b\f\r"
 # An optional sign, then digit groups joined by single underscores.
 _INTEGER_TEXT = r"^[+-]?[0-9]+(_[0-9]+)*$"
 
 
 def strip_whitespace(text: Column) -> Column:
     """Remove leading and trailing white space, keeping NULL as NULL."""
-    return F.regexp_replace(text, _EDGE_WHITESPACE, "")
+    return F.btrim(text, F.lit(WHITESPACE))
 
 
 def is_blank(text: Column) -> Column:
@@ -31,7 +31,7 @@ def is_blank(text: Column) -> Column:
 def parse_integer(text: Column) -> Column:
     """The field's integer value; NULL when blank, NULL, malformed or out of the 64-bit range."""
     stripped = strip_whitespace(text)
-    digits = F.regexp_replace(stripped, "_", "")
+    digits = F.translate(stripped, "_", "")
     return F.when(stripped.rlike(_INTEGER_TEXT), digits.try_cast("bigint"))
 
 

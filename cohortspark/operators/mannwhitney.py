@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from cohortspark.config import ALPHA, DECLARED_POPULATIONS, NON_RESPONDER, RESPONDER
 from cohortspark.functions import clip_upper
 from cohortspark.operators.keys import join_on_keys
-from cohortspark.operators.quantiles import bucket_offsets, exact_median
+from cohortspark.operators.quantiles import bucket_offsets, exact_median, group_histogram
 
 # Arms at most this small, without ties, get the exact null distribution of U.
 EXACT_MAX_ARM = 8
@@ -35,31 +35,35 @@ ARM_COLUMN = "response_group"
 VALUE_COLUMN = "percentage"
 
 
-def arm_histogram(values: DataFrame, tests: Sequence[str], bucket_scale: float = 100.0) -> DataFrame:
+def cohort_histogram(rows: DataFrame, tests: Sequence[str]) -> DataFrame:
+    """``tests, response_group, percentage, _c``: rows per test, arm and value, checkpointed.
+
+    Every later step (groups, arm sizes, medians, U, box statistics) reads
+    this small table instead of the cohort rows.
+    """
+    return group_histogram(rows.select(*tests, ARM_COLUMN, VALUE_COLUMN), [*tests, ARM_COLUMN], VALUE_COLUMN)
+
+
+def arm_counts(histogram: DataFrame, tests: Sequence[str], bucket_scale: float = 100.0) -> DataFrame:
     """``tests, _v, a, b, _b``: responder and non-responder counts of each distinct value."""
     arm = F.col(ARM_COLUMN)
     return (
-        values.select(*tests, F.col(VALUE_COLUMN).cast("double").alias("_v"), arm)
-        .filter(F.col("_v").isNotNull() & arm.isin(RESPONDER, NON_RESPONDER))
-        .groupBy(*tests, "_v")
+        histogram.filter(F.col(VALUE_COLUMN).isNotNull() & arm.isin(RESPONDER, NON_RESPONDER))
+        .groupBy(*tests, F.col(VALUE_COLUMN).cast("double").alias("_v"))
         .agg(
-            F.count(F.when(arm == F.lit(RESPONDER), F.lit(1))).alias("a"),
-            F.count(F.when(arm == F.lit(NON_RESPONDER), F.lit(1))).alias("b"),
+            F.sum(F.when(arm == F.lit(RESPONDER), F.col("_c")).otherwise(F.lit(0))).alias("a"),
+            F.sum(F.when(arm == F.lit(NON_RESPONDER), F.col("_c")).otherwise(F.lit(0))).alias("b"),
         )
         .withColumn("_b", F.floor(F.col("_v") * F.lit(bucket_scale)))
     )
 
 
-def mann_whitney_u(values: DataFrame, tests: Sequence[str], bucket_scale: float = 100.0) -> DataFrame:
-    """``tests, n1, n2, u, tie_term`` for every test with at least one value.
-
-    ``u`` is the responder arm's U (pairs with the responder value larger,
-    plus half the ties); ``u`` and ``tie_term`` are NULL when an arm is empty.
-    """
+def u_from_histogram(histogram: DataFrame, tests: Sequence[str], bucket_scale: float = 100.0) -> DataFrame:
+    """``tests, n1, n2, u, tie_term`` from a ``cohort_histogram``."""
     tests = list(tests)
-    histogram = arm_histogram(values, tests, bucket_scale)
-    offsets = bucket_offsets(histogram, tests, ["b"]).select(*tests, "_b", "b_before")
-    rows = join_on_keys(histogram, offsets, [*tests, "_b"])
+    counts = arm_counts(histogram, tests, bucket_scale)
+    offsets = bucket_offsets(counts, tests, ["b"]).select(*tests, "_b", "b_before")
+    rows = join_on_keys(counts, offsets, [*tests, "_b"])
     within = Window.partitionBy(*tests, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     below = F.col("b_before") + F.coalesce(F.sum("b").over(within), F.lit(0))
     rows = rows.withColumn("_below", below)
@@ -76,6 +80,16 @@ def mann_whitney_u(values: DataFrame, tests: Sequence[str], bucket_scale: float
     )
 
 
+def mann_whitney_u(values: DataFrame, tests: Sequence[str], bucket_scale: float = 100.0) -> DataFrame:
+    """``tests, n1, n2, u, tie_term`` for every test with at least one value.
+
+    ``values`` holds ``tests, response_group, percentage`` rows. ``u`` is the
+    responder arm's U (pairs with the responder value larger, plus half the
+    ties); ``u`` and ``tie_term`` are NULL when an arm is empty.
+    """
+    return u_from_histogram(cohort_histogram(values, tests), tests, bucket_scale)
+
+
 def _gaussian_binomial_counts(m: int, n: int) -> np.ndarray:
     """Number of arm splits giving each U = 0..m*n, for arm sizes m and n.
 
@@ -172,10 +186,12 @@ def significance_flags(rows: DataFrame, alpha: float = ALPHA) -> DataFrame:
     ).withColumn("significant_at_fdr_0_05", F.coalesce(F.col("fdr_adjusted_p_value") < F.lit(alpha), F.lit(False)))
 
 
-def arm_medians(values: DataFrame, tests: Sequence[str]) -> DataFrame:
-    """``tests, responder_n, non_responder_n, responder_median_pct, non_responder_median_pct``."""
+def arm_medians(histogram: DataFrame, tests: Sequence[str]) -> DataFrame:
+    """``tests, responder_n, non_responder_n, responder_median_pct, non_responder_median_pct``
+    from a ``cohort_histogram``."""
     tests = list(tests)
-    medians = exact_median(values, [*tests, ARM_COLUMN], VALUE_COLUMN)
+    arms = histogram.filter(F.col(ARM_COLUMN).isin(RESPONDER, NON_RESPONDER))
+    medians = exact_median(arms, [*tests, ARM_COLUMN], VALUE_COLUMN, weight="_c")
     arm = F.col(ARM_COLUMN)
     return medians.groupBy(*tests).agg(
         F.max(F.when(arm == RESPONDER, F.col("n"))).alias("responder_n"),
@@ -206,8 +222,7 @@ COMPARISON_COLUMNS: tuple[str, ...] = (
 
 
 def compare_arms(
-    values: DataFrame,
-    groups: DataFrame,
+    rows: DataFrame,
     group_keys: Sequence[str] = (),
     populations: Sequence[str] = DECLARED_POPULATIONS,
     alpha: float = ALPHA,
@@ -215,19 +230,23 @@ def compare_arms(
 ) -> DataFrame:
     """Responder against non-responder, per group and declared population.
 
-    ``values`` holds ``group_keys, population, response_group, percentage``
-    (non-NULL values of the two arms); ``groups`` the distinct groups to
-    report, each with every declared population. Arms that are empty give
-    size 0 and NULL medians, U and p. The FDR family is the group.
-    ``extra`` names additional columns to keep (``n1, n2, u, tie_term, method``).
+    ``rows`` holds ``group_keys, population, response_group, percentage`` of
+    the cohort. Every group present in ``rows`` is reported with every
+    declared population. Arm values are the non-NULL percentages of the
+    declared populations in the two arms; an empty arm gives size 0 and NULL
+    median, U and p. The FDR family is the group. ``extra`` names additional
+    columns to keep (``n1, n2, tie_term, method``).
     """
     group_keys = list(group_keys)
     tests = [*group_keys, "population"]
-    frame = test_frame(groups.select(*group_keys).distinct(), populations) if group_keys else test_frame(
-        values.sparkSession.range(1).select(), populations
-    )
-    medians = arm_medians(values, tests)
-    u = with_p_values(mann_whitney_u(values, tests))
+    histogram = cohort_histogram(rows, tests)
+    if group_keys:
+        frame = test_frame(histogram.select(*group_keys).distinct(), populations)
+    else:
+        frame = test_frame(rows.sparkSession.range(1).select(), populations)
+    declared = histogram.filter(F.col("population").isin(list(populations)))
+    medians = arm_medians(declared, tests)
+    u = with_p_values(u_from_histogram(declared, tests))
     out = join_on_keys(join_on_keys(frame, medians, tests, "left"), u, tests, "left")
     out = out.select(
         *tests,
@@ -238,11 +257,10 @@ def compare_arms(
         (F.col("responder_median_pct") - F.col("non_responder_median_pct")).alias("median_difference_pct"),
         F.col("u").alias("mann_whitney_u"),
         "p_value",
-        *[F.col(c) for c in extra if c not in ("u",)],
+        *[F.col(c) for c in extra],
     )
     out = significance_flags(benjamini_hochberg(out, group_keys), alpha)
-    keep = [*group_keys, *COMPARISON_COLUMNS, *[c for c in extra if c != "u"]]
-    return out.select(*keep)
+    return out.select(*group_keys, *COMPARISON_COLUMNS, *extra)
 
 
 def direction_of(difference: Column) -> Column:

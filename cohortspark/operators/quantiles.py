@@ -12,6 +12,11 @@ small per-bucket table, or a window over one bucket.
 Values must be finite doubles. ``bucket_scale`` sets the bucket width
 (``1 / bucket_scale``); for percentages the default gives at most 10,001
 buckets per group.
+
+The per-value histogram is read several times (bucket sizes, then the wanted
+buckets), so it is checkpointed once into the shared checkpoint folder; the
+large input is scanned a single time. Callers that already pass a
+checkpointed histogram (``weight=``) skip that step.
 """
 
 from __future__ import annotations
@@ -22,18 +27,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.operators.keys import join_on_keys
+from cohortspark.session import materialize
 
 LINEAR = "linear"
 MIDPOINT = "midpoint"
 
 
-def value_histogram(values: DataFrame, keys: Sequence[str], value: str, bucket_scale: float) -> DataFrame:
-    """``keys, _v, _c, _b``: count of each distinct non-NULL value, and its bucket."""
+def group_histogram(rows: DataFrame, keys: Sequence[str], value: str, name: str = "_c") -> DataFrame:
+    """``keys, value, name``: rows per group and value (NULL values kept), checkpointed."""
+    return materialize(rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(name)))
+
+
+def value_histogram(
+    values: DataFrame, keys: Sequence[str], value: str, bucket_scale: float, weight: str | None = None
+) -> DataFrame:
+    """``keys, _v, _c, _b``: count (or summed ``weight``) of each distinct non-NULL value, and its bucket."""
+    size = F.sum(weight) if weight else F.count(F.lit(1))
     return (
-        values.select(*keys, F.col(value).cast("double").alias("_v"))
+        values.select(*keys, F.col(value).cast("double").alias("_v"), *([F.col(weight)] if weight else []))
         .filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
         .groupBy(*keys, "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .agg(size.cast("bigint").alias("_c"))
         .withColumn("_b", F.floor(F.col("_v") * F.lit(bucket_scale)))
     )
 
@@ -69,9 +83,14 @@ def exact_quantiles(
     probabilities: Mapping[str, float],
     modes: Mapping[str, str] | None = None,
     bucket_scale: float = 100.0,
+    weight: str | None = None,
 ) -> DataFrame:
     """``keys, n, <name>...``: exact quantiles of ``value`` per group.
 
+    With ``weight``, each input row stands for ``weight`` equal values (a
+    histogram, assumed already materialised); otherwise each row is one value
+    and the histogram is built and checkpointed here.
+
     The quantile at ``p`` lies at 0-based position ``(n - 1) * p`` of the
     sorted values, interpolated between its two neighbours (``linear``, the
     default) or, for ``midpoint``, taken as the mean of the two neighbours when
@@ -79,7 +98,9 @@ def exact_quantiles(
     """
     keys = list(keys)
     modes = dict(modes or {})
-    histogram = value_histogram(values, keys, value, bucket_scale)
+    histogram = value_histogram(values, keys, value, bucket_scale, weight)
+    if weight is None:
+        histogram = materialize(histogram)
     buckets = bucket_offsets(histogram, keys, ["_c"])
     n = F.col("_c_group")
     positions = {name: (n - 1).cast("double") * F.lit(float(p)) for name, p in probabilities.items()}
@@ -116,6 +137,8 @@ def exact_quantiles(
     return grouped.select(*keys, F.col("n").cast("bigint").alias("n"), *outputs)
 
 
-def exact_median(values: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
+def exact_median(
+    values: DataFrame, keys: Sequence[str], value: str, name: str = "median", weight: str | None = None
+) -> DataFrame:
     """``keys, n, <name>``: the median, with an even count's two middle values averaged."""
-    return exact_quantiles(values, keys, value, {name: 0.5}, {name: MIDPOINT})
+    return exact_quantiles(values, keys, value, {name: 0.5}, {name: MIDPOINT}, weight=weight)

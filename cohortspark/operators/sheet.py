@@ -46,14 +46,17 @@ PARSED_COLUMNS: tuple[str, ...] = (
 ARRIVAL_ORDER: tuple[str, ...] = ("uploaded_at", "sheet_file", "sheet_line")
 
 
-def distinct_lines(sheet: DataFrame) -> DataFrame:
+def distinct_lines(sheet: DataFrame, with_comment: bool = False) -> DataFrame:
     """One row per ``(sheet_file, sheet_line)``.
 
     Copies of a line are equal in every column, so a plain ``distinct`` keeps
     exactly one row per line. It runs as a hash aggregate with the row as the
     key, where ``dropDuplicates`` on the key would sort every row to keep the
-    first of each group's text columns.
+    first of each group's text columns. The free-text ``comment``, which can
+    be very long, is dropped before the shuffle unless it is asked for.
     """
+    if not with_comment and "comment" in sheet.columns:
+        sheet = sheet.drop("comment")
     return sheet.distinct()
 
 
@@ -61,9 +64,10 @@ def line_copies(sheet: DataFrame) -> DataFrame:
     """One row per line with all its fields and ``copies``, the number of rows it arrived as.
 
     Copies are equal in every column, so grouping by the whole row is grouping
-    by the line, as a hash aggregate.
+    by the line, as a hash aggregate. ``comment`` is dropped.
     """
-    return sheet.groupBy(*sheet.columns).agg(F.count(F.lit(1)).alias("copies"))
+    columns = [c for c in sheet.columns if c != "comment"]
+    return sheet.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def _first_of(flags: Sequence[tuple[str, Column]]) -> Column:

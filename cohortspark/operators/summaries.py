@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.config import DECLARED_POPULATIONS, MALE_RESPONDER_SUBSET_LABEL, NON_RESPONDER, RESPONDER
-from cohortspark.functions import exact_mean, round_half_even, scaled_mean
+from cohortspark.functions import exact_mean, round_half_even
 from cohortspark.operators.cohorts import FACETS
 from cohortspark.operators.keys import join_on_keys
-from cohortspark.operators.quantiles import LINEAR, exact_median, exact_quantiles
+from cohortspark.operators.quantiles import LINEAR, exact_median, exact_quantiles, group_histogram
 
 
 def distinct_count_by(rows: DataFrame, key: str, entity: str, name: str) -> DataFrame:
@@ -105,6 +105,15 @@ def keys_present(keys: Sequence[str]):
     return condition
 
 
+def _weighted_mean(value, weight, decimals: int | None):
+    """Mean of a histogram's values; with ``decimals``, summed exactly in 10**-decimals units."""
+    if decimals is None:
+        return F.try_divide(F.sum(value * weight), F.sum(weight).cast("double"))
+    scale = float(10**decimals)
+    units = F.rint(value * F.lit(scale)).cast("bigint")
+    return F.try_divide(F.sum(units * weight).cast("double"), F.sum(weight) * F.lit(scale))
+
+
 def frequency_summary(
     rows: DataFrame, keys: Sequence[str] = ("population", "response"), decimals: int | None = None
 ) -> DataFrame:
@@ -112,12 +121,17 @@ def frequency_summary(
 
     ``decimals`` states how many decimals the percentages carry, so the mean
     is summed exactly; None (unrounded input) uses a floating-point mean.
+    Groups whose percentages are all NULL have count 0 and NULL mean and median.
     """
     keys = list(keys)
-    present = rows.filter(keys_present(keys))
-    mean = scaled_mean(F.col("percentage"), decimals) if decimals is not None else F.avg("percentage")
-    groups = present.groupBy(*keys).agg(F.count("percentage").cast("bigint").alias("count"), mean.alias("mean"))
-    medians = exact_median(present, keys, "percentage").drop("n")
+    histogram = group_histogram(rows.filter(keys_present(keys)).select(*keys, "percentage"), keys, "percentage")
+    v, c = F.col("percentage"), F.col("_c")
+    present = F.when(v.isNotNull(), c)
+    groups = histogram.groupBy(*keys).agg(
+        F.coalesce(F.sum(present), F.lit(0)).cast("bigint").alias("count"),
+        _weighted_mean(v, present, decimals).alias("mean"),
+    )
+    medians = exact_median(histogram, keys, "percentage", weight="_c").drop("n")
     return join_on_keys(groups, medians, keys, "left").select(*keys, "count", "mean", "median")
 
 
@@ -148,11 +162,19 @@ def box_statistics(values: DataFrame, keys: Sequence[str], value: str = "percent
     above ``q1 - 1.5 * iqr`` but not above ``q1``; the high whisker the
     greatest value at or below ``q3 + 1.5 * iqr`` but not below ``q3``.
     ``decimals`` states how many decimals the values carry, so the mean is
-    summed exactly; None uses a floating-point mean.
+    summed exactly; None uses a floating-point mean. Everything is computed
+    from one checkpointed histogram of the values.
     """
     keys = list(keys)
+    v = F.col(value)
+    histogram = group_histogram(values.filter(v.isNotNull()).select(*keys, value), keys, value)
     quartiles = exact_quantiles(
-        values, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, {"q1": LINEAR, "median": LINEAR, "q3": LINEAR}
+        histogram,
+        keys,
+        value,
+        {"q1": 0.25, "median": 0.5, "q3": 0.75},
+        {"q1": LINEAR, "median": LINEAR, "q3": LINEAR},
+        weight="_c",
     )
     iqr = F.col("q3") - F.col("q1")
     fences = quartiles.select(
@@ -164,16 +186,15 @@ def box_statistics(values: DataFrame, keys: Sequence[str], value: str = "percent
         (F.col("q1") - F.lit(1.5) * iqr).alias("_low_fence"),
         (F.col("q3") + F.lit(1.5) * iqr).alias("_high_fence"),
     )
-    v = F.col(value)
-    mean = scaled_mean(v, decimals) if decimals is not None else F.avg(v)
+    c = F.col("_c")
     reach = (
-        join_on_keys(values.filter(v.isNotNull()).select(*keys, value), fences.select(*keys, "_low_fence", "_high_fence"), keys)
+        join_on_keys(histogram, fences.select(*keys, "_low_fence", "_high_fence"), keys)
         .groupBy(*keys)
         .agg(
-            mean.alias("mean"),
+            _weighted_mean(v, c, decimals).alias("mean"),
             F.min(F.when(v >= F.col("_low_fence"), v)).alias("_lowest_inside"),
             F.max(F.when(v <= F.col("_high_fence"), v)).alias("_highest_inside"),
-            F.count(F.when((v < F.col("_low_fence")) | (v > F.col("_high_fence")), F.lit(1)))
+            F.coalesce(F.sum(F.when((v < F.col("_low_fence")) | (v > F.col("_high_fence")), c)), F.lit(0))
             .cast("bigint")
             .alias("outliers"),
         )

@@ -18,7 +18,7 @@ from cohortspark.operators import composition as comp
 from cohortspark.operators import summaries
 from cohortspark.plans.composition import CELL_FREQUENCIES_SQL
 from cohortspark.session import output_path
-from cohortspark.sources import StudyTables, write_csv
+from cohortspark.sources import StudyTables, write_csv, write_summary
 
 # The study cohort and baseline predicates, as DuckDB SQL conditions.
 _COHORT_SQL = "lower(indication) = 'melanoma' AND lower(treatment) = 'miraclib' AND upper(sample_type) = 'PBMC'"
@@ -156,30 +156,26 @@ def subjects_by_gender(baseline: DataFrame) -> DataFrame:
 def baseline_samples_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct baseline samples per project, written to ``part4_samples_by_project``."""
     result = samples_by_project(baseline_rows(_tables(spark, tables_dir)))
-    write_csv(result, output_path(spark, "part4_samples_by_project"), single_file=True)
-    return result
+    return write_summary(result, output_path(spark, "part4_samples_by_project"))
 
 
 def baseline_subjects_by_response(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct baseline subjects per response, written to ``part4_subjects_by_response``."""
     result = subjects_by_response(baseline_rows(_tables(spark, tables_dir)))
-    write_csv(result, output_path(spark, "part4_subjects_by_response"), single_file=True)
-    return result
+    return write_summary(result, output_path(spark, "part4_subjects_by_response"))
 
 
 def baseline_subjects_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct baseline subjects per gender, written to ``part4_subjects_by_gender``."""
     result = subjects_by_gender(baseline_rows(_tables(spark, tables_dir)))
-    write_csv(result, output_path(spark, "part4_subjects_by_gender"), single_file=True)
-    return result
+    return write_summary(result, output_path(spark, "part4_subjects_by_gender"))
 
 
 def male_responder_b_cell_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean baseline b_cell count of male responders, written to
     ``part4_average_b_cells_male_responders``."""
     result = summaries.male_responder_mean(baseline_rows(_tables(spark, tables_dir)))
-    write_csv(result, output_path(spark, "part4_average_b_cells_male_responders"), single_file=True)
-    return result
+    return write_summary(result, output_path(spark, "part4_average_b_cells_male_responders"))
 
 
 def baseline_subset_size(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from cohortspark.operators import mannwhitney as mw
 from cohortspark.operators import summaries
 from cohortspark.plans.baseline import ANALYSIS_COHORT_SQL, analysis_cohort_rows
 from cohortspark.session import output_path
-from cohortspark.sources import StudyTables, write_csv
+from cohortspark.sources import StudyTables, write_csv, write_summary
 
 # Arm values of the analysis cohort, as DuckDB SQL.
 _ARMS_SQL = f"""(SELECT population, response_group, percentage FROM ({ANALYSIS_COHORT_SQL})
@@ -66,10 +66,15 @@ def _arms(tables: StudyTables, keys: Sequence[str] = ()) -> DataFrame:
     return summaries.arm_values(analysis_cohort_rows(tables), keys)
 
 
+def comparison_of(cohort: DataFrame, keys: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
+    """The comparison table of cohort rows, per group of ``keys``."""
+    rows = cohort.select(*keys, "population", "response_group", "percentage")
+    return mw.compare_arms(rows, keys, extra=extra)
+
+
 def population_comparison(tables: StudyTables, extra: Sequence[str] = ()) -> DataFrame:
     """The comparison table of the study cohort: five rows, one per declared population."""
-    arms = _arms(tables)
-    return mw.compare_arms(arms, arms, [], extra=extra)
+    return comparison_of(analysis_cohort_rows(tables), extra=extra)
 
 
 def arm_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,8 +121,7 @@ def population_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = population_comparison(StudyTables.read(spark, tables_dir)).orderBy(
         F.col("fdr_adjusted_p_value").asc_nulls_last(), "population"
     )
-    write_csv(table, output_path(spark, "part3_population_statistics"), single_file=True)
-    return table
+    return write_summary(table, output_path(spark, "part3_population_statistics"))
 
 
 def significant_populations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,8 +194,7 @@ def box_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _grouped_statistics(cohort: DataFrame, keys: Sequence[str]) -> DataFrame:
-    arms = summaries.arm_values(cohort, keys)
-    return mw.compare_arms(arms, cohort.select(*keys), keys)
+    return comparison_of(cohort, keys)
 
 
 def statistics_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:

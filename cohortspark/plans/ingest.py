@@ -110,7 +110,7 @@ FROM p JOIN c USING (sheet_file, sheet_line) GROUP BY sheet_file
 
 def distinct_sheet_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every uploaded sheet line exactly once."""
-    return sh.distinct_lines(read_sheet(spark, tables_dir))
+    return sh.distinct_lines(read_sheet(spark, tables_dir), with_comment=True)
 
 
 def parse_sheet_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from cohortspark.operators import cohorts
 from cohortspark.operators import composition as comp
-from cohortspark.operators import mannwhitney as mw
 from cohortspark.operators import summaries
 from cohortspark.plans import baseline as base
 from cohortspark.plans import comparison as cmp
@@ -56,8 +55,7 @@ class LoadFailed(RuntimeError):
 def study_frames(frequencies: DataFrame) -> dict[str, DataFrame]:
     """Every study output as a lazy DataFrame, all fed from one composition table."""
     cohort = cohorts.analysis_cohort(frequencies)
-    arms = summaries.arm_values(cohort)
-    statistics = mw.compare_arms(arms, arms, []).orderBy(F.col("fdr_adjusted_p_value").asc_nulls_last(), "population")
+    statistics = cmp.comparison_of(cohort).orderBy(F.col("fdr_adjusted_p_value").asc_nulls_last(), "population")
     box = cmp.box_statistics_of(cohort)
     baseline = cohorts.baseline_subset(frequencies)
     return {

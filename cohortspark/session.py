@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session setting naming the folder that jobs write their outputs and stores to.
 OUTPUT_DIR_CONF = "spark.cohortspark.outputDir"
@@ -56,6 +56,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder, cutting its lineage.
+
+    Used for small intermediates that several later steps read, so the large
+    input behind them is scanned once, and for results that are both written
+    and returned.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder that jobs write results and stores to.
 

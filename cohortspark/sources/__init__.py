@@ -1,6 +1,6 @@
 """Sources and sinks: stored tables, uploaded sheets, CSV and Parquet outputs."""
 
-from cohortspark.sources.sinks import read_csv_result, write_csv, write_parquet
+from cohortspark.sources.sinks import read_csv_result, write_csv, write_parquet, write_summary
 from cohortspark.sources.tables import (
     SHEET_SCHEMA,
     STORED_SCHEMAS,
@@ -24,4 +24,5 @@ __all__ = [
     "table_path",
     "write_csv",
     "write_parquet",
+    "write_summary",
 ]

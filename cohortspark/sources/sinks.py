@@ -15,6 +15,19 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").option("header", True).option("emptyValue", '""').csv(path)
 
 
+def write_summary(df: DataFrame, path: str) -> DataFrame:
+    """Materialise a small result, write it as one CSV part file, and return it.
+
+    The returned frame reads the checkpointed rows, so using it does not run
+    the query again.
+    """
+    from cohortspark.session import materialize
+
+    result = materialize(df)
+    write_csv(result, path, single_file=True)
+    return result
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
