@@ -18,7 +18,6 @@ from cohortspark.config import (
     RULES,
     SHEET_FIELDS,
     SHEET_INTEGER_FIELDS,
-    SHEET_KEY,
     SHEET_REQUIRED_INTEGERS,
     SHEET_REQUIRED_TEXT,
 )

@@ -20,7 +20,7 @@ from cohortspark.operators import mannwhitney as mw
 from cohortspark.operators import summaries
 from cohortspark.plans.baseline import ANALYSIS_COHORT_SQL, analysis_cohort_rows
 from cohortspark.session import output_path
-from cohortspark.sources import StudyTables, write_csv, write_summary
+from cohortspark.sources import StudyTables, write_summary
 
 # Arm values of the analysis cohort, as DuckDB SQL.
 _ARMS_SQL = f"""(SELECT population, response_group, percentage FROM ({ANALYSIS_COHORT_SQL})

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.config import DECLARED_POPULATIONS, RULES
@@ -212,11 +212,10 @@ def stored_tables_round_trip(spark: SparkSession, tables_dir: str, target_dir: s
     results = []
     for name in STORED_TABLES:
         original = getattr(tables, name)
-        observed = Observation(f"round_trip_{name}")
         path = table_path(target_dir, name)
-        write_parquet(original.observe(observed, F.count(F.lit(1)).alias("rows")), path)
+        write_parquet(original, path)
         back = spark.read.schema(original.schema).parquet(path)
-        rows_in = int(observed.get["rows"])
+        rows_in = original.count()
         rows_out = back.count()
         results.append((name, rows_in, rows_out, rows_in == rows_out and _identical(original, back)))
     return spark.createDataFrame(results, "table_name string, rows_in bigint, rows_out bigint, identical boolean")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.operators import cohorts
@@ -78,13 +78,10 @@ def run_study(spark: SparkSession, tables: StudyTables, out_dir: str) -> dict[st
     try:
         counts = {}
         for name, frame in study_frames(frequencies).items():
-            observed = Observation(name)
-            write_csv(
-                frame.observe(observed, F.count(F.lit(1)).alias("rows")),
-                posixpath.join(out_dir, name),
-                single_file=name in _SUMMARY_OUTPUTS,
-            )
-            counts[name] = int(observed.get["rows"])
+            path = posixpath.join(out_dir, name)
+            write_csv(frame, path, single_file=name in _SUMMARY_OUTPUTS)
+            # Count the rows as written: one record per line, the header excluded.
+            counts[name] = spark.read.option("header", True).csv(path).count()
         return counts
     finally:
         frequencies.unpersist()
