@@ -100,20 +100,20 @@ def read_sheet_csv(spark: SparkSession, paths: str | list[str], uploaded_at: str
     """Scan uploaded wide CSV sheets into sheet lines.
 
     Every field is read as text and found by its header name; extra columns
-    are ignored and missing ones are NULL. ``sheet_file`` is the file path and
-    ``sheet_line`` the line number within the file (the header is line 1).
-    Line numbers come from the order of records within each file, so files are
-    read whole, one task per file. Blank fields are kept as ``''``, which
-    the CSV reader would otherwise turn them into NULL; fields missing from a
-    short line stay NULL. ``uploaded_at`` is the file's
-    modification time unless a fixed time is given.
+    are ignored and columns missing from a file are NULL. ``sheet_file`` is the
+    file path and ``sheet_line`` the record number within the file plus one
+    (the header is line 1). Record numbers come from the order of records
+    within each file, so files are read whole, one task per file. Spark's CSV
+    reader returns NULL for an empty field, so empty fields of columns the file
+    has are restored to ``''``; fields missing from a short record read as
+    ``''`` too. ``uploaded_at`` is the file's modification time unless a fixed
+    time is given.
     """
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
         .option("mode", "PERMISSIVE")
-        .option("nullValue", "\u0000")
         .csv(paths)
     )
     present = set(raw.columns)
@@ -125,7 +125,7 @@ def read_sheet_csv(spark: SparkSession, paths: str | list[str], uploaded_at: str
     ordered = ordered.withColumn("_order", F.monotonically_increasing_id())
     line_window = Window.partitionBy("_file").orderBy("_order")
     fields = [
-        (F.col(f"`{name}`") if name in present else F.lit(None).cast("string")).alias(name)
+        (F.coalesce(F.col(f"`{name}`"), F.lit("")) if name in present else F.lit(None).cast("string")).alias(name)
         for name in (*SHEET_FIELDS, "comment")
     ]
     when = F.lit(uploaded_at).cast("timestamp") if uploaded_at else F.col("_modified")
