@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from cohortspark.config import ALPHA, DECLARED_POPULATIONS, NON_RESPONDER, RESPONDER
 from cohortspark.functions import clip_upper
 from cohortspark.operators.keys import join_on_keys
-from cohortspark.operators.quantiles import bucket_offsets, exact_median, group_histogram
+from cohortspark.operators.quantiles import BUCKETS_PER_UNIT, bucket_offsets, exact_median, group_histogram
 
 # Arms at most this small, without ties, get the exact null distribution of U.
 EXACT_MAX_ARM = 8
@@ -44,7 +44,7 @@ def cohort_histogram(rows: DataFrame, tests: Sequence[str]) -> DataFrame:
     return group_histogram(rows.select(*tests, ARM_COLUMN, VALUE_COLUMN), [*tests, ARM_COLUMN], VALUE_COLUMN)
 
 
-def arm_counts(histogram: DataFrame, tests: Sequence[str], bucket_scale: float = 100.0) -> DataFrame:
+def arm_counts(histogram: DataFrame, tests: Sequence[str], bucket_scale: float = BUCKETS_PER_UNIT) -> DataFrame:
     """``tests, _v, a, b, _b``: responder and non-responder counts of each distinct value."""
     arm = F.col(ARM_COLUMN)
     return (
@@ -58,7 +58,7 @@ def arm_counts(histogram: DataFrame, tests: Sequence[str], bucket_scale: float =
     )
 
 
-def u_from_histogram(histogram: DataFrame, tests: Sequence[str], bucket_scale: float = 100.0) -> DataFrame:
+def u_from_histogram(histogram: DataFrame, tests: Sequence[str], bucket_scale: float = BUCKETS_PER_UNIT) -> DataFrame:
     """``tests, n1, n2, u, tie_term`` from a ``cohort_histogram``."""
     tests = list(tests)
     counts = arm_counts(histogram, tests, bucket_scale)
@@ -80,7 +80,7 @@ def u_from_histogram(histogram: DataFrame, tests: Sequence[str], bucket_scale: f
     )
 
 
-def mann_whitney_u(values: DataFrame, tests: Sequence[str], bucket_scale: float = 100.0) -> DataFrame:
+def mann_whitney_u(values: DataFrame, tests: Sequence[str], bucket_scale: float = BUCKETS_PER_UNIT) -> DataFrame:
     """``tests, n1, n2, u, tie_term`` for every test with at least one value.
 
     ``values`` holds ``tests, response_group, percentage`` rows. ``u`` is the

@@ -10,8 +10,10 @@ its own window partition. Every step is a grouped aggregate, a window over a
 small per-bucket table, or a window over one bucket.
 
 Values must be finite doubles. ``bucket_scale`` sets the bucket width
-(``1 / bucket_scale``); for percentages the default gives at most 10,001
-buckets per group.
+(``1 / bucket_scale``). The default, 10,000 buckets per unit, puts every
+4-decimal percentage in its own bucket and gives at most 1,000,001 buckets per
+group, so one group's bucket table stays small enough for a single task, while
+a value range holding a third of all rows is still spread over many buckets.
 
 The per-value histogram is read several times (bucket sizes, then the wanted
 buckets), so it is checkpointed once into the shared checkpoint folder; the
@@ -29,6 +31,8 @@ from pyspark.sql import functions as F
 from cohortspark.operators.keys import join_on_keys
 from cohortspark.session import materialize
 
+BUCKETS_PER_UNIT = 10_000.0
+
 LINEAR = "linear"
 MIDPOINT = "midpoint"
 
@@ -82,7 +86,7 @@ def exact_quantiles(
     value: str,
     probabilities: Mapping[str, float],
     modes: Mapping[str, str] | None = None,
-    bucket_scale: float = 100.0,
+    bucket_scale: float = BUCKETS_PER_UNIT,
     weight: str | None = None,
 ) -> DataFrame:
     """``keys, n, <name>...``: exact quantiles of ``value`` per group.
