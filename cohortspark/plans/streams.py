@@ -8,6 +8,8 @@ saved progress: files already processed are not read again.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.session import output_path
@@ -26,23 +28,31 @@ def _source(tables_dir: str) -> str:
     return file_glob(table_path(tables_dir, "sample_sheet"))
 
 
+def _state_root(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Progress and logs of one job for one source: a rerun on the same source resumes,
+    another source starts its own."""
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return output_path(spark, job, digest)
+
+
 def streaming_sheet_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Newest valid line per sample, upserted into the sample store as lines stream in."""
-    ingest = SheetIngest(root or output_path(spark, "stream_ingest"))
+    root = root or _state_root(spark, "stream_ingest", tables_dir)
+    ingest = SheetIngest(root)
     ingest.run(sheet_stream(spark, _source(tables_dir)))
-    store = ingest.compact(spark, output_path(spark, "stream_sample_store"))
+    store = ingest.compact(spark, f"{root}/sample_store")
     return store.select(*INGEST_COLUMNS)
 
 
 def streaming_cell_frequencies(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Current relative frequencies of every streamed sample's newest valid line."""
-    ingest = SheetIngest(root or output_path(spark, "stream_frequencies"))
+    ingest = SheetIngest(root or _state_root(spark, "stream_frequencies", tables_dir))
     ingest.run(sheet_stream(spark, _source(tables_dir)))
     return winners_to_frequencies(ingest.current(spark))
 
 
 def streaming_upload_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Running count of lines and distinct samples per project and upload day."""
-    counter = UploadCounter(root or output_path(spark, "stream_upload_counts"))
+    counter = UploadCounter(root or _state_root(spark, "stream_upload_counts", tables_dir))
     counter.run(sheet_stream(spark, _source(tables_dir)))
     return counter.current(spark)
