@@ -43,6 +43,14 @@ OVERVIEW_COLUMNS: tuple[str, ...] = ("sample", "total_count", "population", "cou
 PERCENT_DECIMALS = 4
 
 
+def population_lookup(spark, populations: Sequence[str] = DECLARED_POPULATIONS) -> DataFrame:
+    """``population_id, population_name``: ids 1..n in declared order, for a new store."""
+    names = F.array(*[F.lit(p) for p in populations])
+    return spark.range(1).select(F.posexplode(names).alias("pos", "population_name")).select(
+        (F.col("pos") + 1).cast("bigint").alias("population_id"), "population_name"
+    )
+
+
 def sample_attributes(samples: DataFrame, subjects: DataFrame) -> DataFrame:
     """One row per sample whose subject is stored, with its cohort attributes."""
     return samples.join(subjects, "subject_id").select(

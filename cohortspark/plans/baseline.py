@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.config import BASELINE_POPULATION
+from cohortspark.config import BASELINE_POPULATION, NON_RESPONDER, RESPONDER
 from cohortspark.operators import cohorts
 from cohortspark.operators import composition as comp
 from cohortspark.operators import summaries
@@ -188,6 +188,18 @@ def arm_sample_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.arm_sample_counts(analysis_cohort_rows(_tables(spark, tables_dir)))
 
 
+def arm_sample_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct samples per population, one column per response arm; an absent pair is NULL, not 0."""
+    counts = summaries.arm_sample_counts(analysis_cohort_rows(_tables(spark, tables_dir)))
+    return (
+        counts.groupBy("population")
+        .pivot("response_group", [RESPONDER, NON_RESPONDER])
+        .agg(F.first("samples"))
+        .withColumnRenamed(RESPONDER, "responder_samples")
+        .withColumnRenamed(NON_RESPONDER, "non_responder_samples")
+    )
+
+
 def baseline_mean_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean baseline count of every population by gender and response."""
     return summaries.baseline_mean_counts(baseline_rows(_tables(spark, tables_dir), population=None))

@@ -100,3 +100,22 @@ def test_prediction_learns_a_planted_signal(spark):
     assert len(scored) > 40
     accuracy = ((scored["predicted_response"] == "yes") == (scored["label"] == 1.0)).mean()
     assert accuracy > 0.9
+
+
+def test_population_lookup_ids_follow_declared_order(spark):
+    rows = comp.population_lookup(spark).orderBy("population_id").collect()
+    assert [(r["population_id"], r["population_name"]) for r in rows] == [
+        (1, "b_cell"),
+        (2, "cd8_t_cell"),
+        (3, "cd4_t_cell"),
+        (4, "nk_cell"),
+        (5, "monocyte"),
+    ]
+
+
+def test_arm_sample_matrix_matches_long_counts(spark, sf001):
+    wide = {r["population"]: (r["responder_samples"], r["non_responder_samples"]) for r in baseline.arm_sample_matrix(spark, sf001).collect()}
+    long = {(r["population"], r["response_group"]): r["samples"] for r in baseline.arm_sample_counts(spark, sf001).collect()}
+    for population, (responders, non_responders) in wide.items():
+        assert responders == long.get((population, "Responder"))
+        assert non_responders == long.get((population, "Non-responder"))
