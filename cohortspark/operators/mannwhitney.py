@@ -58,15 +58,25 @@ def arm_counts(histogram: DataFrame, tests: Sequence[str], bucket_scale: float =
     )
 
 
-def u_from_histogram(histogram: DataFrame, tests: Sequence[str], bucket_scale: float = BUCKETS_PER_UNIT) -> DataFrame:
-    """``tests, n1, n2, u, tie_term`` from a ``cohort_histogram``."""
+def u_from_histogram(
+    histogram: DataFrame, tests: Sequence[str], bucket_scale: float | None = BUCKETS_PER_UNIT
+) -> DataFrame:
+    """``tests, n1, n2, u, tie_term`` from a ``cohort_histogram``.
+
+    ``bucket_scale=None`` takes the running sum in one window per test, for
+    tests with a bounded number of distinct values.
+    """
     tests = list(tests)
-    counts = arm_counts(histogram, tests, bucket_scale)
-    offsets = bucket_offsets(counts, tests, ["b"]).select(*tests, "_b", "b_before")
-    rows = join_on_keys(counts, offsets, [*tests, "_b"])
-    within = Window.partitionBy(*tests, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    below = F.col("b_before") + F.coalesce(F.sum("b").over(within), F.lit(0))
-    rows = rows.withColumn("_below", below)
+    counts = arm_counts(histogram, tests, bucket_scale or 1.0)
+    if bucket_scale is None:
+        earlier = Window.partitionBy(*tests).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+        rows = counts.withColumn("_below", F.coalesce(F.sum("b").over(earlier), F.lit(0)))
+    else:
+        offsets = bucket_offsets(counts, tests, ["b"]).select(*tests, "_b", "b_before")
+        rows = join_on_keys(counts, offsets, [*tests, "_b"])
+        within = Window.partitionBy(*tests, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+        below = F.col("b_before") + F.coalesce(F.sum("b").over(within), F.lit(0))
+        rows = rows.withColumn("_below", below)
     t = (F.col("a") + F.col("b")).cast("double")
     summary = rows.groupBy(*tests).agg(
         F.sum("a").cast("bigint").alias("n1"),
@@ -186,12 +196,12 @@ def significance_flags(rows: DataFrame, alpha: float = ALPHA) -> DataFrame:
     ).withColumn("significant_at_fdr_0_05", F.coalesce(F.col("fdr_adjusted_p_value") < F.lit(alpha), F.lit(False)))
 
 
-def arm_medians(histogram: DataFrame, tests: Sequence[str]) -> DataFrame:
+def arm_medians(histogram: DataFrame, tests: Sequence[str], bucket_scale: float | None = BUCKETS_PER_UNIT) -> DataFrame:
     """``tests, responder_n, non_responder_n, responder_median_pct, non_responder_median_pct``
     from a ``cohort_histogram``."""
     tests = list(tests)
     arms = histogram.filter(F.col(ARM_COLUMN).isin(RESPONDER, NON_RESPONDER))
-    medians = exact_median(arms, [*tests, ARM_COLUMN], VALUE_COLUMN, weight="_c")
+    medians = exact_median(arms, [*tests, ARM_COLUMN], VALUE_COLUMN, weight="_c", bucket_scale=bucket_scale)
     arm = F.col(ARM_COLUMN)
     return medians.groupBy(*tests).agg(
         F.max(F.when(arm == RESPONDER, F.col("n"))).alias("responder_n"),
@@ -227,6 +237,7 @@ def compare_arms(
     populations: Sequence[str] = DECLARED_POPULATIONS,
     alpha: float = ALPHA,
     extra: Sequence[str] = (),
+    bucket_scale: float | None = None,
 ) -> DataFrame:
     """Responder against non-responder, per group and declared population.
 
@@ -236,6 +247,11 @@ def compare_arms(
     declared populations in the two arms; an empty arm gives size 0 and NULL
     median, U and p. The FDR family is the group. ``extra`` names additional
     columns to keep (``n1, n2, tie_term, method``).
+
+    The default ``bucket_scale=None`` ranks each test's value histogram in one
+    window: arm values are 4-decimal percentages, so a test has at most
+    1,000,001 distinct values however many rows it has. Pass a scale for
+    values without such a bound.
     """
     group_keys = list(group_keys)
     tests = [*group_keys, "population"]
@@ -245,8 +261,8 @@ def compare_arms(
     else:
         frame = test_frame(rows.sparkSession.range(1).select(), populations)
     declared = histogram.filter(F.col("population").isin(list(populations)))
-    medians = arm_medians(declared, tests)
-    u = with_p_values(u_from_histogram(declared, tests))
+    medians = arm_medians(declared, tests, bucket_scale)
+    u = with_p_values(u_from_histogram(declared, tests, bucket_scale))
     out = join_on_keys(join_on_keys(frame, medians, tests, "left"), u, tests, "left")
     out = out.select(
         *tests,

@@ -86,12 +86,15 @@ def exact_quantiles(
     value: str,
     probabilities: Mapping[str, float],
     modes: Mapping[str, str] | None = None,
-    bucket_scale: float = BUCKETS_PER_UNIT,
+    bucket_scale: float | None = BUCKETS_PER_UNIT,
     weight: str | None = None,
 ) -> DataFrame:
     """``keys, n, <name>...``: exact quantiles of ``value`` per group.
 
-    With ``weight``, each input row stands for ``weight`` equal values (a
+    ``bucket_scale=None`` ranks each group's histogram in a single window,
+    which suits groups whose number of distinct values is bounded (such as
+    4-decimal percentages, at most 1,000,001 per group) and needs fewer
+    stages. With ``weight``, each input row stands for ``weight`` equal values (a
     histogram, assumed already materialised); otherwise each row is one value
     and the histogram is built and checkpointed here.
 
@@ -102,9 +105,11 @@ def exact_quantiles(
     """
     keys = list(keys)
     modes = dict(modes or {})
-    histogram = value_histogram(values, keys, value, bucket_scale, weight)
+    histogram = value_histogram(values, keys, value, bucket_scale or 1.0, weight)
     if weight is None:
         histogram = materialize(histogram)
+    if bucket_scale is None:
+        return _single_level_quantiles(histogram, keys, probabilities, modes)
     buckets = bucket_offsets(histogram, keys, ["_c"])
     n = F.col("_c_group")
     positions = {name: (n - 1).cast("double") * F.lit(float(p)) for name, p in probabilities.items()}
@@ -141,8 +146,44 @@ def exact_quantiles(
     return grouped.select(*keys, F.col("n").cast("bigint").alias("n"), *outputs)
 
 
+def _single_level_quantiles(
+    histogram: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float], modes: Mapping[str, str]
+) -> DataFrame:
+    """Quantiles from one running count per group, for groups with a bounded number of distinct values."""
+    group = Window.partitionBy(*keys)
+    running = group.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = histogram.withColumn("_last", F.sum("_c").over(running) - F.lit(1)).withColumn(
+        "_c_group", F.sum("_c").over(group)
+    )
+    ranked = ranked.withColumn("_first", F.col("_last") - F.col("_c") + F.lit(1))
+    n = F.col("_c_group")
+    positions = {name: (n - 1).cast("double") * F.lit(float(p)) for name, p in probabilities.items()}
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_first") <= rank) & (rank <= F.col("_last")), F.col("_v")))
+
+    aggregates = [F.max("_c_group").alias("n")]
+    for name, pos in positions.items():
+        aggregates.append(value_at(F.floor(pos)).alias(f"_{name}_low"))
+        aggregates.append(value_at(F.ceil(pos)).alias(f"_{name}_high"))
+        aggregates.append(F.max(pos - F.floor(pos)).alias(f"_{name}_fraction"))
+    grouped = ranked.groupBy(*keys).agg(*aggregates)
+    outputs = [
+        _interpolate(
+            F.col(f"_{name}_low"), F.col(f"_{name}_high"), F.col(f"_{name}_fraction"), modes.get(name, LINEAR)
+        ).alias(name)
+        for name in positions
+    ]
+    return grouped.select(*keys, F.col("n").cast("bigint").alias("n"), *outputs)
+
+
 def exact_median(
-    values: DataFrame, keys: Sequence[str], value: str, name: str = "median", weight: str | None = None
+    values: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    name: str = "median",
+    weight: str | None = None,
+    bucket_scale: float | None = BUCKETS_PER_UNIT,
 ) -> DataFrame:
     """``keys, n, <name>``: the median, with an even count's two middle values averaged."""
-    return exact_quantiles(values, keys, value, {name: 0.5}, {name: MIDPOINT}, weight=weight)
+    return exact_quantiles(values, keys, value, {name: 0.5}, {name: MIDPOINT}, bucket_scale=bucket_scale, weight=weight)

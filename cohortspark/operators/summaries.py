@@ -11,7 +11,7 @@ from cohortspark.config import DECLARED_POPULATIONS, MALE_RESPONDER_SUBSET_LABEL
 from cohortspark.functions import exact_mean, round_half_even
 from cohortspark.operators.cohorts import FACETS
 from cohortspark.operators.keys import join_on_keys
-from cohortspark.operators.quantiles import LINEAR, exact_median, exact_quantiles, group_histogram
+from cohortspark.operators.quantiles import BUCKETS_PER_UNIT, LINEAR, exact_median, exact_quantiles, group_histogram
 
 
 def distinct_count_by(rows: DataFrame, key: str, entity: str, name: str) -> DataFrame:
@@ -115,13 +115,17 @@ def _weighted_mean(value, weight, decimals: int | None):
 
 
 def frequency_summary(
-    rows: DataFrame, keys: Sequence[str] = ("population", "response"), decimals: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str] = ("population", "response"),
+    decimals: int | None = None,
+    bucket_scale: float | None = BUCKETS_PER_UNIT,
 ) -> DataFrame:
     """``keys, count, mean, median`` of non-NULL percentages per group (NULL keys dropped).
 
     ``decimals`` states how many decimals the percentages carry, so the mean
     is summed exactly; None (unrounded input) uses a floating-point mean.
     Groups whose percentages are all NULL have count 0 and NULL mean and median.
+    ``bucket_scale`` is passed to ``exact_quantiles``.
     """
     keys = list(keys)
     histogram = group_histogram(rows.filter(keys_present(keys)).select(*keys, "percentage"), keys, "percentage")
@@ -131,7 +135,7 @@ def frequency_summary(
         F.coalesce(F.sum(present), F.lit(0)).cast("bigint").alias("count"),
         _weighted_mean(v, present, decimals).alias("mean"),
     )
-    medians = exact_median(histogram, keys, "percentage", weight="_c").drop("n")
+    medians = exact_median(histogram, keys, "percentage", weight="_c", bucket_scale=bucket_scale).drop("n")
     return join_on_keys(groups, medians, keys, "left").select(*keys, "count", "mean", "median")
 
 
@@ -155,7 +159,13 @@ def arm_values(cohort: DataFrame, keys: Sequence[str] = (), populations: Sequenc
     ).select(*keys, "population", "response_group", "percentage")
 
 
-def box_statistics(values: DataFrame, keys: Sequence[str], value: str = "percentage", decimals: int | None = 4) -> DataFrame:
+def box_statistics(
+    values: DataFrame,
+    keys: Sequence[str],
+    value: str = "percentage",
+    decimals: int | None = 4,
+    bucket_scale: float | None = BUCKETS_PER_UNIT,
+) -> DataFrame:
     """Box-plot numbers per group: ``n, q1, median, q3, mean, whisker_low, whisker_high, outliers``.
 
     Quartiles interpolate linearly. The low whisker is the least value at or
@@ -163,7 +173,8 @@ def box_statistics(values: DataFrame, keys: Sequence[str], value: str = "percent
     greatest value at or below ``q3 + 1.5 * iqr`` but not below ``q3``.
     ``decimals`` states how many decimals the values carry, so the mean is
     summed exactly; None uses a floating-point mean. Everything is computed
-    from one checkpointed histogram of the values.
+    from one checkpointed histogram of the values; ``bucket_scale`` is passed
+    to ``exact_quantiles``.
     """
     keys = list(keys)
     v = F.col(value)
@@ -174,6 +185,7 @@ def box_statistics(values: DataFrame, keys: Sequence[str], value: str = "percent
         value,
         {"q1": 0.25, "median": 0.5, "q3": 0.75},
         {"q1": LINEAR, "median": LINEAR, "q3": LINEAR},
+        bucket_scale=bucket_scale,
         weight="_c",
     )
     iqr = F.col("q3") - F.col("q1")

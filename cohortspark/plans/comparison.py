@@ -173,7 +173,10 @@ def population_interpretation(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def box_statistics_of(cohort: DataFrame) -> DataFrame:
     values = summaries.arm_values(cohort)
-    return summaries.box_statistics(values, ["population", "response_group"], decimals=comp.PERCENT_DECIMALS)
+    # 4-decimal percentages: at most 1,000,001 distinct values per arm, ranked in one window.
+    return summaries.box_statistics(
+        values, ["population", "response_group"], decimals=comp.PERCENT_DECIMALS, bucket_scale=None
+    )
 
 
 def outliers_of(cohort: DataFrame, box: DataFrame) -> DataFrame:

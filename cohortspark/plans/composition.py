@@ -156,7 +156,10 @@ def samples_missing_populations(spark: SparkSession, tables_dir: str) -> DataFra
 def frequency_summary_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per project and population: samples with a share, mean and median share."""
     frequencies = comp.cell_frequencies(StudyTables.read(spark, tables_dir))
-    summary = frequency_summary(frequencies, ["project", "population"], decimals=comp.PERCENT_DECIMALS)
+    # 4-decimal percentages: a bounded number of distinct values per group, ranked in one window.
+    summary = frequency_summary(
+        frequencies, ["project", "population"], decimals=comp.PERCENT_DECIMALS, bucket_scale=None
+    )
     return summary.select(
         "project",
         "population",

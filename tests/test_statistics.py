@@ -72,7 +72,8 @@ def test_u_equals_pair_counting(spark, x, y):
     # Values in hundredths spread over several buckets, so the two-level running sum is exercised.
     xs, ys = [v * 0.37 for v in x], [v * 0.37 for v in y]
     row = mw.mann_whitney_u(arm_frame(spark, xs, ys), ["population"], bucket_scale=1.0).first()
-    assert row["u"] == brute_u(xs, ys)
+    single = mw.mann_whitney_u(arm_frame(spark, xs, ys), ["population"], bucket_scale=None).first()
+    assert row["u"] == brute_u(xs, ys) == single["u"]
     assert row["u"] + brute_u(ys, xs) == len(x) * len(y)
     assert row["tie_term"] == tie_term(xs + ys)
 
@@ -140,4 +141,6 @@ def test_exact_quantiles_match_numpy(spark, units):
     assert [got["q1"], got["q2"], got["q3"]] == pytest.approx(list(expected), rel=1e-12, abs=1e-12)
     median = exact_median(frame, ["k"], "v").first()
     assert median["median"] == pytest.approx(float(np.median(values)), rel=1e-12)
+    single = exact_quantiles(frame, ["k"], "v", {"q1": 0.25, "q3": 0.75}, bucket_scale=None).first()
+    assert [single["q1"], single["q3"]] == pytest.approx([expected[0], expected[2]], rel=1e-12, abs=1e-12)
     assert median["n"] == len(values)
