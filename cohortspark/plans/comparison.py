@@ -93,7 +93,8 @@ def arm_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mann_whitney_u(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responder U and tie term per declared population (always five rows)."""
     arms = _arms(StudyTables.read(spark, tables_dir))
-    u = mw.mann_whitney_u(arms, ["population"])
+    # 4-decimal percentages: at most 1,000,001 distinct values per test, ranked in one window.
+    u = mw.mann_whitney_u(arms, ["population"], bucket_scale=None)
     frame = mw.test_frame(spark.range(1).select())
     joined = frame.join(u, "population", "left")
     return joined.select(

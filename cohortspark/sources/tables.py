@@ -96,42 +96,62 @@ def read_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sample_sheet")
 
 
+# Widest sheet the CSV scan reads; fields beyond this position are ignored.
+MAX_SHEET_COLUMNS = 64
+
+
 def read_sheet_csv(spark: SparkSession, paths: str | list[str], uploaded_at: str | None = None) -> DataFrame:
     """Scan uploaded wide CSV sheets into sheet lines.
 
-    Every field is read as text and found by its header name; extra columns
-    are ignored and columns missing from a file are NULL. ``sheet_file`` is the
-    file path and ``sheet_line`` the record number within the file plus one
-    (the header is line 1). Record numbers come from the order of records
-    within each file, so files are read whole, one task per file. Spark's CSV
-    reader returns NULL for an empty field, so empty fields of columns the file
-    has are restored to ``''``; fields missing from a short record read as
-    ``''`` too. ``uploaded_at`` is the file's modification time unless a fixed
-    time is given.
+    Every field is read as text and found by its name in the header of its own
+    file, so files may order their columns differently; extra columns are
+    ignored and columns missing from a file are NULL. Records are read by
+    position, each file's header record is turned into a name-to-position map
+    (one row per file), and every data record takes its fields through its
+    file's map.
+
+    ``sheet_file`` is the file path and ``sheet_line`` the record number within
+    the file (the header is line 1). Record numbers follow the order of
+    records within each file, so files are read whole, one task per file.
+    Spark's CSV reader returns NULL for an empty field, so empty fields of
+    columns the file has are restored to ``''``; fields missing from a short
+    record read as ``''`` too. ``uploaded_at`` is the file's modification time
+    unless a fixed time is given.
     """
+    positional = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_SHEET_COLUMNS)])
     raw = (
-        spark.read.option("header", True)
+        spark.read.schema(positional)
+        .option("header", False)
         .option("escape", '"')
         .option("multiLine", True)
         .option("mode", "PERMISSIVE")
         .csv(paths)
     )
-    present = set(raw.columns)
-    ordered = raw.withColumn("_file", F.col("_metadata.file_path")).withColumn(
-        "_modified", F.col("_metadata.file_modification_time")
+    cells = F.array(*[F.col(f"_c{i}") for i in range(MAX_SHEET_COLUMNS)])
+    records = raw.select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_modification_time").alias("_modified"),
+        F.monotonically_increasing_id().alias("_order"),
+        cells.alias("_cells"),
     )
     # Within a file read as a single split, monotonically_increasing_id follows
-    # record order, so the rank of the id within the file is the line order.
-    ordered = ordered.withColumn("_order", F.monotonically_increasing_id())
-    line_window = Window.partitionBy("_file").orderBy("_order")
-    fields = [
-        (F.coalesce(F.col(f"`{name}`"), F.lit("")) if name in present else F.lit(None).cast("string")).alias(name)
-        for name in (*SHEET_FIELDS, "comment")
-    ]
+    # record order, so the rank of the id within the file is the record number.
+    numbered = records.withColumn("_record", F.row_number().over(Window.partitionBy("_file").orderBy("_order")))
+    wanted = (*SHEET_FIELDS, "comment")
+    headers = numbered.filter(F.col("_record") == 1).select(
+        "_file", *[F.array_position(F.col("_cells"), name).alias(f"_pos_{name}") for name in wanted]
+    )
+    body = numbered.filter(F.col("_record") > 1).join(headers, "_file")
+
+    def field(name: str):
+        position = F.col(f"_pos_{name}")
+        value = F.coalesce(F.element_at(F.col("_cells"), position.cast("int")), F.lit(""))
+        return F.when(position > 0, value).alias(name)
+
     when = F.lit(uploaded_at).cast("timestamp") if uploaded_at else F.col("_modified")
-    return ordered.select(
+    return body.select(
         F.col("_file").alias("sheet_file"),
-        (F.row_number().over(line_window) + F.lit(1)).cast("bigint").alias("sheet_line"),
+        F.col("_record").cast("bigint").alias("sheet_line"),
         when.alias("uploaded_at"),
-        *fields,
+        *[field(name) for name in wanted],
     )

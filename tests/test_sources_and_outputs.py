@@ -23,12 +23,27 @@ SHEET_CSV = (
 )
 
 
+# The same kind of sheet with its columns in another order.
+REORDERED_CSV = (
+    "project,monocyte,nk_cell,cd4_t_cell,cd8_t_cell,b_cell,time_from_treatment_start,sample_type,sample,response,"
+    "treatment,sex,age,condition,subject\n"
+    "PRJ2,5,4,3,2,1,14,PBMC,S9,no,miraclib,F,33,melanoma,SBJ9\n"
+)
+
+
 def test_csv_sheet_scan(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = posixpath.join(folder, "sheet_0001.csv")
     with open(path, "w", encoding="utf-8") as handle:
         handle.write(SHEET_CSV)
+    with open(posixpath.join(folder, "sheet_0002.csv"), "w", encoding="utf-8") as handle:
+        handle.write(REORDERED_CSV)
     scanned = read_sheet_csv(spark, folder, uploaded_at="2026-02-01 00:00:00")
+    other = scanned.filter(F.col("sheet_file").endswith("sheet_0002.csv")).collect()
+    assert [(r["sample"], r["b_cell"], r["monocyte"], r["subject"], r["sheet_line"]) for r in other] == [
+        ("S9", "1", "5", "SBJ9", 2)
+    ]
+    scanned = scanned.filter(F.col("sheet_file").endswith("sheet_0001.csv"))
     lines = scanned.orderBy("sheet_line").collect()
     assert [r["sheet_line"] for r in lines] == [2, 3, 4]
     assert lines[0]["response"] == "" and lines[1]["age"] == "" and lines[1]["condition"] == "melanoma, stage 3"
