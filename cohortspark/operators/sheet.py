@@ -21,7 +21,7 @@ from cohortspark.config import (
     SHEET_REQUIRED_INTEGERS,
     SHEET_REQUIRED_TEXT,
 )
-from cohortspark.functions import is_bad_integer, parse_integer
+from cohortspark.functions import is_blank, parse_integer
 from cohortspark.operators.lookup import broadcast_if_small
 
 PARSED_COLUMNS: tuple[str, ...] = (
@@ -83,16 +83,32 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Adds the parsed integers (replacing the text fields), ``valid``, one
     boolean per rule except ``duplicate_sample`` (which needs all lines), and
     ``<rule>_field``, the first offending field in sheet order.
+
+    Each integer field is stripped and parsed once, in its own projection, and
+    every flag reads those columns, so no regular expression runs twice per
+    field.
     """
-    raw = {name: F.col(name) for name in SHEET_FIELDS}
-    parsed = {name: parse_integer(raw[name]) for name in SHEET_INTEGER_FIELDS}
-    bad = [(name, is_bad_integer(raw[name])) for name in SHEET_INTEGER_FIELDS]
+    others = [c for c in lines.columns if c not in SHEET_INTEGER_FIELDS]
+    typed = lines.select(
+        *others,
+        *[F.col(name).alias(f"_raw_{name}") for name in SHEET_INTEGER_FIELDS],
+        *[parse_integer(F.col(name)).alias(name) for name in SHEET_INTEGER_FIELDS],
+    )
+    typed = typed.select(
+        *others,
+        *SHEET_INTEGER_FIELDS,
+        *[
+            (F.col(name).isNull() & ~is_blank(F.col(f"_raw_{name}"))).alias(f"_bad_{name}")
+            for name in SHEET_INTEGER_FIELDS
+        ],
+    )
+    bad = [(name, F.col(f"_bad_{name}")) for name in SHEET_INTEGER_FIELDS]
     missing = [
-        (name, raw[name].isNull() if name in SHEET_REQUIRED_TEXT else parsed[name].isNull())
+        (name, F.col(name).isNull())
         for name in SHEET_FIELDS
         if name in SHEET_REQUIRED_TEXT or name in SHEET_REQUIRED_INTEGERS
     ]
-    negative = [(name, F.coalesce(parsed[name] < 0, F.lit(False))) for name in DECLARED_POPULATIONS]
+    negative = [(name, F.coalesce(F.col(name) < 0, F.lit(False))) for name in DECLARED_POPULATIONS]
 
     def any_of(flags):
         out = F.lit(False)
@@ -100,9 +116,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             out = out | flag
         return out
 
-    checked = lines.select(
-        *[c for c in lines.columns if c not in SHEET_INTEGER_FIELDS],
-        *[parsed[name].alias(name) for name in SHEET_INTEGER_FIELDS],
+    checked = typed.select(
+        *others,
+        *SHEET_INTEGER_FIELDS,
         any_of(bad).alias("bad_integer"),
         _first_of(bad).alias("bad_integer_field"),
         any_of(missing).alias("missing_required"),
