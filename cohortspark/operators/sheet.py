@@ -97,14 +97,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     typed = typed.select(
         *others,
         *SHEET_INTEGER_FIELDS,
-        *[
-            (F.col(name).isNull() & ~is_blank(F.col(f"_raw_{name}"))).alias(f"_bad_{name}")
-            for name in SHEET_INTEGER_FIELDS
-        ],
+        *[is_blank(F.col(f"_raw_{name}")).alias(f"_blank_{name}") for name in SHEET_INTEGER_FIELDS],
     )
-    bad = [(name, F.col(f"_bad_{name}")) for name in SHEET_INTEGER_FIELDS]
+    # A field is either an integer, blank (missing) or bad; a bad value is not also missing.
+    bad = [(name, F.col(name).isNull() & ~F.col(f"_blank_{name}")) for name in SHEET_INTEGER_FIELDS]
     missing = [
-        (name, F.col(name).isNull())
+        (name, F.col(f"_blank_{name}") if name in SHEET_REQUIRED_INTEGERS else F.col(name).isNull())
         for name in SHEET_FIELDS
         if name in SHEET_REQUIRED_TEXT or name in SHEET_REQUIRED_INTEGERS
     ]

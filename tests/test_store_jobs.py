@@ -58,7 +58,7 @@ def test_quarantine_and_merge(spark):
     counts = {(r["sample_id"], r["population_id"]): r["cell_count"] for r in merged["cell_counts"].collect()}
     assert counts[("S1", 1)] == 99 and len(counts) == 15
     assert {r["subject_id"] for r in merged["subjects"].collect()} == {"SBJ000000001", "SBJ2", "SBJ3"}
-    assert [(r["sample"], r["rules"]) for r in merged["quarantine"].collect()] == [("S4", "bad_integer,missing_required")]
+    assert [(r["sample"], r["rules"]) for r in merged["quarantine"].collect()] == [("S4", "bad_integer")]
 
     # Merging the same sheet again into the merged tables changes nothing.
     again_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")

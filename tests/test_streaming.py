@@ -47,7 +47,7 @@ def test_stream_matches_batch_with_restart_and_repeats(spark):
     got = ingest.current(spark)
     assert sorted(map(tuple, got.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
     assert {r["sample"]: r["b_cell"] for r in got.collect()} == {"S1": 7, "S2": 10}
-    assert [r["rules"] for r in ingest.quarantine(spark).collect()] == ["bad_integer,missing_required"]
+    assert [r["rules"] for r in ingest.quarantine(spark).collect()] == ["bad_integer"]
 
     counts = {(r["project"], str(r["day"])): (r["lines"], r["samples"]) for r in counter.current(spark).collect()}
     assert counts == {
