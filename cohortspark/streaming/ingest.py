@@ -97,10 +97,16 @@ class SheetIngest:
         self.checkpoint_dir = posixpath.join(root, "checkpoint")
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = sh.parse_lines(sh.distinct_lines(batch))
-        invalid = parsed.filter(~F.col("valid")).select("sheet_file", "sheet_line", "sample", _rules_text().alias("rules"))
-        write_parquet(invalid, batch_path(self.quarantine_dir, batch_id))
-        write_parquet(sh.winning_lines(parsed), batch_path(self.winners_dir, batch_id))
+        # Both writes read the parsed batch; keep it for the second one.
+        parsed = sh.parse_lines(sh.distinct_lines(batch)).persist()
+        try:
+            invalid = parsed.filter(~F.col("valid")).select(
+                "sheet_file", "sheet_line", "sample", _rules_text().alias("rules")
+            )
+            write_parquet(invalid, batch_path(self.quarantine_dir, batch_id))
+            write_parquet(sh.winning_lines(parsed), batch_path(self.winners_dir, batch_id))
+        finally:
+            parsed.unpersist()
 
     def run(self, stream: DataFrame, available_now: bool = True):
         return run_stream(stream, self.handle_batch, self.checkpoint_dir, available_now)
