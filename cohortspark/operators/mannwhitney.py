@@ -6,10 +6,12 @@ number of non-responder values below it,
 
     U1 = sum(a * (B + b / 2)),   T = sum(t**3 - t) with t = a + b.
 
-``B`` is a running sum over values in order. It is taken in two levels (bucket
-totals, then a running sum inside each bucket) so that a test with many
-distinct values is still spread over many tasks. Only the one-row-per-test
-summary reaches Python, for the p-value.
+``B`` is a running sum over values in order. For 4-decimal percentages a test
+has at most 1,000,001 distinct values, and the sum is one window per test; for
+unbounded values it is taken in two levels (bucket totals, then a running sum
+inside each bucket) so that a test with many distinct values is still spread
+over many tasks. Only the one-row-per-test summary reaches Python, for the
+p-value.
 """
 
 from __future__ import annotations
@@ -211,7 +213,7 @@ def arm_medians(histogram: DataFrame, tests: Sequence[str], bucket_scale: float
     )
 
 
-def test_frame(groups: DataFrame, populations: Sequence[str] = DECLARED_POPULATIONS) -> DataFrame:
+def report_frame(groups: DataFrame, populations: Sequence[str] = DECLARED_POPULATIONS) -> DataFrame:
     """Every group with every declared population: the rows a comparison reports."""
     return groups.select(*groups.columns, F.explode(F.array(*[F.lit(p) for p in populations])).alias("population"))
 
@@ -257,9 +259,9 @@ def compare_arms(
     tests = [*group_keys, "population"]
     histogram = cohort_histogram(rows, tests)
     if group_keys:
-        frame = test_frame(histogram.select(*group_keys).distinct(), populations)
+        frame = report_frame(histogram.select(*group_keys).distinct(), populations)
     else:
-        frame = test_frame(rows.sparkSession.range(1).select(), populations)
+        frame = report_frame(rows.sparkSession.range(1).select(), populations)
     declared = histogram.filter(F.col("population").isin(list(populations)))
     medians = arm_medians(declared, tests, bucket_scale)
     u = with_p_values(u_from_histogram(declared, tests, bucket_scale))

@@ -95,7 +95,7 @@ def mann_whitney_u(spark: SparkSession, tables_dir: str) -> DataFrame:
     arms = _arms(StudyTables.read(spark, tables_dir))
     # 4-decimal percentages: at most 1,000,001 distinct values per test, ranked in one window.
     u = mw.mann_whitney_u(arms, ["population"], bucket_scale=None)
-    frame = mw.test_frame(spark.range(1).select())
+    frame = mw.report_frame(spark.range(1).select())
     joined = frame.join(u, "population", "left")
     return joined.select(
         "population",
