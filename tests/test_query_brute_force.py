@@ -126,3 +126,20 @@ def test_approximate_subjects_within_five_percent(spark, sf001):
     for project, row in exact.iterrows():
         assert got.loc[project, "lines"] == row.lines
         assert abs(got.loc[project, "subjects"] - row.subjects) <= 0.05 * row.subjects
+
+
+def test_approximate_medians_by_project_within_rank_error(spark, sf001):
+    from cohortspark.operators import cohorts
+    from cohortspark.operators import composition as comp
+    from cohortspark.sources import StudyTables
+
+    rows = comp.cell_frequencies(StudyTables.read(spark, sf001), sample_filter=cohorts.response_condition()).toPandas()
+    rows = rows[rows.percentage.notna()]
+    got = approximate.approx_population_medians_by_project(spark, sf001).toPandas()
+    assert len(got) == rows.groupby(["project", "population", "response"]).ngroups
+    for row in got.itertuples():
+        values = rows[
+            (rows.project == row.project) & (rows.population == row.population) & (rows.response == row.response)
+        ].percentage.to_numpy()
+        assert row.n == len(values)
+        assert _rank_ok(values, row.median, 0.5)
