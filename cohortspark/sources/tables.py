@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,6 +98,8 @@ def read_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Widest sheet the CSV scan reads; fields beyond this position are ignored.
 MAX_SHEET_COLUMNS = 64
+# Per-file tables (one row per file) are broadcast up to this many files.
+MAX_BROADCAST_FILES = 100_000
 
 
 def read_sheet_csv(spark: SparkSession, paths: str | list[str], uploaded_at: str | None = None) -> DataFrame:
@@ -112,7 +114,8 @@ def read_sheet_csv(spark: SparkSession, paths: str | list[str], uploaded_at: str
 
     ``sheet_file`` is the file path and ``sheet_line`` the record number within
     the file (the header is line 1). Record numbers follow the order of
-    records within each file, so files are read whole, one task per file.
+    records within each file, so files are read whole, one task per file,
+    and are numbered without a shuffle.
     Spark's CSV reader returns NULL for an empty field, so empty fields of
     columns the file has are restored to ``''``; fields missing from a short
     record read as ``''`` too. ``uploaded_at`` is the file's modification time
@@ -134,13 +137,21 @@ def read_sheet_csv(spark: SparkSession, paths: str | list[str], uploaded_at: str
         F.monotonically_increasing_id().alias("_order"),
         cells.alias("_cells"),
     )
-    # Within a file read as a single split, monotonically_increasing_id follows
-    # record order, so the rank of the id within the file is the record number.
-    numbered = records.withColumn("_record", F.row_number().over(Window.partitionBy("_file").orderBy("_order")))
+    # A file is read whole by one task, and monotonically_increasing_id counts up
+    # by one within a task, so a record's number is its id minus its file's first
+    # id, plus one. The per-file first ids are a small aggregate (combined
+    # map-side), so records are never shuffled to be numbered.
+    per_file = records.groupBy("_file").agg(F.min("_order").alias("_first"))
+    files = len(raw.inputFiles())
+    if files <= MAX_BROADCAST_FILES:
+        per_file = F.broadcast(per_file)
+    numbered = records.join(per_file, "_file").withColumn("_record", F.col("_order") - F.col("_first") + F.lit(1))
     wanted = (*SHEET_FIELDS, "comment")
     headers = numbered.filter(F.col("_record") == 1).select(
         "_file", *[F.array_position(F.col("_cells"), name).alias(f"_pos_{name}") for name in wanted]
     )
+    if files <= MAX_BROADCAST_FILES:
+        headers = F.broadcast(headers)
     body = numbered.filter(F.col("_record") > 1).join(headers, "_file")
 
     def field(name: str):
