@@ -119,3 +119,18 @@ def test_arm_sample_matrix_matches_long_counts(spark, sf001):
     for population, (responders, non_responders) in wide.items():
         assert responders == long.get((population, "Responder"))
         assert non_responders == long.get((population, "Non-responder"))
+
+
+def test_statistics_never_buffer_a_group(spark, sf001):
+    # Exact medians come from ranked histograms, not from percentile's per-group value buffer.
+    text = plan_text(comparison.population_comparison(StudyTables.read(spark, sf001)))
+    assert "percentile(" not in text and "collect_list" not in text
+
+
+def test_sheet_dedup_is_a_hash_aggregate(spark, sf001):
+    from cohortspark.operators import sheet as sh
+    from cohortspark.sources import read_sheet
+
+    text = plan_text(sh.distinct_lines(read_sheet(spark, sf001)))
+    assert "HashAggregate" in text and "SortAggregate" not in text
+    assert "comment" not in text.split("ReadSchema")[1].split("\n")[0]
