@@ -80,8 +80,12 @@ def run_study(spark: SparkSession, tables: StudyTables, out_dir: str) -> dict[st
         for name, frame in study_frames(frequencies).items():
             path = posixpath.join(out_dir, name)
             write_csv(frame, path, single_file=name in _SUMMARY_OUTPUTS)
-            # Count the rows as written: one record per line, the header excluded.
-            counts[name] = spark.read.option("header", True).csv(path).count()
+            if name == "part2_cell_frequencies":
+                # The composition table is persisted; counting it reads the cached blocks.
+                counts[name] = frequencies.count()
+            else:
+                # Count the rows as written: one record per line, the header excluded.
+                counts[name] = spark.read.option("header", True).csv(path).count()
         return counts
     finally:
         frequencies.unpersist()
