@@ -300,8 +300,16 @@ def late_lines(lines: DataFrame) -> DataFrame:
     content = _fields_struct(SHEET_FIELDS)
     order = _fields_struct(ARRIVAL_ORDER)
     with_sample = lines.filter(F.col("sample").isNotNull())
-    firsts = with_sample.groupBy("sample").agg(
-        F.min_by(F.struct(order.alias("key"), content.alias("content")), order).alias("first")
+    # Only samples sent more than once have late lines; keeping just those makes the
+    # join side small enough for the planner to broadcast when re-sends are rare.
+    firsts = (
+        with_sample.groupBy("sample")
+        .agg(
+            F.count(F.lit(1)).alias("_lines"),
+            F.min_by(F.struct(order.alias("key"), content.alias("content")), order).alias("first"),
+        )
+        .filter(F.col("_lines") > 1)
+        .drop("_lines")
     )
     joined = with_sample.select("sample", "sheet_file", "sheet_line", "uploaded_at", content.alias("content")).join(
         firsts, "sample"
