@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortspark.operators import cohorts
 from cohortspark.operators import composition as comp
@@ -108,11 +109,23 @@ def mean_frequency_pivot(spark: SparkSession, tables_dir: str, selection: Select
     return summaries.mean_frequency_pivot(selected_frequencies(StudyTables.read(spark, tables_dir), selection))
 
 
+BLANK_RESPONSE_COLUMN = "(blank)"
+
+
 def mean_frequency_matrix(spark: SparkSession, tables_dir: str, selection: Selection = None) -> DataFrame:
-    """The same means pivoted to one column per response value, rows in declared population order."""
+    """The same means pivoted to one column per response value, rows in declared population order.
+
+    The column of the blank response is named ``(blank)``.
+    """
     long = mean_frequency_pivot(spark, tables_dir, selection)
-    return long.groupBy("population", "population_order").pivot("response").agg({"mean_percentage": "first"}).orderBy(
-        "population_order"
+    named = long.withColumn(
+        "response", F.when(F.col("response") == F.lit(""), F.lit(BLANK_RESPONSE_COLUMN)).otherwise(F.col("response"))
+    )
+    return (
+        named.groupBy("population", "population_order")
+        .pivot("response")
+        .agg(F.first("mean_percentage"))
+        .orderBy("population_order")
     )
 
 
