@@ -98,3 +98,19 @@ def test_round_trip_is_identical(spark, odd):
     assert os.path.isdir(posixpath.join(target, "subjects.parquet"))
     blank = StudyTables.read(spark, target).subjects.filter(F.col("gender") == "").count()
     assert blank == StudyTables.read(spark, odd).subjects.filter(F.col("gender") == "").count()
+
+
+def test_merge_job_on_given_tables(spark, sf0001):
+    from cohortspark.operators import sheet as sh
+    from cohortspark.sources import read_sheet
+
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    merged = store.merge_sheet_into_store(spark, sf0001, target)
+    winners = sh.winning_lines(sh.parse_lines(sh.distinct_lines(read_sheet(spark, sf0001)))).select("sample")
+    stored = StudyTables.read(spark, sf0001).samples.select(F.col("sample_id").alias("sample"))
+    expected = stored.union(winners).distinct().count()
+    assert merged.count() == expected
+    assert merged.filter(F.col("source") == "sheet").count() == winners.count()
+    assert merged.select("sample_id").distinct().count() == expected
+    again = store.merge_sheet_into_store(spark, sf0001, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
