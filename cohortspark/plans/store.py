@@ -191,6 +191,32 @@ def merge_sheet_into_store(spark: SparkSession, tables_dir: str, store_dir: str
     return spark.read.parquet(posixpath.join(store_dir, "merged_samples.parquet"))
 
 
+# The nine integrity checks over the stored tables, as DuckDB SQL.
+STORE_INTEGRITY_REPORT_SQL = """
+SELECT 'subject_key_repeated' AS "check",
+       (SELECT count(*) FROM (SELECT subject_id FROM subjects GROUP BY ALL HAVING count(*) > 1)) AS violations
+UNION ALL SELECT 'sample_key_repeated',
+       (SELECT count(*) FROM (SELECT sample_id FROM samples GROUP BY ALL HAVING count(*) > 1))
+UNION ALL SELECT 'count_key_repeated',
+       (SELECT count(*) FROM (SELECT sample_id, population_id FROM cell_counts GROUP BY ALL HAVING count(*) > 1))
+UNION ALL SELECT 'required_null',
+       (SELECT count(*) FROM subjects WHERE project IS NULL OR indication IS NULL)
+       + (SELECT count(*) FROM samples WHERE subject_id IS NULL OR sample_type IS NULL OR treatment IS NULL
+          OR time_from_treatment_start IS NULL)
+       + (SELECT count(*) FROM cell_counts WHERE sample_id IS NULL OR population_id IS NULL OR cell_count IS NULL)
+UNION ALL SELECT 'negative_count', (SELECT count(*) FROM cell_counts WHERE cell_count < 0)
+UNION ALL SELECT 'sample_without_subject',
+       (SELECT count(*) FROM samples s WHERE NOT EXISTS (SELECT 1 FROM subjects u WHERE u.subject_id = s.subject_id))
+UNION ALL SELECT 'count_without_sample',
+       (SELECT count(*) FROM cell_counts c WHERE NOT EXISTS (SELECT 1 FROM samples s WHERE s.sample_id = c.sample_id))
+UNION ALL SELECT 'count_without_population',
+       (SELECT count(*) FROM cell_counts c
+        WHERE NOT EXISTS (SELECT 1 FROM cell_populations p WHERE p.population_id = c.population_id))
+UNION ALL SELECT 'sample_without_counts',
+       (SELECT count(*) FROM samples s WHERE NOT EXISTS (SELECT 1 FROM cell_counts c WHERE c.sample_id = s.sample_id))
+"""
+
+
 def store_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key, required-value, domain and reference checks across the four stored tables."""
     return integrity.integrity_report(StudyTables.read(spark, tables_dir))

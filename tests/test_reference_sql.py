@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortspark.plans import baseline, comparison, composition, exploration, ingest
+from cohortspark.plans import baseline, comparison, composition, exploration, ingest, store
 from tests.conftest import assert_same_rows
 
 # Query name, job module and the key its rows are unique on.
@@ -46,6 +46,7 @@ CASES = [
     ("conflicting_subject_lines", ingest, ["subject", "attribute"]),
     ("late_sample_lines", ingest, ["sheet_file", "sheet_line"]),
     ("sheet_file_summary", ingest, ["sheet_file"]),
+    ("store_integrity_report", store, ["check"]),
 ]
 
 ORDERED = {"frequency_preview", "baseline_samples_by_project", "baseline_subjects_by_response",
