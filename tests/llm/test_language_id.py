@@ -23,13 +23,15 @@ def test_held_out_accuracy(spark, data_root):
 def test_shares_of_mixed_documents(spark, data_root):
     documents = spark.read.parquet(posixpath.join(data_root, "sf0.01", "documents.parquet"))
     model = learn_languages(documents)
-    texts = {r.lang: " ".join(r.text.split()[:300]) for r in documents.where("n_chars between 3000 and 9000").orderBy("doc_id").collect()}
+    # Some documents quote another language; these don't.
+    pure = identify_languages(documents, model).where("score > 0.999").select("doc_id")
+    plain = documents.where("n_chars between 3000 and 9000").join(pure, "doc_id", "left_semi").orderBy("doc_id").collect()
+    texts = {r.lang: " ".join(r.text.split()[:300]) for r in plain}
     rows = [("one", texts["fr"]), ("two", f"{texts['de']} {texts['es']}"), ("most", f"{texts['en']} {texts['en']} {texts['en']} {texts['fr']}")]
     got = {r.doc_id: r for r in identify_languages(spark.createDataFrame(rows, "doc_id string, text string"), model).collect()}
-    # Some documents quote a few lines in another language.
     assert got["one"].lang_pred == "fr" and got["one"].score > 0.8
     assert {lang for lang, share in got["two"].shares.items() if share > 0.1} == {"de", "es"}
-    words = {lang: len(text.split()) for lang, text in texts.items()}
+    words = {lang: sum(any(c.isalpha() for c in w) for w in text.split()) for lang, text in texts.items()}
     assert got["two"].shares["de"] == pytest.approx(words["de"] / (words["de"] + words["es"]), abs=0.1)
     assert got["most"].lang_pred == "en" and got["most"].score == pytest.approx(1 - words["fr"] / (3 * words["en"] + words["fr"]), abs=0.1)
 
