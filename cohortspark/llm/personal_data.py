@@ -89,24 +89,33 @@ def revealing_terms(found: DataFrame, rows: DataFrame) -> DataFrame:
         F.concat_ws(":", "m.spans.kind", F.lower("m.spans.found")).alias("entity"),
         F.col("m.contexts").alias("context"),
     )
+    total = found.count()
+    information = F.log2(total / F.col("with_entity"))
+
+    def reveals(with_term: str) -> Column:
+        missing = F.log2(F.col(with_term) / F.col("together"))
+        return (information > 0) & (information - missing >= MOST_DISCLOSED * information)
+
     entities = near.groupBy("entity").agg(F.count_distinct("key").alias("with_entity"), F.count_distinct("context").alias("contexts"))
-    entities = entities.where(F.col("contexts") >= LEAST_CONTEXTS)
+    entities = entities.where(F.col("contexts") >= LEAST_CONTEXTS).drop("contexts")
+    words = near.select("entity", "key", "context", F.explode(words_of(F.col("context"))).alias("term"))
+    # Documents with the term near any identifier are a part of all that have it, so terms
+    # that are too common already here needn't be counted in the whole corpus.
+    around = words.groupBy("term").agg(F.count_distinct("key").alias("around"))
     pairs = materialize(
-        near.join(entities, "entity")
-        .select("entity", "with_entity", "key", "context", F.explode(words_of(F.col("context"))).alias("term"))
+        words.join(entities, "entity")
         .groupBy("entity", "with_entity", "term")
         .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("key").alias("together"))
         .where(F.col("contexts") >= LEAST_CONTEXTS)
+        .join(around, "term")
+        .where(reveals("around"))
     )
     if pairs.isEmpty():
         return rows.sparkSession.createDataFrame([], "key long, terms array<string>")
     terms = broadcast_if_small(pairs.select("term").distinct())
     held = materialize(rows.select("key", F.explode(words_of(F.col("text"))).alias("term")).join(terms, "term", "left_semi"))
-    total = found.count()
     with_term = held.groupBy("term").agg(F.count("*").alias("with_term"))
-    information = F.log2(total / F.col("with_entity"))
-    missing = F.log2(F.col("with_term") / F.col("together"))
-    revealing = pairs.join(with_term, "term").where((information > 0) & (information - missing >= MOST_DISCLOSED * information))
+    revealing = pairs.join(with_term, "term").where(reveals("with_term"))
     return held.join(revealing.select("term").distinct(), "term", "left_semi").groupBy("key").agg(F.collect_set("term").alias("terms"))
 
 
