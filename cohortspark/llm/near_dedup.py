@@ -30,8 +30,8 @@ from cohortspark.session import materialize
 
 #: At a similarity of 0.8, all bands of a pair differ once in 300,000 times; at 0.85, once in 10^8.
 BANDS, BAND_ROWS = 32, 5
-#: Samples folded into a sketch, and the sketch's bits.
-SAMPLES, SKETCH_BITS = 1024, 2048
+#: Most samples folded into a sketch, so many that sets of a few thousand shingles are sampled whole, and the sketch's bits.
+SAMPLES, SKETCH_BITS = 1 << 16, 4096
 #: Classes of a bucket compared in one task; larger buckets are compared tile by tile.
 TILE = 1000
 
@@ -96,14 +96,20 @@ def shingle_arrays(documents: DataFrame, words: int) -> DataFrame:
     return documents.mapInArrow(sets, "node long, shingles array<long>")
 
 
-def estimate_similarity(sketches: np.ndarray, samples: np.ndarray, sizes: np.ndarray, i: int) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated similarity of entry ``i`` to each later one, and how far it may be off."""
-    odd = np.bitwise_count(sketches[i] ^ sketches[i + 1 :]).sum(axis=1, dtype=np.int64)
+def estimate_similarity(
+    sketches: np.ndarray, samples: np.ndarray, sizes: np.ndarray, i: int, stop: int, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Estimated similarity of entry ``i`` to each later one before ``stop``, and how far it may be off near ``threshold``."""
+    odd = np.bitwise_count(sketches[i] ^ sketches[i + 1 : stop]).sum(axis=1, dtype=np.int64)
     differing = -SKETCH_BITS / 2 * np.log(np.maximum(1 - 2 * odd / SKETCH_BITS, 1e-3))
-    common = (samples[i] + samples[i + 1 :] - differing) / 2
+    both = samples[i] + samples[i + 1 : stop]
     # Ranges in which at least one of the two sets has a hash, for sets about as similar as is asked.
-    union = SAMPLES * -np.expm1(-(sizes[i] + sizes[i + 1 :]) / 1.85 / SAMPLES)
-    return common / union, 0.015 + 0.05 * union / SAMPLES
+    union = SAMPLES * -np.expm1(-(sizes[i] + sizes[i + 1 : stop]) / (1 + threshold) / SAMPLES)
+    # At the threshold so many samples differ; samples that meet on one bit hide each other.
+    expected = both * (1 - threshold) / (1 + threshold)
+    apart = np.exp(-4 * expected / SKETCH_BITS)
+    deviation = np.sqrt(np.maximum(SKETCH_BITS / 4 * (1 - apart) - expected * apart, 0)) / np.sqrt(apart)
+    return (both - differing) / 2 / union, 0.009 + 3 * deviation / (2 * union)
 
 
 def find_pairs(tile: pa.Table, threshold: float, forest: bool) -> pa.Table:
@@ -111,17 +117,18 @@ def find_pairs(tile: pa.Table, threshold: float, forest: bool) -> pa.Table:
 
     With ``forest``, only the pairs that join components first, in order of estimated similarity.
     """
-    tile = tile.sort_by("node")
+    tile = tile.sort_by([("size", "ascending"), ("node", "ascending")])
     nodes, component = tile["node"].to_numpy(), tile["component"].to_numpy()
     sketches = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint64).reshape(len(nodes), -1)
     samples, sizes = tile["samples"].to_numpy().astype(float), tile["size"].to_numpy().astype(float)
     pairs, scores = [], []
-    for i in range(len(nodes) - 1):
-        likely, error = estimate_similarity(sketches, samples, sizes, i)
-        later = slice(i + 1, None)
-        # Sets whose sizes differ too much can't reach the threshold.
-        fits = np.minimum(sizes[i], sizes[later]) >= threshold * np.maximum(sizes[i], sizes[later])
-        good = np.flatnonzero((likely + error >= threshold) & fits & (component[later] != component[i]))
+    # Sets whose sizes differ too much can't reach the threshold.
+    stops = np.searchsorted(sizes, sizes / threshold + 1e-6, "right")
+    for i, stop in enumerate(stops.tolist()):
+        if stop == i + 1:
+            continue
+        likely, error = estimate_similarity(sketches, samples, sizes, i, stop, threshold)
+        good = np.flatnonzero((likely + error >= threshold) & (component[i + 1 : stop] != component[i]))
         pairs.append(np.stack([np.full(len(good), i), good + i + 1]))
         scores.append(likely[good])
     a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), int)
@@ -143,7 +150,7 @@ def find_pairs(tile: pa.Table, threshold: float, forest: bool) -> pa.Table:
                 if len(kept) == len(nodes) - 1:
                     break
         a, b = a[kept], b[kept]
-    return pa.table({"a": nodes[a], "b": nodes[b]})
+    return pa.table({"a": np.minimum(nodes[a], nodes[b]), "b": np.maximum(nodes[a], nodes[b])})
 
 
 def candidate_pairs(members: DataFrame, threshold: float, forest: bool) -> DataFrame:
