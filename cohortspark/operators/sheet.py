@@ -124,7 +124,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         any_of(negative).alias("negative_count"),
         _first_of(negative).alias("negative_count_field"),
     )
-    valid = ~(F.col("bad_integer") | F.col("missing_required") | F.col("negative_count"))
+    # The load rules accept a negative time, such as a screening draw; a valid line has none.
+    early = F.coalesce(F.col("time_from_treatment_start") < 0, F.lit(False))
+    valid = ~(F.col("bad_integer") | F.col("missing_required") | F.col("negative_count") | early)
     return checked.withColumn("valid", valid)
 
 

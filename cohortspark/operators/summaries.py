@@ -17,14 +17,11 @@ from cohortspark.operators.quantiles import BUCKETS_PER_UNIT, LINEAR, exact_medi
 def distinct_count_by(rows: DataFrame, key: str, entity: str, name: str) -> DataFrame:
     """``key, name``: distinct non-NULL ``entity`` values per non-NULL ``key`` value.
 
-    Keys compare exactly: blank is a group of its own and case is kept.
-    Counted as a distinct ``(key, entity)`` aggregate first, so a hot key only
-    costs its number of distinct entities.
+    Keys compare exactly: blank is a group of its own and case is kept. Spark
+    removes repeated pairs before it counts, so a hot key only costs its number
+    of distinct entities, and the rows are computed once.
     """
-    pairs = rows.filter(F.col(key).isNotNull() & F.col(entity).isNotNull()).select(key, entity).distinct()
-    keys = rows.filter(F.col(key).isNotNull()).select(key).distinct()
-    counts = pairs.groupBy(key).agg(F.count(F.lit(1)).alias(name))
-    return keys.join(counts, key, "left").select(key, F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name))
+    return rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count_distinct(entity).cast("bigint").alias(name))
 
 
 def male_responder_mean(baseline: DataFrame, label: str = MALE_RESPONDER_SUBSET_LABEL) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Quantiles use Spark's mergeable quantile sketch (``percentile_approx``) with a
 relative rank error of ``1 / QUANTILE_ACCURACY``; distinct counts use
-HyperLogLog++ with a relative standard deviation of ``DISTINCT_RSD``. Both are
+HyperLogLog sketches of ``2 ** DISTINCT_LOG_REGISTERS`` registers. Both are
 combined map-side, so a hot group costs no more than a small one.
 """
 
@@ -14,16 +14,11 @@ from pyspark.sql import functions as F
 from cohortspark.operators import cohorts
 from cohortspark.operators import composition as comp
 from cohortspark.operators import summaries
-from cohortspark.operators.lookup import broadcast_if_small
 from cohortspark.plans.baseline import analysis_cohort_rows
-from cohortspark.session import materialize
 from cohortspark.sources import StudyTables, read_sheet
 
 QUANTILE_ACCURACY = 10_000
-DISTINCT_RSD = 0.01
-# Below this many distinct values a sketch's register collisions can exceed a few
-# percent, and counting exactly is cheap, so such groups are counted exactly.
-EXACT_DISTINCT_BELOW = 10_000
+DISTINCT_LOG_REGISTERS = 14
 
 
 def approx_arm_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,31 +39,13 @@ def approx_arm_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_by(rows: DataFrame, key: str, entity: str) -> DataFrame:
-    """``key, lines, estimate``: rows and estimated distinct ``entity`` values per ``key``.
+    """``key, lines, estimate``: rows and estimated distinct non-NULL ``entity`` values per ``key``.
 
-    Large groups use a HyperLogLog++ sketch (relative standard deviation
-    ``DISTINCT_RSD``). Groups whose estimate is below ``EXACT_DISTINCT_BELOW``
-    are counted exactly in a second pass restricted to those groups, where a
-    sketch's relative error is largest and exact counting costs little.
+    One HyperLogLog sketch of ``2 ** DISTINCT_LOG_REGISTERS`` registers per
+    group, small or large; its relative standard error is below 1%.
     """
-    sketched = materialize(
-        rows.groupBy(key).agg(
-            F.count(F.lit(1)).cast("bigint").alias("lines"),
-            F.approx_count_distinct(entity, DISTINCT_RSD).cast("bigint").alias("estimate"),
-        )
-    )
-    small = broadcast_if_small(sketched.filter(F.col("estimate") < EXACT_DISTINCT_BELOW).select(key))
-    exact = (
-        rows.join(small, key, "left_semi")
-        .filter(F.col(entity).isNotNull())
-        .select(key, entity)
-        .distinct()
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).cast("bigint").alias("_exact"))
-    )
-    return sketched.join(exact, key, "left").select(
-        key, "lines", F.coalesce(F.col("_exact"), F.col("estimate")).cast("bigint").alias("estimate")
-    )
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(entity, DISTINCT_LOG_REGISTERS))
+    return rows.groupBy(key).agg(F.count(F.lit(1)).cast("bigint").alias("lines"), F.coalesce(estimate, F.lit(0)).cast("bigint").alias("estimate"))
 
 
 def approx_subjects_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from cohortspark.operators import cohorts
 from cohortspark.operators import composition as comp
 from cohortspark.operators import summaries
 from cohortspark.plans.composition import CELL_FREQUENCIES_UNROUNDED_SQL
+from cohortspark.session import materialize
 from cohortspark.sources import StudyTables
 
 Selection = Mapping[str, Sequence[str] | None] | None
@@ -112,21 +113,30 @@ def mean_frequency_pivot(spark: SparkSession, tables_dir: str, selection: Select
 BLANK_RESPONSE_COLUMN = "(blank)"
 
 
+def column_names(values: list[str]) -> dict[str, str]:
+    """A column name per response value: names that differ only by case get a number, as tables can't hold both."""
+    seen: dict[str, int] = {}
+    names = {}
+    for value in values:
+        name = value or BLANK_RESPONSE_COLUMN
+        seen[name.lower()] = count = seen.get(name.lower(), 0) + 1
+        names[value] = name if count == 1 else f"{name} ({count})"
+    return names
+
+
 def mean_frequency_matrix(spark: SparkSession, tables_dir: str, selection: Selection = None) -> DataFrame:
     """The same means pivoted to one column per response value, rows in declared population order.
 
-    The column of the blank response is named ``(blank)``.
+    The column of the blank response is named ``(blank)``; of ``no`` and ``No``
+    the second, in code-point order, is named with the suffix `` (2)``.
     """
-    long = mean_frequency_pivot(spark, tables_dir, selection)
-    named = long.withColumn(
-        "response", F.when(F.col("response") == F.lit(""), F.lit(BLANK_RESPONSE_COLUMN)).otherwise(F.col("response"))
-    )
-    return (
-        named.groupBy("population", "population_order")
-        .pivot("response")
-        .agg(F.first("mean_percentage"))
-        .orderBy("population_order")
-    )
+    long = materialize(mean_frequency_pivot(spark, tables_dir, selection))
+    values = sorted(row.response for row in long.select("response").distinct().collect())
+    columns = [
+        F.first(F.when(F.col("response") == value, F.col("mean_percentage")), ignorenulls=True).alias(name)
+        for value, name in column_names(values).items()
+    ]
+    return long.groupBy("population", "population_order").agg(F.count("*").alias("_rows"), *columns).drop("_rows").orderBy("population_order")
 
 
 def sample_detail_table(spark: SparkSession, tables_dir: str, selection: Selection = None) -> DataFrame:

@@ -31,7 +31,7 @@ _DISTINCT_SQL = "(SELECT DISTINCT ON (sheet_file, sheet_line) * FROM sample_shee
 _VALID_SQL = (
     "NOT (" + " OR ".join(_bad(f) for f in _INTS) + ")"
     + "".join(f" AND ({_parse(f)}) IS NOT NULL AND ({_parse(f)}) >= 0" for f in _COUNTS)
-    + f" AND ({_parse('time_from_treatment_start')}) IS NOT NULL"
+    + f" AND ({_parse('time_from_treatment_start')}) >= 0"
     + "".join(f" AND {f} IS NOT NULL" for f in ("project", "subject", "condition", "treatment", "sample", "sample_type"))
 )
 

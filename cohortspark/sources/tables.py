@@ -96,12 +96,17 @@ def read_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sample_sheet")
 
 
-# Widest sheet the CSV scan reads; fields beyond this position are ignored.
-MAX_SHEET_COLUMNS = 64
 # Per-file tables (one row per file) are broadcast up to this many files.
 MAX_BROADCAST_FILES = 100_000
 
 
+def widest_header(spark: SparkSession, paths: str | list[str]) -> int:
+    """Number of fields in the longest header line of the files."""
+    lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_order"))
+    headers = lines.groupBy("_file").agg(F.min_by("value", "_order").alias("header"))
+    return headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+
+
 def read_sheet_csv(spark: SparkSession, paths: str | list[str], uploaded_at: str | None = None) -> DataFrame:
     """Scan uploaded wide CSV sheets into sheet lines.
 
@@ -121,7 +126,8 @@ def read_sheet_csv(spark: SparkSession, paths: str | list[str], uploaded_at: str
     record read as ``''`` too. ``uploaded_at`` is the file's modification time
     unless a fixed time is given.
     """
-    positional = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_SHEET_COLUMNS)])
+    width = widest_header(spark, paths)
+    positional = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
     raw = (
         spark.read.schema(positional)
         .option("header", False)
@@ -130,7 +136,7 @@ def read_sheet_csv(spark: SparkSession, paths: str | list[str], uploaded_at: str
         .option("mode", "PERMISSIVE")
         .csv(paths)
     )
-    cells = F.array(*[F.col(f"_c{i}") for i in range(MAX_SHEET_COLUMNS)])
+    cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
     records = raw.select(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_modification_time").alias("_modified"),

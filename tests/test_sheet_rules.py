@@ -81,3 +81,8 @@ def test_newest_valid_line_wins(spark):
     ]
     winner = sh.winning_lines(sh.parse_lines(sheet(spark, rows))).first()
     assert (winner["sheet_file"], winner["b_cell"]) == ("uploads/b.csv", 2)
+
+
+def test_a_negative_time_is_not_valid(spark):
+    rows = sheet(spark, [line(number=2, time_from_treatment_start="-7"), line(number=3)])
+    assert {r.sheet_line: r.valid for r in sh.parse_sheet_lines(rows).collect()} == {2: False, 3: True}

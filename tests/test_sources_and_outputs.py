@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from cohortspark.operators import sheet as sh
-from cohortspark.plans import comparison, study
+from cohortspark.plans import comparison, exploration, study
 from cohortspark.sources import read_sheet_csv, write_csv
 
 # A made-up uploaded sheet: columns out of order, an extra column, a quoted blank,
@@ -31,6 +31,26 @@ REORDERED_CSV = (
 )
 
 
+def test_columns_far_to_the_right_are_read(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    header, fields = SHEET_CSV.splitlines()[0], SHEET_CSV.splitlines()[1]
+    extra = ",".join(f"extra_{i}" for i in range(70))
+    with open(posixpath.join(folder, "wide.csv"), "w", encoding="utf-8") as handle:
+        handle.write(f"{extra},{header}\n{extra},{fields}\n")
+    (row,) = read_sheet_csv(spark, folder).collect()
+    assert (row["sample"], row["sex"], row["b_cell"]) == ("S1", "M", "10")
+
+
+def test_means_by_response_can_be_written(spark, sf001):
+    matrix = exploration.mean_frequency_matrix(spark, sf001)
+    path = posixpath.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "matrix")
+    matrix.write.parquet(path)
+    names = exploration.column_names(sorted({r.response for r in exploration.mean_frequency_pivot(spark, sf001).collect()}))
+    written = {r["population"]: r.asDict() for r in spark.read.parquet(path).collect()}
+    for row in exploration.mean_frequency_pivot(spark, sf001).collect():
+        assert written[row.population][names[row.response]] == row.mean_percentage
+
+
 def test_csv_sheet_scan(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = posixpath.join(folder, "sheet_0001.csv")
