@@ -1,14 +1,16 @@
 """Store jobs: full-refresh load, load with quarantine, merge, integrity and round trip.
 
-Stores are folders of Parquet tables laid out like the input folders
-(``<store>/<table>.parquet``), so a written store can be read back with
-``StudyTables.read``. Results are deterministic for a given input, so a rerun,
-or a restart after a stop, rewrites the same tables.
+Every write puts all tables into a new folder inside the store and lists that
+folder as the newest version last. A stop between two tables thus leaves the
+earlier version in use, and a store can be written while it is being read.
+``StudyTables.read`` finds the newest version; earlier ones stay until they are
+removed by hand.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,18 @@ from cohortspark.config import DECLARED_POPULATIONS, RULES
 from cohortspark.operators import integrity
 from cohortspark.operators import sheet as sh
 from cohortspark.operators.lookup import broadcast_if_small
-from cohortspark.session import ensure_checkpoint_dir, output_path
-from cohortspark.sources import STORED_SCHEMAS, STORED_TABLES, StudyTables, read_sheet, read_table, table_path, write_parquet
+from cohortspark.session import materialize, output_path
+from cohortspark.sources import (
+    STORED_SCHEMAS,
+    STORED_TABLES,
+    StudyTables,
+    read_sheet,
+    read_sheet_csv,
+    read_table,
+    store_versions,
+    table_path,
+    write_parquet,
+)
 
 LOAD_CHECKS: tuple[str, ...] = (
     "lines_read",
@@ -42,9 +54,18 @@ def store_tables_from_lines(parsed: DataFrame, cell_populations: DataFrame) -> d
     }
 
 
-def write_store(tables: dict[str, DataFrame], store_dir: str) -> None:
-    for name in STORED_TABLES:
-        write_parquet(tables[name].select(*STORED_SCHEMAS[name].fieldNames()), table_path(store_dir, name))
+def write_store(tables: dict[str, DataFrame], store_dir: str) -> str:
+    """Write the tables, and any others given with them, as the store's newest version; returns its folder."""
+    spark, folder = tables["samples"].sparkSession, f"version-{uuid.uuid4().hex}"
+    version = posixpath.join(store_dir, folder)
+    for name, table in tables.items():
+        columns = STORED_SCHEMAS[name].fieldNames() if name in STORED_TABLES else table.columns
+        write_parquet(table.select(*columns), table_path(version, name))
+    earlier = store_versions(spark, store_dir)
+    number = 1 + ((earlier.agg(F.max("number")).first()[0] or 0) if earlier is not None else 0)
+    entry = spark.range(1).select(F.lit(number).cast("long").alias("number"), F.lit(folder).alias("folder"))
+    entry.coalesce(1).write.mode("append").parquet(table_path(store_dir, "versions"))
+    return version
 
 
 def load_report(parsed: DataFrame) -> dict[str, int]:
@@ -97,19 +118,42 @@ def quarantine_split(sheet: DataFrame) -> DataFrame:
     return sh.line_rules(sh.parse_lines(sh.distinct_lines(sheet)))
 
 
-def load_with_quarantine(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load the lines that pass every rule and set the others aside with their rules.
+def load_passing_lines(sheet: DataFrame, cell_populations: DataFrame, store_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Load the lines that pass every rule, with the others as the store's ``quarantine`` table.
 
-    Writes ``quarantine`` beside the store's four tables.
+    Returns the parsed lines that were loaded, and the quarantine.
     """
-    store_dir = store_dir or output_path(spark, "quarantine_store")
-    ensure_checkpoint_dir(spark)
-    split = quarantine_split(read_sheet(spark, tables_dir)).checkpoint()
+    split = materialize(quarantine_split(sheet))
     good = split.filter(F.col("rules").isNull())
-    write_store(store_tables_from_lines(good, read_table(spark, tables_dir, "cell_populations")), store_dir)
-    quarantined = split.filter(F.col("rules").isNotNull()).select("sheet_file", "sheet_line", "sample", "rules")
-    write_parquet(quarantined, posixpath.join(store_dir, "quarantine.parquet"))
-    return spark.read.parquet(posixpath.join(store_dir, "quarantine.parquet"))
+    refused = split.filter(F.col("rules").isNotNull()).select("sheet_file", "sheet_line", "sample", "rules")
+    write_store(store_tables_from_lines(good, cell_populations) | {"quarantine": refused}, store_dir)
+    return good, refused
+
+
+def load_with_quarantine(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the lines that pass every rule and return the others with their rules."""
+    store_dir = store_dir or output_path(spark, "quarantine_store")
+    lookup = read_table(spark, tables_dir, "cell_populations")
+    return load_passing_lines(read_sheet(spark, tables_dir), lookup, store_dir)[1]
+
+
+def load_csv_folder(spark: SparkSession, folder: str, cell_populations: DataFrame, store_dir: str) -> DataFrame:
+    """Load every CSV sheet in ``folder``; returns the loaded records, one per sample.
+
+    Records that break a load rule go to the store's ``quarantine`` table. A
+    subject's attributes come from its first loaded record by file name and line.
+    """
+    sheet = read_sheet_csv(spark, folder, uploaded_at="1970-01-01 00:00:00")
+    loaded, _ = load_passing_lines(sheet, cell_populations, store_dir)
+    return loaded.select(
+        F.col("sample").alias("sample_id"),
+        F.col("subject").alias("subject_id"),
+        "sample_type",
+        "treatment",
+        "response",
+        "time_from_treatment_start",
+        *DECLARED_POPULATIONS,
+    )
 
 
 def merge_sheet(tables: StudyTables, sheet: DataFrame) -> dict[str, DataFrame]:
@@ -125,7 +169,7 @@ def merge_sheet(tables: StudyTables, sheet: DataFrame) -> dict[str, DataFrame]:
 def merge_parsed(tables: StudyTables, split: DataFrame) -> dict[str, DataFrame]:
     """``merge_sheet`` for sheet lines already deduplicated and parsed."""
     valid = split.filter(F.col("valid"))
-    winners = sh.winning_lines(valid)
+    winners = materialize(sh.winning_lines(valid))
     stored_only = tables.samples.join(
         winners.select(F.col("sample").alias("sample_id")), "sample_id", "left_anti"
     ).withColumn("source", F.lit("store"))
@@ -173,22 +217,14 @@ def merge_sheet_into_store(spark: SparkSession, tables_dir: str, store_dir: str
     """Merge the folder's sheet into its stored tables, writing the merged store to
     ``store_dir`` (default: the output folder's ``merged_store``); returns merged samples.
 
-    The parsed sheet is checkpointed once and feeds every merged table. When
-    the store is merged in place, the merged tables are checkpointed too, so
-    no write replaces a folder that is still being read.
+    The parsed sheet and the merged samples are checkpointed, as several tables are made from them.
     """
     store_dir = store_dir or output_path(spark, "merged_store")
-    ensure_checkpoint_dir(spark)
-    parsed = sh.parse_lines(sh.distinct_lines(read_sheet(spark, tables_dir))).checkpoint()
+    parsed = materialize(sh.parse_lines(sh.distinct_lines(read_sheet(spark, tables_dir))))
     merged = merge_parsed(StudyTables.read(spark, tables_dir), parsed)
-    if posixpath.normpath(store_dir) == posixpath.normpath(tables_dir):
-        merged = {name: df.checkpoint() for name, df in merged.items()}
-    tables = dict(merged)
-    tables["samples"] = merged["samples"].drop("source")
-    write_store(tables, store_dir)
-    write_parquet(merged["samples"], posixpath.join(store_dir, "merged_samples.parquet"))
-    write_parquet(merged["quarantine"], posixpath.join(store_dir, "quarantine.parquet"))
-    return spark.read.parquet(posixpath.join(store_dir, "merged_samples.parquet"))
+    samples = materialize(merged["samples"])
+    write_store(merged | {"samples": samples}, store_dir)
+    return samples
 
 
 # The nine integrity checks over the stored tables, as DuckDB SQL.

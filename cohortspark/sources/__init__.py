@@ -1,6 +1,6 @@
 """Sources and sinks: stored tables, uploaded sheets, CSV and Parquet outputs."""
 
-from cohortspark.sources.sinks import read_csv_result, write_csv, write_parquet, write_summary
+from cohortspark.sources.sinks import write_csv, write_parquet, write_summary
 from cohortspark.sources.tables import (
     SHEET_SCHEMA,
     STORED_SCHEMAS,
@@ -9,6 +9,7 @@ from cohortspark.sources.tables import (
     read_sheet,
     read_sheet_csv,
     read_table,
+    store_versions,
     table_path,
 )
 
@@ -17,10 +18,10 @@ __all__ = [
     "STORED_SCHEMAS",
     "STORED_TABLES",
     "StudyTables",
-    "read_csv_result",
     "read_sheet",
     "read_sheet_csv",
     "read_table",
+    "store_versions",
     "table_path",
     "write_csv",
     "write_parquet",

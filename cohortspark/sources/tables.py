@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,9 +70,27 @@ def table_path(tables_dir: str, name: str) -> str:
     return posixpath.join(tables_dir, f"{name}.parquet")
 
 
+def store_versions(spark: SparkSession, tables_dir: str) -> DataFrame | None:
+    """``number, folder`` of the store's complete versions; None for a plain folder of tables."""
+    try:
+        return spark.read.schema("number long, folder string").parquet(table_path(tables_dir, "versions"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def current_folder(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the stored tables: the newest version where ``tables_dir`` keeps versions, else itself."""
+    versions = store_versions(spark, tables_dir)
+    newest = None if versions is None else versions.orderBy(F.desc("number"), "folder").first()
+    return posixpath.join(tables_dir, newest["folder"]) if newest else tables_dir
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read one Parquet table ``<name>.parquet``; a stored table comes from the store's newest version."""
+    folder = current_folder(spark, tables_dir) if name in STORED_TABLES else tables_dir
+    return spark.read.parquet(table_path(folder, name))
 
 
 @dataclass(frozen=True)
@@ -85,7 +104,8 @@ class StudyTables:
 
     @classmethod
     def read(cls, spark: SparkSession, tables_dir: str) -> StudyTables:
-        return cls(**{name: read_table(spark, tables_dir, name) for name in STORED_TABLES})
+        folder = current_folder(spark, tables_dir)
+        return cls(**{name: spark.read.parquet(table_path(folder, name)) for name in STORED_TABLES})
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in STORED_TABLES}
@@ -96,6 +116,9 @@ def read_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sample_sheet")
 
 
+# A quoted field with the separator before it; a doubled quote stands for one inside the field.
+QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+"(?=,|$)'
+
 # Per-file tables (one row per file) are broadcast up to this many files.
 MAX_BROADCAST_FILES = 100_000
 
@@ -122,26 +145,31 @@ def read_sheet_csv(spark: SparkSession, paths: str | list[str], uploaded_at: str
     records within each file, so files are read whole, one task per file,
     and are numbered without a shuffle.
     Spark's CSV reader returns NULL for an empty field, so empty fields of
-    columns the file has are restored to ``''``; fields missing from a short
-    record read as ``''`` too. ``uploaded_at`` is the file's modification time
+    columns the file has are restored to ``''``, while fields that a short
+    record lacks are NULL. ``uploaded_at`` is the file's modification time
     unless a fixed time is given.
     """
     width = widest_header(spark, paths)
-    positional = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
+    positional = T.StructType([T.StructField(name, T.StringType()) for name in (*[f"_c{i}" for i in range(width)], "_short")])
     raw = (
         spark.read.schema(positional)
         .option("header", False)
         .option("escape", '"')
         .option("multiLine", True)
         .option("mode", "PERMISSIVE")
+        .option("maxColumns", width + 1)
+        .option("columnNameOfCorruptRecord", "_short")
         .csv(paths)
     )
     cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
+    # The reader keeps the text of a record with fewer fields than the widest header.
+    fields = F.size(F.split(F.regexp_replace("_short", QUOTED_FIELD, "$1"), ",", -1))
     records = raw.select(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_modification_time").alias("_modified"),
         F.monotonically_increasing_id().alias("_order"),
         cells.alias("_cells"),
+        F.when(F.col("_short").isNull(), width).otherwise(fields).alias("_fields"),
     )
     # A file is read whole by one task, and monotonically_increasing_id counts up
     # by one within a task, so a record's number is its id minus its file's first
@@ -163,7 +191,7 @@ def read_sheet_csv(spark: SparkSession, paths: str | list[str], uploaded_at: str
     def field(name: str):
         position = F.col(f"_pos_{name}")
         value = F.coalesce(F.element_at(F.col("_cells"), position.cast("int")), F.lit(""))
-        return F.when(position > 0, value).alias(name)
+        return F.when((position > 0) & (position <= F.col("_fields")), value).alias(name)
 
     when = F.lit(uploaded_at).cast("timestamp") if uploaded_at else F.col("_modified")
     return body.select(

@@ -67,7 +67,7 @@ def test_csv_sheet_scan(spark):
     lines = scanned.orderBy("sheet_line").collect()
     assert [r["sheet_line"] for r in lines] == [2, 3, 4]
     assert lines[0]["response"] == "" and lines[1]["age"] == "" and lines[1]["condition"] == "melanoma, stage 3"
-    assert lines[2]["cd8_t_cell"] == "" and lines[0]["comment"] is None
+    assert lines[2]["b_cell"] == "10" and lines[2]["cd8_t_cell"] is None and lines[0]["comment"] is None
     assert lines[0]["sheet_file"].endswith("sheet_0001.csv")
     parsed = {r["sample"]: r for r in sh.parse_lines(scanned).collect()}
     assert parsed["S2"]["time_from_treatment_start"] == 7 and parsed["S2"]["b_cell"] == 1000

@@ -6,11 +6,14 @@ import os
 import posixpath
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cohortspark.operators import integrity
 from cohortspark.plans import store
 from cohortspark.sources import StudyTables
+from cohortspark.sources.tables import current_folder
 from tests.sheets import line, sheet
 
 
@@ -114,3 +117,59 @@ def test_merge_job_on_given_tables(spark, sf0001):
     assert merged.select("sample_id").distinct().count() == expected
     again = store.merge_sheet_into_store(spark, sf0001, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_load_in_place_keeps_the_population_lookup(spark):
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _lookup(spark).write.parquet(posixpath.join(target, "cell_populations.parquet"))
+    sheet(spark, [line(sample="S1")]).write.parquet(posixpath.join(target, "sample_sheet.parquet"))
+    for _ in range(2):
+        store.load_study_tables(spark, target, target)
+        tables = StudyTables.read(spark, target)
+        assert (tables.cell_populations.count(), tables.samples.count(), tables.cell_counts.count()) == (6, 1, 5)
+    samples = store.merge_sheet_into_store(spark, target, target).collect()
+    assert [(r["sample_id"], r["source"]) for r in samples] == [("S1", "sheet")]
+
+
+def test_stop_between_two_tables_leaves_the_old_store(spark, monkeypatch):
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store.run_full_refresh(spark, sheet(spark, [line(sample="S1")]), _lookup(spark), target)
+    write, update = store.write_parquet, sheet(spark, [line(sample="S2"), line(number=3, sample="S3")])
+
+    def stop_at_counts(frame, path):
+        if path.endswith("cell_counts.parquet"):
+            raise OSError("stopped")
+        write(frame, path)
+
+    monkeypatch.setattr(store, "write_parquet", stop_at_counts)
+    with pytest.raises(OSError, match="stopped"):
+        store.run_full_refresh(spark, update, _lookup(spark), target)
+    assert [r["sample_id"] for r in StudyTables.read(spark, target).samples.collect()] == ["S1"]
+    monkeypatch.undo()
+    store.run_full_refresh(spark, update, _lookup(spark), target)
+    assert {r["sample_id"] for r in StudyTables.read(spark, target).samples.collect()} == {"S2", "S3"}
+
+
+def test_csv_folder_is_loaded_and_bad_records_are_set_aside(spark):
+    folder, target = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    header = "comment,project,subject,condition,age,sex,treatment,response,sample,sample_type,time_from_treatment_start"
+    counts = "b_cell,cd8_t_cell,cd4_t_cell,nk_cell,monocyte"
+    # Made-up records: quotes, a comma and a line break in the comment, a short record, a repeated sample.
+    with open(posixpath.join(folder, "a.csv"), "w", encoding="utf-8", newline="") as handle:
+        handle.write(f"{header},{counts}\n")
+        handle.write('"said ""no"", then\nyes",P1,U1,melanoma,40,M,miraclib,,A1, PBMC ,0,1,2,3,4,5\n')
+        handle.write('"x, ""y""",P1,U2,melanoma,40,M,miraclib,yes,A2,PBMC,0,1,2\n')
+        handle.write(',P1,U3,melanoma,40,M,miraclib,yes,A3,PBMC,0,1,2,3,4,5\n')
+    with open(posixpath.join(folder, "b.csv"), "w", encoding="utf-8") as handle:
+        handle.write(f"{counts},{header}\n1,2,3,4,5,,P1,U3,melanoma,41,F,miraclib,yes,A3,PBMC,7\n")
+    loaded = store.load_csv_folder(spark, folder, _lookup(spark), target).collect()
+    assert [tuple(r) for r in loaded] == [("A1", "U1", " PBMC ", "miraclib", "", 0, 1, 2, 3, 4, 5)]
+    refused = spark.read.parquet(posixpath.join(current_folder(spark, target), "quarantine.parquet")).collect()
+    assert sorted((r["sample"], r["sheet_line"], r["rules"]) for r in refused) == [
+        ("A2", 3, "missing_required"),
+        ("A3", 2, "duplicate_sample"),
+        ("A3", 4, "duplicate_sample"),
+    ]
+    with pytest.raises(AnalysisException):
+        store.load_csv_folder(spark, posixpath.join(folder, "missing"), _lookup(spark), target)
+    assert StudyTables.read(spark, target).samples.count() == 1
