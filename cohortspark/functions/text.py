@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 
 def lower_equals(column: Column, value: str) -> Column:
-    return F.lower(column) == F.lit(value)
+    return F.lower(column) == F.lower(F.lit(value))
 
 
 def upper_equals(column: Column, value: str) -> Column:
-    return F.upper(column) == F.lit(value)
+    return F.upper(column) == F.upper(F.lit(value))

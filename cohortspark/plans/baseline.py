@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.config import BASELINE_POPULATION, NON_RESPONDER, RESPONDER
+from cohortspark.config import BASELINE_POPULATION, NON_RESPONDER, RESPONDER, STUDY_COHORT, CohortSpec
 from cohortspark.operators import cohorts
 from cohortspark.operators import composition as comp
 from cohortspark.operators import summaries
@@ -93,15 +93,17 @@ def _tables(spark: SparkSession, tables_dir: str) -> StudyTables:
     return StudyTables.read(spark, tables_dir)
 
 
-def analysis_cohort_rows(tables: StudyTables) -> DataFrame:
+def analysis_cohort_rows(tables: StudyTables, spec: CohortSpec = STUDY_COHORT) -> DataFrame:
     """Analysis cohort rows with ``response_group``; totals cover all populations."""
-    rows = comp.cell_frequencies(tables, sample_filter=cohorts.analysis_condition())
+    rows = comp.cell_frequencies(tables, sample_filter=cohorts.analysis_condition(spec))
     return cohorts.label_response_groups(rows)
 
 
-def baseline_rows(tables: StudyTables, population: str | None = BASELINE_POPULATION) -> DataFrame:
+def baseline_rows(
+    tables: StudyTables, population: str | None = BASELINE_POPULATION, spec: CohortSpec = STUDY_COHORT
+) -> DataFrame:
     """Baseline cohort rows of ``population`` (all populations when None)."""
-    rows = comp.cell_frequencies(tables, sample_filter=cohorts.baseline_condition())
+    rows = comp.cell_frequencies(tables, sample_filter=cohorts.baseline_condition(spec))
     if population is not None:
         rows = rows.filter(F.col("population") == F.lit(population))
     return rows

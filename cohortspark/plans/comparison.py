@@ -172,11 +172,11 @@ def population_interpretation(spark: SparkSession, tables_dir: str) -> DataFrame
     return interpret(population_comparison(StudyTables.read(spark, tables_dir)))
 
 
-def box_statistics_of(cohort: DataFrame) -> DataFrame:
-    values = summaries.arm_values(cohort)
+def box_statistics_of(cohort: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    values = summaries.arm_values(cohort, keys)
     # 4-decimal percentages: at most 1,000,001 distinct values per arm, ranked in one window.
     return summaries.box_statistics(
-        values, ["population", "response_group"], decimals=comp.PERCENT_DECIMALS, bucket_scale=None
+        values, [*keys, "population", "response_group"], decimals=comp.PERCENT_DECIMALS, bucket_scale=None
     )
 
 
@@ -191,6 +191,11 @@ def response_box_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return box_statistics_of(analysis_cohort_rows(StudyTables.read(spark, tables_dir)))
 
 
+def box_statistics_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot numbers per project, declared population and response arm, to spot sites with unusual composition."""
+    return box_statistics_of(analysis_cohort_rows(StudyTables.read(spark, tables_dir)), ["project"])
+
+
 def box_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cohort samples beyond the whiskers of their population and arm."""
     cohort = analysis_cohort_rows(StudyTables.read(spark, tables_dir))

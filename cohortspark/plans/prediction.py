@@ -11,16 +11,20 @@ the held-out fold.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.config import BASELINE_TIME, DECLARED_POPULATIONS
+from cohortspark.config import BASELINE_TIME, DECLARED_POPULATIONS, NON_RESPONDER, RESPONDER
 from cohortspark.operators import composition as comp
-from cohortspark.sources import StudyTables
+from cohortspark.operators.mannwhitney import mann_whitney_u
+from cohortspark.session import materialize
+from cohortspark.sources import StudyTables, read_table
 
 HELD_OUT_FOLDS = 5
 SPLIT_SEED = 17
@@ -52,16 +56,9 @@ def response_model() -> Pipeline:
 
 
 def score_held_out(examples: DataFrame) -> DataFrame:
-    """Fit on the training fold and score the held-out fold.
-
-    The training fold is persisted while the optimiser makes its passes over
-    it, so the composition pipeline behind it runs once.
-    """
-    training = examples.filter(~F.col("held_out")).persist()
-    try:
-        fitted = response_model().fit(training)
-    finally:
-        training.unpersist()
+    """Fit on the training fold and score the held-out fold; the examples are computed once for both."""
+    examples = materialize(examples)
+    fitted = response_model().fit(examples.filter(~F.col("held_out")))
     scored = fitted.transform(examples.filter(F.col("held_out")))
     return scored.select(
         "sample",
@@ -76,3 +73,42 @@ def score_held_out(examples: DataFrame) -> DataFrame:
 def response_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out baseline samples with their predicted response and its probability."""
     return score_held_out(baseline_examples(StudyTables.read(spark, tables_dir)))
+
+
+def outcome_examples(trials: DataFrame) -> DataFrame:
+    """``cohort, label`` and each population's share of the total, of subjects with a known response and any cells."""
+    total = reduce(Column.__add__, [F.col(p) for p in DECLARED_POPULATIONS])
+    usable = trials.where(F.col("response").isin("yes", "no") & (total > 0))
+    shares = [(F.col(p) / total).alias(p) for p in DECLARED_POPULATIONS]
+    return usable.select("cohort", (F.col("response") == "yes").cast("double").alias("label"), *shares)
+
+
+def outcome_metrics(trials: DataFrame) -> DataFrame:
+    """One row: size and responder share of both cohorts, and the accuracy and AUC on the validation cohort.
+
+    The model is fitted on the discovery cohort alone. The AUC is the
+    Mann-Whitney U of the scores over the number of pairs, so ties count half.
+    """
+    examples = materialize(outcome_examples(trials))
+    training, test = (examples.where(F.col("cohort") == name) for name in ("discovery", "validation"))
+    sizes = [
+        fold.agg(F.count("*").alias(f"{name}_subjects"), F.avg("label").alias(f"{name}_responder_share"))
+        for name, fold in (("train", training), ("test", test))
+    ]
+    if training.isEmpty():
+        nothing = F.lit(None).cast("double")
+        return sizes[0].crossJoin(sizes[1]).select("*", nothing.alias("accuracy"), nothing.alias("auc"))
+    assemble = VectorAssembler(inputCols=list(DECLARED_POPULATIONS), outputCol="features")
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
+    predicted = Pipeline(stages=[assemble, model]).fit(training).transform(test)
+    scored = materialize(predicted.select("label", "prediction", vector_to_array("probability")[1].alias("percentage")))
+    accuracy = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
+    arm = F.when(F.col("label") == 1, RESPONDER).otherwise(NON_RESPONDER)
+    arms = scored.select(F.lit("all").alias("test"), arm.alias("response_group"), "percentage")
+    auc = mann_whitney_u(arms, ["test"]).agg(F.max(F.col("u") / F.col("n1") / F.col("n2")).alias("auc"))
+    return sizes[0].crossJoin(sizes[1]).crossJoin(accuracy).crossJoin(auc)
+
+
+def response_prediction_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well shares of the populations predict the response in trials with known outcome."""
+    return outcome_metrics(read_table(spark, tables_dir, "trial_outcomes"))

@@ -18,7 +18,7 @@ from cohortspark.operators import composition as comp
 from cohortspark.operators import summaries
 from cohortspark.plans import baseline as base
 from cohortspark.plans import comparison as cmp
-from cohortspark.plans.store import run_full_refresh
+from cohortspark.plans.store import merge_sheet_into_store, run_full_refresh
 from cohortspark.session import output_path
 from cohortspark.sources import StudyTables, read_sheet, read_table, write_csv
 
@@ -110,3 +110,11 @@ def study_outputs(spark: SparkSession, tables_dir: str, sheet_dir: str | None =
         tables = StudyTables.read(spark, tables_dir)
     counts = run_study(spark, tables, out_dir)
     return spark.createDataFrame([(name, counts[name]) for name in STUDY_OUTPUTS], "output string, rows bigint")
+
+
+def study_after_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The responder comparison on the stored tables and after merging the uploaded sheets, marked by ``stage``."""
+    store_dir = output_path(spark, "study_merge")
+    merge_sheet_into_store(spark, tables_dir, store_dir)
+    before, after = (cmp.population_comparison(StudyTables.read(spark, folder)) for folder in (tables_dir, store_dir))
+    return before.select(F.lit("before").alias("stage"), "*").unionByName(after.select(F.lit("after").alias("stage"), "*"))
