@@ -6,10 +6,11 @@ folded into a parity bitmap, an odd sketch: the set bits of two sketches' XOR
 tell how many samples differ, precisely so for similar sets. Pairs that may reach
 the threshold are confirmed on the full sets.
 
-Large groups aren't expanded into pairs. The first pass keeps, of each bucket,
-only the links of a spanning forest of highest estimates. Once these are
-confirmed or refuted, a second pass compares what is still apart within a bucket,
-pair by pair.
+Large groups aren't expanded into pairs. The first pass cuts each bucket into
+blocks and keeps, of each block, only the links of a spanning forest of highest
+estimates. Once these are confirmed or refuted, a second pass joins what the
+blocks of a bucket have found, again by forests, and a last one compares what is
+still apart within a bucket, pair by pair.
 """
 
 from __future__ import annotations
@@ -115,7 +116,8 @@ def estimate_similarity(
 def find_pairs(tile: pa.Table, threshold: float, forest: bool) -> pa.Table:
     """``a, b``: pairs of one tile that belong to different components and may be as similar as ``threshold``.
 
-    With ``forest``, only the pairs that join components first, in order of estimated similarity.
+    With ``forest``, only the pairs that join components first, in order of estimated similarity:
+    fewer than there are components.
     """
     tile = tile.sort_by([("size", "ascending"), ("node", "ascending")])
     nodes, component = tile["node"].to_numpy(), tile["component"].to_numpy()
@@ -133,7 +135,8 @@ def find_pairs(tile: pa.Table, threshold: float, forest: bool) -> pa.Table:
         scores.append(likely[good])
     a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), int)
     if forest:
-        parent = list(range(len(nodes)))
+        names, group = np.unique(component, return_inverse=True)
+        parent = list(range(len(names)))
 
         def root(x: int) -> int:
             while parent[x] != x:
@@ -143,20 +146,21 @@ def find_pairs(tile: pa.Table, threshold: float, forest: bool) -> pa.Table:
         kept = []
         order = np.argsort(-np.concatenate(scores), kind="stable") if pairs else []
         for k in order:
-            x, y = root(int(a[k])), root(int(b[k]))
+            x, y = root(int(group[a[k]])), root(int(group[b[k]]))
             if x != y:
                 parent[x] = y
                 kept.append(k)
-                if len(kept) == len(nodes) - 1:
+                if len(kept) == len(names) - 1:
                     break
         a, b = a[kept], b[kept]
     return pa.table({"a": np.minimum(nodes[a], nodes[b]), "b": np.maximum(nodes[a], nodes[b])})
 
 
-def candidate_pairs(members: DataFrame, threshold: float, forest: bool) -> DataFrame:
+def candidate_pairs(members: DataFrame, threshold: float, forest: bool, across: bool = True) -> DataFrame:
     """``a, b``: pairs to confirm among ``key, node, component, ...`` rows that share a key.
 
-    Large buckets are cut into blocks, and each pair of blocks is one tile.
+    Large buckets are cut into blocks, and each pair of blocks is one tile, or
+    each block alone unless ``across``.
     """
     bucket = Window.partitionBy("key")
     blocks = F.ceil(F.count("*").over(bucket) * 2 / TILE).cast("int")
@@ -166,7 +170,7 @@ def candidate_pairs(members: DataFrame, threshold: float, forest: bool) -> DataF
         .where("apart")
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     )
-    tiles = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tiles = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)) if across else F.col("block"))
     tiles = tiles.withColumn("tile", F.least("block", "other") * F.col("blocks") + F.greatest("block", "other"))
     columns = ["key", "tile", "node", "component", "size", "samples", "sketch"]
     return tiles.select(*columns).groupBy("key", "tile").applyInArrow(lambda t: find_pairs(t, threshold, forest), "a long, b long").distinct()
@@ -198,7 +202,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, doc
     nodes = known.join(classes, "class").where(F.col("doc_id") == F.col("node")).dropDuplicates(["node", "class"])
 
     keys = nodes.select("node", F.explode("bands").alias("key"))
-    shared = keys.withColumn("sharing", F.count("*").over(Window.partitionBy("key"))).where("sharing > 1").select("key", "node")
+    shared = keys.withColumn("sharing", F.count("*").over(Window.partitionBy("key"))).where("sharing > 1")
     shared = materialize(shared)
     alike = materialize(shared.select("node").distinct())
     details = nodes.select("node", "size", "samples", "sketch").join(alike, "node", "left_semi")
@@ -206,13 +210,16 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, doc
     texts = rows.join(broadcast_if_small(alike.withColumnRenamed("node", "doc_id")), "doc_id", "left_semi")
     sets = materialize(shingle_arrays(texts, words).dropDuplicates(["node"]))
 
-    pairs = candidate_pairs(members.withColumn("component", F.col("node")), percent / 100, forest=True)
+    pairs = candidate_pairs(members.withColumn("component", F.col("node")), percent / 100, forest=True, across=False)
     links = materialize(confirm_pairs(pairs, sets, percent))
     groups = connected_components(links)
-    regrouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    more = materialize(confirm_pairs(candidate_pairs(regrouped, percent / 100, forest=False), sets, percent))
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    # Buckets of a single block have had their forest.
+    for rows_left, forest in ((members.where(F.col("sharing") * 2 > TILE), True), (members, False)):
+        regrouped = rows_left.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        more = materialize(confirm_pairs(candidate_pairs(regrouped, percent / 100, forest), sets, percent))
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = connected_components(links)
 
     # Documents of one class may differ from its node, so the class leads to the component.
     grouped = classes.join(groups, "node", "left").select("class", F.coalesce("component", "node").alias("component_id"))

@@ -8,6 +8,7 @@ import random
 import pytest
 
 from cohortspark.llm.components import connected_components
+from cohortspark.llm import near_dedup
 from cohortspark.llm.near_dedup import near_duplicates
 
 
@@ -72,3 +73,12 @@ def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, 200), (300, 200), (7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**dict.fromkeys(range(1, 61), 1), **dict.fromkeys((100, 200, 300), 100)}
+
+
+def test_groups_spread_over_blocks_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE", 8)
+    words = [f"w{i}" for i in range(200)]
+    # Made-up copies of one text, each with another last word.
+    rows = [(i, " ".join([*words, f"end{i}"])) for i in range(60)] + [(99, "a text of its own kind")]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: 0 for i in range(60)} | {99: 99}
