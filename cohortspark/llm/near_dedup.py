@@ -8,9 +8,9 @@ the threshold are confirmed on the full sets.
 
 Large groups aren't expanded into pairs. The first pass cuts each bucket into
 blocks and keeps, of each block, only the links of a spanning forest of highest
-estimates. Once these are confirmed or refuted, a second pass joins what the
-blocks of a bucket have found, again by forests, and a last one compares what is
-still apart within a bucket, pair by pair.
+estimates. Once these are confirmed or refuted, a second pass deals large buckets
+into other blocks, whose forests join what the first ones have found. A last pass
+compares all that is still apart within a bucket, pair by pair.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.llm.components import connected_components
@@ -33,7 +33,7 @@ from cohortspark.session import materialize
 BANDS, BAND_ROWS = 32, 5
 #: Most samples folded into a sketch, so many that sets of a few thousand shingles are sampled whole, and the sketch's bits.
 SAMPLES, SKETCH_BITS = 1 << 16, 4096
-#: Classes of a bucket compared in one task; larger buckets are compared tile by tile.
+#: Most classes compared in one task, on average; larger buckets are compared tile by tile.
 TILE = 1000
 
 _random = np.random.default_rng(7)
@@ -156,30 +156,59 @@ def find_pairs(tile: pa.Table, threshold: float, forest: bool) -> pa.Table:
     return pa.table({"a": np.minimum(nodes[a], nodes[b]), "b": np.maximum(nodes[a], nodes[b])})
 
 
-def candidate_pairs(members: DataFrame, threshold: float, forest: bool, across: bool = True) -> DataFrame:
-    """``a, b``: pairs to confirm among ``key, node, component, ...`` rows that share a key.
+def deal_blocks(members: DataFrame, deal: int) -> DataFrame:
+    """``members`` (``key, sharing, node, component``) with the tile of each: large buckets in blocks, dealt anew for each ``deal``."""
+    blocks = F.ceil(F.col("sharing") * 2 / TILE)
+    return members.withColumn("tile", F.pmod(F.xxhash64("node", F.lit(deal)), blocks))
 
-    Large buckets are cut into blocks, and each pair of blocks is one tile, or
-    each block alone unless ``across``.
-    """
+
+def still_apart(members: DataFrame) -> DataFrame:
+    """The ``members`` of buckets that hold more than one component."""
     bucket = Window.partitionBy("key")
-    blocks = F.ceil(F.count("*").over(bucket) * 2 / TILE).cast("int")
-    blocked = (
-        members.withColumn("apart", F.min("component").over(bucket) != F.max("component").over(bucket))
-        .withColumn("blocks", blocks)
-        .where("apart")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    apart = F.min("component").over(bucket) != F.max("component").over(bucket)
+    return members.withColumn("apart", apart).where("apart").drop("apart")
+
+
+def meet_blocks(members: DataFrame) -> DataFrame:
+    """``members`` repeated for tiles in which every two of a bucket meet, unless both are of its largest component.
+
+    Only what lies outside the largest component is repeated for each of its
+    blocks, so a large group with few strangers costs little more than its rows.
+    """
+    bucket, alike = Window.partitionBy("key"), Window.partitionBy("key", "component")
+    inside = F.col("component") == F.col("largest.component")
+
+    def blocks(rows: Column) -> Column:
+        return F.ceil(rows * 2 / TILE)
+
+    counted = (
+        members.withColumn("rows", F.count("*").over(alike))
+        .withColumn("largest", F.max(F.struct("rows", "component")).over(bucket))
+        .withColumn("inner", blocks(F.col("largest.rows")))
+        .withColumn("outer", blocks(F.col("sharing") - F.col("largest.rows")))
     )
-    tiles = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)) if across else F.col("block"))
-    tiles = tiles.withColumn("tile", F.least("block", "other") * F.col("blocks") + F.greatest("block", "other"))
-    columns = ["key", "tile", "node", "component", "size", "samples", "sketch"]
-    return tiles.select(*columns).groupBy("key", "tile").applyInArrow(lambda t: find_pairs(t, threshold, forest), "a long, b long").distinct()
+    place = F.xxhash64("node")
+    block = F.when(inside, F.pmod(place, "inner")).otherwise(F.col("inner") + F.pmod(place, "outer"))
+    met = F.sequence(F.when(inside, F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1)
+    # Blocks outside the largest component meet it anyway, and with it themselves.
+    tiles = F.transform(F.array_remove(met, F.col("block")), lambda b: F.least("block", b) * (F.col("inner") + F.col("outer")) + F.greatest("block", b))
+    small = F.col("sharing") * 2 <= TILE
+    return counted.withColumn("block", block).withColumn("tile", F.explode(F.when(small, F.array(F.lit(0).cast("long"))).otherwise(tiles)))
+
+
+def candidate_pairs(tiles: DataFrame, details: DataFrame, threshold: float, forest: bool) -> DataFrame:
+    """``a, b``: pairs to confirm among the ``node, component`` rows that share a ``key`` and ``tile``."""
+    members = tiles.select("key", "tile", "node", "component").join(details, "node")
+    return members.groupBy("key", "tile").applyInArrow(lambda t: find_pairs(t, threshold, forest), "a long, b long").distinct()
 
 
 def confirm_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets have ``100 * intersection >= percent * union``."""
-    first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("a_set"))
-    second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("b_set"))
+    pairs = materialize(pairs)
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed = sets.join(broadcast_if_small(ends), "node", "left_semi")
+    first = needed.select(F.col("node").alias("a"), F.col("shingles").alias("a_set"))
+    second = needed.select(F.col("node").alias("b"), F.col("shingles").alias("b_set"))
     compared = pairs.join(first, "a").join(second, "b").select(
         "a", "b", F.size(F.array_intersect("a_set", "b_set")).alias("common"), (F.size("a_set") + F.size("b_set")).alias("both")
     )
@@ -198,27 +227,29 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, doc
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     described = materialize(describe_texts(rows, words))
     known = described.where(F.col("doc_id").isNotNull() & F.col("class").isNotNull())
-    classes = known.groupBy("class").agg(F.min("doc_id").alias("node"))
-    nodes = known.join(classes, "class").where(F.col("doc_id") == F.col("node")).dropDuplicates(["node", "class"])
+    classes = known.groupBy("class").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
 
-    keys = nodes.select("node", F.explode("bands").alias("key"))
+    keys = classes.select("node", F.explode("bands").alias("key"))
     shared = keys.withColumn("sharing", F.count("*").over(Window.partitionBy("key"))).where("sharing > 1")
     shared = materialize(shared)
-    alike = materialize(shared.select("node").distinct())
-    details = nodes.select("node", "size", "samples", "sketch").join(alike, "node", "left_semi")
-    members = shared.join(details, "node")
-    texts = rows.join(broadcast_if_small(alike.withColumnRenamed("node", "doc_id")), "doc_id", "left_semi")
+    alike = broadcast_if_small(materialize(shared.select("node").distinct()))
+    details = known.select(F.col("doc_id").alias("node"), "size", "samples", "sketch").join(alike, "node", "left_semi")
+    details = materialize(details.dropDuplicates(["node"]))
+    texts = rows.join(alike.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
     sets = materialize(shingle_arrays(texts, words).dropDuplicates(["node"]))
 
-    pairs = candidate_pairs(members.withColumn("component", F.col("node")), percent / 100, forest=True, across=False)
-    links = materialize(confirm_pairs(pairs, sets, percent))
-    groups = connected_components(links)
-    # Buckets of a single block have had their forest.
-    for rows_left, forest in ((members.where(F.col("sharing") * 2 > TILE), True), (members, False)):
-        regrouped = rows_left.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        more = materialize(confirm_pairs(candidate_pairs(regrouped, percent / 100, forest), sets, percent))
-        if not more.isEmpty():
-            links = links.unionByName(more)
+    links = groups = None
+    for step in (1, 2, 3):
+        if groups is None:
+            tiles = deal_blocks(shared.withColumn("component", F.col("node")), step)
+        else:
+            # Buckets of a single block have had their forest.
+            members = shared.where(F.col("sharing") * 2 > TILE) if step == 2 else shared
+            members = still_apart(members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+            tiles = deal_blocks(members, step) if step == 2 else meet_blocks(members)
+        more = materialize(confirm_pairs(candidate_pairs(tiles, details, percent / 100, forest=step < 3), sets, percent))
+        if groups is None or not more.isEmpty():
+            links = more if links is None else links.unionByName(more)
             groups = connected_components(links)
 
     # Documents of one class may differ from its node, so the class leads to the component.
