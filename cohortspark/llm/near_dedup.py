@@ -33,6 +33,8 @@ from cohortspark.session import materialize
 BANDS, BAND_ROWS = 32, 5
 #: Most samples folded into a sketch, so many that sets of a few thousand shingles are sampled whole, and the sketch's bits.
 SAMPLES, SKETCH_BITS = 1 << 16, 4096
+#: Standard deviations by which sketches may differ more than expected at the threshold before a pair is refused.
+DEVIATIONS = 5
 #: Most classes compared in one task, on average; larger buckets are compared tile by tile.
 TILE = 1000
 
@@ -97,20 +99,32 @@ def shingle_arrays(documents: DataFrame, words: int) -> DataFrame:
     return documents.mapInArrow(sets, "node long, shingles array<long>")
 
 
-def estimate_similarity(
+def compare_sketches(
     sketches: np.ndarray, samples: np.ndarray, sizes: np.ndarray, i: int, stop: int, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated similarity of entry ``i`` to each later one before ``stop``, and how far it may be off near ``threshold``."""
+    """Estimated similarity of entry ``i`` to each later one before ``stop``, and whether it may reach ``threshold``.
+
+    A pair is refused only if its sketches differ in more bits than those of a
+    pair at the threshold do, but for one in a million. Sketches of long texts are
+    nearly saturated and refuse nothing.
+    """
     odd = np.bitwise_count(sketches[i] ^ sketches[i + 1 : stop]).sum(axis=1, dtype=np.int64)
     differing = -SKETCH_BITS / 2 * np.log(np.maximum(1 - 2 * odd / SKETCH_BITS, 1e-3))
     both = samples[i] + samples[i + 1 : stop]
-    # Ranges in which at least one of the two sets has a hash, for sets about as similar as is asked.
-    union = SAMPLES * -np.expm1(-(sizes[i] + sizes[i + 1 : stop]) / (1 + threshold) / SAMPLES)
-    # At the threshold so many samples differ; samples that meet on one bit hide each other.
-    expected = both * (1 - threshold) / (1 + threshold)
-    apart = np.exp(-4 * expected / SKETCH_BITS)
-    deviation = np.sqrt(np.maximum(SKETCH_BITS / 4 * (1 - apart) - expected * apart, 0)) / np.sqrt(apart)
-    return (both - differing) / 2 / union, 0.009 + 3 * deviation / (2 * union)
+    # For sets just as similar as is asked: their union, and the ranges in which it has a hash.
+    union = (sizes[i] + sizes[i + 1 : stop]) / (1 + threshold)
+    ranges = SAMPLES * -np.expm1(-union / SAMPLES)
+    # Common hashes that aren't common samples, as a smaller hash is in their range; about Poisson distributed.
+    lost = threshold * (union - ranges)
+    lost += DEVIATIONS * np.sqrt(lost) + 3
+    # Each of them is missing among the samples of one set at least.
+    lost = np.minimum(lost, sizes[i] + sizes[i + 1 : stop] - both)
+    most = np.clip(both - 2 * (threshold * union - lost), 0, both)
+    # Samples that meet on one bit hide each other.
+    apart = np.exp(-4 * most / SKETCH_BITS)
+    deviation = np.sqrt(np.maximum(SKETCH_BITS / 4 * (1 - apart) - most * apart, 0))
+    most_odd = SKETCH_BITS / 2 * (1 - np.sqrt(apart)) + DEVIATIONS * deviation
+    return (both - differing) / 2 / ranges, odd <= np.minimum(most, most_odd) + 1e-6
 
 
 def find_pairs(tile: pa.Table, threshold: float, forest: bool) -> pa.Table:
@@ -129,8 +143,8 @@ def find_pairs(tile: pa.Table, threshold: float, forest: bool) -> pa.Table:
     for i, stop in enumerate(stops.tolist()):
         if stop == i + 1:
             continue
-        likely, error = estimate_similarity(sketches, samples, sizes, i, stop, threshold)
-        good = np.flatnonzero((likely + error >= threshold) & (component[i + 1 : stop] != component[i]))
+        likely, possible = compare_sketches(sketches, samples, sizes, i, stop, threshold)
+        good = np.flatnonzero(possible & (component[i + 1 : stop] != component[i]))
         pairs.append(np.stack([np.full(len(good), i), good + i + 1]))
         scores.append(likely[good])
     a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), int)

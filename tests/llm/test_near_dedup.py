@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import random
 
+import numpy as np
 import pytest
 
 from cohortspark.llm.components import connected_components
@@ -82,3 +83,36 @@ def test_groups_spread_over_blocks_are_joined(spark, monkeypatch):
     rows = [(i, " ".join([*words, f"end{i}"])) for i in range(60)] + [(99, "a text of its own kind")]
     found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: 0 for i in range(60)} | {99: 99}
+
+
+@pytest.mark.parametrize(("common", "union", "percent"), [(51, 60, 85), (40, 50, 80), (2550, 3000, 85), (24000, 30000, 80), (51000, 60000, 85), (56000, 70000, 80)])
+def test_sketches_refuse_no_pair_at_the_threshold(common, union, percent):
+    rng = np.random.default_rng(3)
+    for _ in range(3000 if union < 100 else 60):
+        hashes = rng.integers(0, 2**64, union, np.uint64)
+        half = (common + union) // 2
+        pair = sorted((np.sort(hashes[:half]), np.sort(np.concatenate([hashes[:common], hashes[half:]]))), key=len)
+        found = [near_dedup.odd_sketch(s) for s in pair]
+        sketches = np.frombuffer(b"".join(s for s, _ in found), np.uint64).reshape(2, -1)
+        samples, sizes = np.array([n for _, n in found], float), np.array([len(s) for s in pair], float)
+        assert near_dedup.compare_sketches(sketches, samples, sizes, 0, 2, percent / 100)[1].all()
+
+
+def test_sketches_refuse_pairs_that_are_clearly_apart():
+    rng = np.random.default_rng(4)
+    for size in (60, 600, 3000):
+        hashes = rng.integers(0, 2**64, size * 3 // 2, np.uint64)
+        found = [near_dedup.odd_sketch(np.sort(s)) for s in (hashes[:size], hashes[size // 2 :])]
+        sketches = np.frombuffer(b"".join(s for s, _ in found), np.uint64).reshape(2, -1)
+        samples = np.array([n for _, n in found], float)
+        assert not near_dedup.compare_sketches(sketches, samples, np.full(2, float(size)), 0, 2, 0.8)[1].any()
+
+
+def test_a_pair_at_the_threshold_whose_shingles_share_a_range(spark):
+    """Made-up texts with 51 of 60 shingles in common, many enough that some lose a sample."""
+    rows = []
+    for i in range(0, 400, 2):
+        words = [f"p{i}w{k}" for k in range(53)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join([*words, *(f"q{i}w{k}" for k in range(9))]))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85)
+    assert sorted(tuple(r) for r in got.collect()) == expected(rows, 3, 85)
