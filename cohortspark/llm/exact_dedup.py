@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.perfect_hash import PerfectHash
@@ -28,10 +28,14 @@ MOST_SPLIT = 100
 INDEX = "bucket long, tables array<binary>, digests binary, keep_ids array<long>, sizes array<long>"
 
 
+def text_digest(text: Column | str) -> Column:
+    """SHA-256 of a text with A-Z lower-cased; a NULL text counts as empty."""
+    return F.unhex(F.sha2(ascii_lower(F.coalesce(text, F.lit(""))), 256))
+
+
 def text_digests(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, digest``: SHA-256 of each text with A-Z lower-cased; a NULL text counts as empty."""
-    normal = ascii_lower(F.coalesce(text, F.lit("")))
-    return documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.unhex(F.sha2(normal, 256)).alias("digest"))
+    """``doc_id, digest`` of each document."""
+    return documents.select(F.col(doc_id).cast("long").alias("doc_id"), text_digest(text).alias("digest"))
 
 
 def digest_keys(digests: bytes) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.llm.byte_bpe import encode_documents, read_ranks
-from cohortspark.llm.exact_dedup import deduplicate
+from cohortspark.llm.exact_dedup import deduplicate, text_digest
 from cohortspark.llm.jobs import read_documents
 from cohortspark.llm.language_id import LEAST_SHARE, UNKNOWN, identify_languages, learn_languages
 from cohortspark.llm.near_dedup import near_duplicates
@@ -24,26 +24,33 @@ from cohortspark.operators.lookup import broadcast_if_small
 from cohortspark.session import materialize, output_path
 
 
+#: Column that identifies a row's text within a stage; ids may be missing or shared by different texts.
+KEY = "text_key"
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less those whose doc_id is in ``dropped``, which may hold NULL."""
-    gone = broadcast_if_small(materialize(dropped.select(F.col("doc_id").alias("gone")).distinct()))
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone"]), "left_anti")
+    """``docs`` less the rows that agree with one of ``dropped`` in all its columns, NULL being equal to NULL."""
+    gone = broadcast_if_small(materialize(dropped.select([F.col(c).alias(f"gone_{c}") for c in dropped.columns]).distinct()))
+    return docs.join(gone, [docs[c].eqNullSafe(gone[f"gone_{c}"]) for c in dropped.columns], "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents without any language, and those of which no language makes up half."""
-    found = identify_languages(docs, learn_languages(docs))
-    return without(docs, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_SHARE)))
+    keyed = docs.withColumn(KEY, text_digest("text"))
+    found = identify_languages(keyed, learn_languages(docs), doc_id=KEY)
+    rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_SHARE))
+    return without(keyed, rejected.select(F.col("doc_id").alias(KEY))).drop(KEY)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return without(docs, deduplicate(docs).where(~F.col("kept")))
+    copies = deduplicate(docs).where(~F.col("kept")).select(F.unhex("text_sha256").alias(KEY), "doc_id")
+    return without(docs.withColumn(KEY, text_digest("text")), copies).drop(KEY)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares most five-word shingles."""
-    return without(docs, near_duplicates(docs).where(~F.col("kept")))
+    return without(docs, near_duplicates(docs).where(~F.col("kept")).select("doc_id"))
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

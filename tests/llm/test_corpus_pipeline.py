@@ -32,3 +32,20 @@ def test_no_documents(spark, sf0001):
     docs = spark.read.parquet(posixpath.join(sf0001, "documents.parquet")).limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sf0001).count() == 0
+
+
+# Made-up documents: ids are missing or shared, and some texts are empty or copied.
+TEXT = "the patient came back after two weeks and the count of cells was lower than before in every sample"
+OTHER = "a river runs through the old town where people sell bread and fruit on the market every morning"
+SCHEMA = "doc_id long, text string, lang string"
+
+
+def texts_after(spark, stage, rows):
+    return sorted(r.text for r in stage(spark, spark.createDataFrame([(*r, "en") for r in rows], SCHEMA), "").collect())
+
+
+def test_only_the_rejected_text_goes(spark):
+    rows = [(None, ""), (None, TEXT), (7, OTHER), (7, "")]
+    assert texts_after(spark, corpus_pipeline.keep_known_languages, rows) == sorted([TEXT, OTHER])
+    rows = [(None, TEXT), (1, TEXT), (None, OTHER)]
+    assert texts_after(spark, corpus_pipeline.drop_exact_copies, rows) == sorted([TEXT, OTHER])
