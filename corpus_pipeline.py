@@ -34,6 +34,19 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(gone, [docs[c].eqNullSafe(gone[f"gone_{c}"]) for c in dropped.columns], "left_anti")
 
 
+def keep_one_each(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The ``docs`` that ``found`` (:data:`KEY`, ``doc_id, kept``; a row per document) keeps, one of those that agree in key and id."""
+    same = found.groupBy(KEY, "doc_id").agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
+    apart = materialize(same.where(~F.col("kept") | (F.col("rows") > 1)))
+    single = without(docs, apart.select(KEY, "doc_id"))
+    repeated = apart.where("kept").select(F.col(KEY).alias("same_key"), F.col("doc_id").alias("same_id"))
+    if not repeated.isEmpty():
+        repeated = broadcast_if_small(repeated)
+        copies = docs.join(repeated, (docs[KEY] == repeated["same_key"]) & docs["doc_id"].eqNullSafe(repeated["same_id"]), "left_semi")
+        single = single.unionByName(copies.dropDuplicates([KEY, "doc_id"]))
+    return single.drop(KEY)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents without any language, and those of which no language makes up half."""
     keyed = docs.withColumn(KEY, text_digest("text"))
@@ -44,13 +57,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    copies = deduplicate(docs).where(~F.col("kept")).select(F.unhex("text_sha256").alias(KEY), "doc_id")
-    return without(docs.withColumn(KEY, text_digest("text")), copies).drop(KEY)
+    found = deduplicate(docs).select(F.unhex("text_sha256").alias(KEY), "doc_id", "kept")
+    return keep_one_each(docs.withColumn(KEY, text_digest("text")), found)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares most five-word shingles."""
-    return without(docs, near_duplicates(docs).where(~F.col("kept")).select("doc_id"))
+    """Keep one document of each group that shares most five-word shingles: that with the smallest id, if any has one."""
+    keyed = docs.withColumn(KEY, F.xxhash64(text_digest("text")))
+    groups = near_duplicates(keyed, doc_id=KEY).select(F.col("doc_id").alias(KEY), F.col("component_id").alias("group")).distinct()
+    members = materialize(keyed.select(KEY, "doc_id").join(groups, KEY))
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", KEY)
+    first = members.groupBy("group").agg(F.min(order).alias("first"))
+    return keep_one_each(keyed, members.join(first, "group").select(KEY, "doc_id", (order == F.col("first")).alias("kept")))
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

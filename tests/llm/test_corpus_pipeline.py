@@ -49,3 +49,11 @@ def test_only_the_rejected_text_goes(spark):
     assert texts_after(spark, corpus_pipeline.keep_known_languages, rows) == sorted([TEXT, OTHER])
     rows = [(None, TEXT), (1, TEXT), (None, OTHER)]
     assert texts_after(spark, corpus_pipeline.drop_exact_copies, rows) == sorted([TEXT, OTHER])
+
+
+def test_one_row_stays_of_a_table_loaded_twice(spark):
+    rows = [(1, TEXT), (None, OTHER), (None, OTHER.upper())] * 2
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        assert [t.lower() for t in texts_after(spark, stage, rows)] == sorted([TEXT, OTHER])
+    near = [(None, TEXT), (None, TEXT + " again"), (5, OTHER), (5, TEXT + " now")]
+    assert len(texts_after(spark, corpus_pipeline.drop_near_copies, near)) == 2
