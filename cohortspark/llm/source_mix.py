@@ -1,11 +1,10 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-Documents are dealt into shards, and each source's documents of a shard are laid
-end to end in seeded order and cut into blocks of equally many words. Within a
-shard, blocks go one by one to the source with the highest quotient
-``target / (2 * blocks so far + 1)``, which gives every source a whole number of
-blocks. A source takes its blocks in order, going round again when its quota
-exceeds its blocks.
+The words of the mix go one by one to the source with the highest quotient
+``target / (2 * words so far + 1)``, which gives every source a whole number of
+words, its quota. Each source's documents are laid end to end in seeded order,
+shard by shard, and taken in that order, going round again when the quota exceeds
+the source's size.
 """
 
 from __future__ import annotations
@@ -22,8 +21,8 @@ WORDS = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
 #: Size of the mix as a share of all words, and the most copies of a source in it.
 MIX_SHARE, MOST_EPOCHS = 1.5, 2
-#: Words to a block, and documents dealt to a shard on average.
-BLOCK_WORDS, SHARD_DOCUMENTS = 64, 20_000
+#: Documents dealt to a shard on average; a shard of a source is put in order by one task.
+SHARD_DOCUMENTS = 20_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
@@ -54,22 +53,28 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
 
 
 def apportion(parts: DataFrame) -> DataFrame:
-    """``source, shard, quota``: whole blocks per source and shard, by highest quotients.
+    """``source, quota``: whole blocks per source, by highest quotients.
 
-    ``parts`` has ``source, shard, blocks`` (available) and ``wanted`` (blocks,
-    fractional). A source's quota never exceeds ``MOST_EPOCHS`` times its blocks.
+    ``parts`` has a row per source with ``blocks`` (available) and ``wanted``
+    (blocks, fractional). A quota never exceeds ``MOST_EPOCHS`` times the blocks.
+    All seats of a source but a few are certain, as quotas stay close to what is
+    wanted; only the others, a few per source, are ranked.
     """
+    everything = Window.partitionBy()
     most = F.col("blocks") * MOST_EPOCHS
-    seats = parts.withColumn("seat", F.explode(F.sequence(F.lit(0), F.greatest(most - 1, F.lit(0)))))
-    seats = seats.where(most > 0).withColumn("quotient", F.col("wanted") / (2 * F.col("seat") + 1))
-    ranked = Window.partitionBy("shard").orderBy(F.desc("quotient"), "source", "seat")
-    total = F.round(F.sum(F.when(F.col("seat") == 0, F.col("wanted"))).over(Window.partitionBy("shard")))
-    return (
-        seats.withColumn("rank", F.row_number().over(ranked))
-        .withColumn("total", total)
-        .groupBy("source", "shard")
-        .agg(F.count_if(F.col("rank") <= F.col("total")).alias("quota"))
+    slack = (F.count("*").over(everything) + 1) / F.sum("wanted").over(everything)
+    seats = (
+        parts.where(most > 0)
+        .withColumn("total", F.round(F.sum("wanted").over(everything)))
+        .withColumn("slack", slack)
+        .withColumn("certain", F.greatest(F.floor(F.col("wanted") * (1 - F.col("slack"))) - 1, F.lit(0)))
+        .withColumn("last", F.least(F.ceil(F.col("wanted") * (1 + F.col("slack"))), most - 1))
+        .withColumn("open", F.col("total") - F.sum("certain").over(everything))
+        .withColumn("seat", F.explode(F.sequence("certain", F.greatest("certain", "last"))))
+        .withColumn("quotient", F.col("wanted") / (2 * F.col("seat") + 1))
     )
+    ranked = seats.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("quotient"), "source", "seat")))
+    return ranked.groupBy("source").agg((F.first("certain") + F.count_if(F.col("rank") <= F.col("open"))).alias("quota"))
 
 
 def mix_sources(documents: DataFrame, seed: int = 0, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
@@ -89,15 +94,15 @@ def mix_sources(documents: DataFrame, seed: int = 0, doc_id: str = "doc_id", sou
     ).withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(shards)))
     parts = materialize(rows.groupBy("source", "shard").agg(F.sum("size").alias("part_size")))
     targets = source_targets(parts.groupBy("source").agg(F.sum("part_size").alias("source_size")))
-    parts = parts.join(targets, "source")
-    wanted = F.coalesce(F.col("target") * F.col("part_size") / F.col("source_size") / BLOCK_WORDS, F.lit(0.0))
-    quotas = apportion(parts.select("source", "shard", F.ceil(F.col("part_size") / BLOCK_WORDS).alias("blocks"), wanted.alias("wanted")))
-    plan = materialize(parts.join(quotas, ["source", "shard"], "left").fillna(0, ["quota"]))
+    targets = materialize(targets)
+    quotas = apportion(targets.select("source", F.col("source_size").alias("blocks"), F.coalesce("target", F.lit(0.0)).alias("wanted")))
+    earlier = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("before", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)))
+    plan = materialize(parts.join(targets, "source").join(quotas, "source", "left").fillna(0, ["quota"]))
     order = Window.partitionBy("source", "shard").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, 0)
-    placed = rows.join(broadcast_if_small(plan), ["source", "shard"]).withColumn("stop", F.sum("size").over(order))
-    blocks = F.ceil(F.col("part_size") / BLOCK_WORDS)
-    rounds = F.floor(F.col("quota") / blocks)
-    rest = F.pmod("quota", blocks) * BLOCK_WORDS
+    placed = rows.join(broadcast_if_small(plan), ["source", "shard"]).withColumn("stop", F.col("before") + F.sum("size").over(order))
+    rounds = F.floor(F.col("quota") / F.col("source_size"))
+    rest = F.col("quota") - rounds * F.col("source_size")
     again = F.greatest(F.least("stop", rest) - (F.col("stop") - F.col("size")), F.lit(0))
     taken = F.when(F.col("size") > 0, F.col("size") * rounds + again).otherwise(0).cast("long")
     return placed.select("row", "size", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"), taken.alias("taken"))

@@ -6,6 +6,7 @@ import posixpath
 
 import pytest
 
+from cohortspark.llm import source_mix
 from cohortspark.llm.source_mix import WEIGHTS, apportion, mix_report, mixed_documents
 
 
@@ -63,3 +64,13 @@ def test_highest_quotients_win(spark):
     for _ in range(10):
         given[max("abc", key=lambda s: {"a": 6, "b": 3, "c": 1}[s] / (2 * given[s] + 1))] += 1
     assert quotas == given
+
+
+def test_small_sources_over_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "SHARD_DOCUMENTS", 10)
+    # Made-up documents: two small sources, of 10 and 70 words a document, beside a large one.
+    rows = [(i, "word " * 100, "a") for i in range(400)] + [(400 + i, "word " * 10, "b") for i in range(9)] + [(500 + i, "word " * 70, "c") for i in range(9)]
+    found = mix_report(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for first, last in ((0, 399), (400, 499), (500, 599)):
+        source = [r for r in found if first <= r.doc_id <= last]
+        assert abs(sum(r.taken for r in source) - source[0].target) <= 1
