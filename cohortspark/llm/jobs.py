@@ -11,6 +11,7 @@ from cohortspark.llm.exact_dedup import deduplicate
 from cohortspark.llm.language_id import language_report
 from cohortspark.llm.near_dedup import near_duplicates
 from cohortspark.llm.personal_data import personal_data_report
+from cohortspark.llm.piece_bpe import piece_report, read_model
 from cohortspark.llm.secret_scan import secret_report
 from cohortspark.llm.source_mix import mix_report
 from cohortspark.llm.training_order import training_shards
@@ -74,3 +75,8 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as fixed-length token sequences in training order."""
     return training_shards(read_documents(spark, tables_dir), read_ranks())
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digests of every document's SentencePiece tokens."""
+    return piece_report(read_documents(spark, tables_dir), read_model())
