@@ -43,12 +43,12 @@ def brute_comparison(cohort: pd.DataFrame) -> pd.DataFrame:
                 "p_value": p,
             }
         )
+    # q of a p-value is the least p * m / rank among it and all that are as large or larger, at most 1.
+    known = sorted(row["p_value"] for row in rows if row["p_value"] is not None)
+    for row in rows:
+        bounds = [p * len(rows) / rank for rank, p in enumerate(known, 1) if row["p_value"] is not None and p >= row["p_value"]]
+        row["fdr_adjusted_p_value"] = min([1.0, *bounds]) if bounds else None
     table = pd.DataFrame(rows)
-    ordered = table.sort_values("p_value", na_position="last").reset_index()
-    m = len(table)
-    scaled = ordered.p_value * m / (ordered.index + 1)
-    ordered["q"] = scaled[::-1].cummin()[::-1].clip(upper=1.0)
-    table["fdr_adjusted_p_value"] = ordered.set_index("index").q.sort_index()
     return table
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortspark.plans import baseline, comparison, composition, exploration, ingest, store
+from cohortspark.plans import baseline, comparison, composition, evidence, exploration, ingest, store
 from tests.conftest import assert_same_rows
 
 # Query name, job module and the key its rows are unique on.
@@ -37,6 +37,7 @@ CASES = [
     ("sample_detail_table", exploration, None),
     ("arm_medians", comparison, ["population"]),
     ("mann_whitney_u", comparison, ["population"]),
+    ("arm_balance", evidence, ["characteristic", "level"]),
     ("distinct_sheet_lines", ingest, ["sheet_file", "sheet_line"]),
     ("parse_sheet_lines", ingest, ["sheet_file", "sheet_line"]),
     ("subjects_first_wins", ingest, ["subject_id"]),
