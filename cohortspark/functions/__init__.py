@@ -1,13 +1,6 @@
 """Column expressions shared by the operators."""
 
-from cohortspark.functions.numeric import (
-    clip_upper,
-    exact_mean,
-    percentage_of,
-    round_half_even,
-    safe_double,
-    scaled_mean,
-)
+from cohortspark.functions.numeric import clip_upper, exact_mean, percentage_of, round_half_even
 from cohortspark.functions.parsing import is_bad_integer, is_blank, parse_integer, strip_whitespace
 from cohortspark.functions.text import lower_equals, upper_equals
 
@@ -20,8 +13,6 @@ __all__ = [
     "parse_integer",
     "percentage_of",
     "round_half_even",
-    "safe_double",
-    "scaled_mean",
     "strip_whitespace",
     "upper_equals",
 ]

@@ -30,20 +30,3 @@ def clip_upper(value: Column, upper: float) -> Column:
 def exact_mean(values: Column) -> Column:
     """Mean of integer values from their exact 64-bit sum, as one final division."""
     return F.try_divide(F.sum(values).cast("double"), F.count(values).cast("double"))
-
-
-def scaled_mean(values: Column, decimals: int) -> Column:
-    """Mean of values that carry at most ``decimals`` decimals, summed exactly.
-
-    Each value is turned into an integer number of 10**-decimals units, summed
-    as a long, and divided once, so the result does not depend on how rows are
-    split across partitions.
-    """
-    scale = float(10**decimals)
-    units = F.rint(values * F.lit(scale)).cast("bigint")
-    return F.try_divide(F.sum(units).cast("double"), F.count(units) * F.lit(scale))
-
-
-def safe_double(value: Column) -> Column:
-    """Turn NaN into NULL."""
-    return F.when(~F.isnan(value), value)

@@ -123,6 +123,19 @@ def sample_frequency_table(
     return with_percentages(named_counts(cell_counts, cell_populations), decimals).select(*OVERVIEW_COLUMNS)
 
 
+def first_frequencies(cell_counts: DataFrame, cell_populations: DataFrame, rows: int) -> DataFrame:
+    """The first ``rows`` rows of ``sample_frequency_table`` by sample, then population.
+
+    The rows are picked before any total is taken, so only the counts of their
+    samples are grouped, not the whole table.
+    """
+    order = ["sample", "population"]
+    picked = named_counts(cell_counts, cell_populations).orderBy(*order).limit(rows).select(F.col("sample").alias("sample_id"))
+    # At most ``rows`` rows.
+    counts = cell_counts.join(F.broadcast(picked), "sample_id", "left_semi")
+    return sample_frequency_table(counts, cell_populations).orderBy(*order).limit(rows)
+
+
 def sample_totals(tables: StudyTables) -> DataFrame:
     """``sample, total_count, populations`` over each sample's joined counts."""
     return (

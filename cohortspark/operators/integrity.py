@@ -1,14 +1,19 @@
 """Integrity checks over the four stored tables.
 
-All checks are aggregates or anti-joins; every count is computed in one pass
-per table or join, and the report always lists every check.
+Rows are grouped by key and laid beside the groups of the table they refer to, so
+one pass gives the repeated keys, the missing values and the references of both
+sides. The report always lists every check.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortspark.operators.lookup import broadcast_if_small
 from cohortspark.sources.tables import StudyTables
 
 INTEGRITY_CHECKS: tuple[str, ...] = (
@@ -30,57 +35,63 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 
-def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Number of key values (with NULL as a value) occurring more than once."""
-    return df.groupBy(*keys).count().agg(F.count(F.when(F.col("count") > 1, F.lit(1))).alias("violations"))
+def _rows_without(*columns: str) -> Column:
+    """Number of rows in which one of ``columns`` is NULL."""
+    return F.count_if(reduce(or_, [F.col(c).isNull() for c in columns])).alias("incomplete")
+
+
+def _matched(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Both sides' groups of each key beside each other; a NULL key matches nothing."""
+    return children.alias("child").join(parents.alias("parent"), F.col(f"child.{key}") == F.col(f"parent.{key}"), "full_outer")
+
 
+def _total(value: Column, where: Column | None = None) -> Column:
+    return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0)).cast("bigint")
 
-def _any_null(columns) -> F.Column:
-    condition = F.lit(False)
-    for c in columns:
-        condition = condition | F.col(c).isNull()
-    return condition
 
+def sample_checks(tables: StudyTables) -> DataFrame:
+    """One row with the checks on counts and on their samples.
 
-def _orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
-    keys = parent.select(F.col(parent_key).alias(child_key)).distinct()
-    return child.select(child_key).join(keys, child_key, "left_anti").agg(F.count(F.lit(1)).alias("violations"))
+    Counts are read once: they are grouped by their key, then by sample, and laid
+    beside the samples grouped by theirs.
+    """
+    known = broadcast_if_small(tables.cell_populations.select("population_id", F.lit(True).alias("known")).dropDuplicates(["population_id"]))
+    pairs = tables.cell_counts.groupBy("sample_id", "population_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("cell_count") < 0).alias("negative"), _rows_without(*REQUIRED_COLUMNS["cell_counts"])
+    )
+    counts = pairs.join(known, "population_id", "left").groupBy("sample_id").agg(
+        F.sum("rows").alias("rows"),
+        F.count_if(F.col("rows") > 1).alias("repeated"),
+        F.sum("negative").alias("negative"),
+        F.sum("incomplete").alias("incomplete"),
+        F.sum(F.when(F.col("known").isNull(), F.col("rows")).otherwise(0)).alias("unknown"),
+    )
+    samples = tables.samples.groupBy("sample_id").agg(F.count(F.lit(1)).alias("rows"), _rows_without(*REQUIRED_COLUMNS["samples"]))
+    counted, stored = F.col("child.rows"), F.col("parent.rows")
+    return _matched(counts, samples, "sample_id").agg(
+        F.count_if(stored > 1).alias("sample_key_repeated"),
+        _total(F.col("repeated")).alias("count_key_repeated"),
+        (_total(F.col("child.incomplete")) + _total(F.col("parent.incomplete"))).alias("required_null"),
+        _total(F.col("negative")).alias("negative_count"),
+        _total(counted, stored.isNull()).alias("count_without_sample"),
+        _total(F.col("unknown")).alias("count_without_population"),
+        _total(stored, counted.isNull()).alias("sample_without_counts"),
+    )
 
 
-def integrity_counts(tables: StudyTables) -> dict[str, DataFrame]:
-    """One single-row ``violations`` DataFrame per check."""
-    nulls = {
-        name: getattr(tables, name).agg(F.count(F.when(_any_null(cols), F.lit(1))).alias("violations"))
-        for name, cols in REQUIRED_COLUMNS.items()
-    }
-    required = nulls["subjects"].unionByName(nulls["samples"]).unionByName(nulls["cell_counts"]).agg(
-        F.sum("violations").alias("violations")
+def subject_checks(tables: StudyTables) -> DataFrame:
+    """One row with the checks on subjects and on the samples' references to them."""
+    samples = tables.samples.groupBy("subject_id").agg(F.count(F.lit(1)).alias("rows"))
+    subjects = tables.subjects.groupBy("subject_id").agg(F.count(F.lit(1)).alias("rows"), _rows_without(*REQUIRED_COLUMNS["subjects"]))
+    return _matched(samples, subjects, "subject_id").agg(
+        F.count_if(F.col("parent.rows") > 1).alias("subject_key_repeated"),
+        _total(F.col("incomplete")).alias("required_null"),
+        _total(F.col("child.rows"), F.col("parent.rows").isNull()).alias("sample_without_subject"),
     )
-    counted_samples = tables.cell_counts.select("sample_id").distinct()
-    return {
-        "subject_key_repeated": repeated_keys(tables.subjects, ["subject_id"]),
-        "sample_key_repeated": repeated_keys(tables.samples, ["sample_id"]),
-        "count_key_repeated": repeated_keys(tables.cell_counts, ["sample_id", "population_id"]),
-        "required_null": required,
-        "negative_count": tables.cell_counts.agg(
-            F.count(F.when(F.col("cell_count") < 0, F.lit(1))).alias("violations")
-        ),
-        "sample_without_subject": _orphans(tables.samples, tables.subjects, "subject_id", "subject_id"),
-        "count_without_sample": _orphans(tables.cell_counts, tables.samples, "sample_id", "sample_id"),
-        "count_without_population": _orphans(
-            tables.cell_counts, tables.cell_populations, "population_id", "population_id"
-        ),
-        "sample_without_counts": tables.samples.select("sample_id")
-        .join(counted_samples, "sample_id", "left_anti")
-        .agg(F.count(F.lit(1)).alias("violations")),
-    }
 
 
 def integrity_report(tables: StudyTables) -> DataFrame:
     """``check, violations``: all nine checks, 0 when clean."""
-    parts = integrity_counts(tables)
-    report = None
-    for name in INTEGRITY_CHECKS:
-        part = parts[name].select(F.lit(name).alias("check"), F.col("violations").cast("bigint").alias("violations"))
-        report = part if report is None else report.unionByName(part)
-    return report
+    long = [checks.unpivot([], checks.columns, "check", "violations") for checks in (sample_checks(tables), subject_checks(tables))]
+    summed = long[0].unionByName(long[1]).groupBy("check").agg(F.sum("violations").alias("violations"))
+    return summed.orderBy(F.array_position(F.array(*[F.lit(c) for c in INTEGRITY_CHECKS]), F.col("check")))

@@ -18,7 +18,7 @@ from cohortspark.operators import composition as comp
 from cohortspark.operators import summaries
 from cohortspark.plans.composition import CELL_FREQUENCIES_SQL
 from cohortspark.session import output_path
-from cohortspark.sources import StudyTables, write_csv, write_summary
+from cohortspark.sources import StudyTables, keep_rows, write_csv, write_summary
 
 # The study cohort and baseline predicates, as DuckDB SQL conditions.
 _COHORT_SQL = "lower(indication) = 'melanoma' AND lower(treatment) = 'miraclib' AND upper(sample_type) = 'PBMC'"
@@ -111,14 +111,14 @@ def baseline_rows(
 
 def analysis_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Analysis cohort, written to ``part3_analysis_cohort``."""
-    rows = analysis_cohort_rows(_tables(spark, tables_dir))
+    rows = keep_rows(analysis_cohort_rows(_tables(spark, tables_dir)))
     write_csv(rows, output_path(spark, "part3_analysis_cohort"))
     return rows
 
 
 def baseline_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Baseline b_cell subset, written to ``part4_baseline_subset``."""
-    rows = baseline_rows(_tables(spark, tables_dir))
+    rows = keep_rows(baseline_rows(_tables(spark, tables_dir)))
     write_csv(rows, output_path(spark, "part4_baseline_subset"))
     return rows
 

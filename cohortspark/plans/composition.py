@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortspark.operators import composition as comp
 from cohortspark.operators.summaries import frequency_summary
 from cohortspark.session import output_path
-from cohortspark.sources import StudyTables, write_csv
+from cohortspark.sources import StudyTables, keep_rows, write_csv
 
 PREVIEW_ROWS = 5
 
@@ -105,7 +105,7 @@ FROM ({CELL_FREQUENCIES_SQL}) GROUP BY project, population
 
 def cell_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Composition table (4-decimal percentages), written to ``part2_cell_frequencies``."""
-    frequencies = comp.cell_frequencies(StudyTables.read(spark, tables_dir))
+    frequencies = keep_rows(comp.cell_frequencies(StudyTables.read(spark, tables_dir)))
     write_csv(frequencies, output_path(spark, "part2_cell_frequencies"))
     return frequencies
 
@@ -139,7 +139,8 @@ def sample_frequency_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frequency_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first rows of the overview table in sample and population order."""
-    return sample_frequency_table(spark, tables_dir).orderBy("sample", "population").limit(PREVIEW_ROWS)
+    tables = StudyTables.read(spark, tables_dir)
+    return comp.first_frequencies(tables.cell_counts, tables.cell_populations, PREVIEW_ROWS)
 
 
 def zero_total_samples(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,11 +61,16 @@ def write_store(tables: dict[str, DataFrame], store_dir: str) -> str:
     for name, table in tables.items():
         columns = STORED_SCHEMAS[name].fieldNames() if name in STORED_TABLES else table.columns
         write_parquet(table.select(*columns), table_path(version, name))
+    list_version(spark, store_dir, folder)
+    return version
+
+
+def list_version(spark: SparkSession, store_dir: str, folder: str) -> None:
+    """Make a complete version folder the store's newest."""
     earlier = store_versions(spark, store_dir)
     number = 1 + ((earlier.agg(F.max("number")).first()[0] or 0) if earlier is not None else 0)
     entry = spark.range(1).select(F.lit(number).cast("long").alias("number"), F.lit(folder).alias("folder"))
     entry.coalesce(1).write.mode("append").parquet(table_path(store_dir, "versions"))
-    return version
 
 
 def load_report(parsed: DataFrame) -> dict[str, int]:
@@ -166,6 +171,12 @@ def merge_sheet(tables: StudyTables, sheet: DataFrame) -> dict[str, DataFrame]:
     return merge_parsed(tables, sh.parse_lines(sh.distinct_lines(sheet)))
 
 
+def unstored_subjects(tables: StudyTables, split: DataFrame) -> DataFrame:
+    """Subjects of valid lines that aren't stored yet, with the attributes of their first one."""
+    first = sh.subjects_first_wins(split.filter(F.col("valid")))
+    return first.join(tables.subjects.select("subject_id"), "subject_id", "left_anti")
+
+
 def merge_parsed(tables: StudyTables, split: DataFrame) -> dict[str, DataFrame]:
     """``merge_sheet`` for sheet lines already deduplicated and parsed."""
     valid = split.filter(F.col("valid"))
@@ -184,10 +195,7 @@ def merge_parsed(tables: StudyTables, split: DataFrame) -> dict[str, DataFrame]:
     )
     samples = stored_only.unionByName(from_sheet)
 
-    new_subjects = sh.subjects_first_wins(valid).join(
-        tables.subjects.select("subject_id"), "subject_id", "left_anti"
-    )
-    subjects = tables.subjects.unionByName(new_subjects)
+    subjects = tables.subjects.unionByName(unstored_subjects(tables, split))
 
     declared_ids = tables.cell_populations.filter(F.col("population_name").isin(list(DECLARED_POPULATIONS))).select(
         "population_id"

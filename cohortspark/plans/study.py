@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from cohortspark.plans import baseline as base
 from cohortspark.plans import comparison as cmp
 from cohortspark.plans.store import merge_sheet_into_store, run_full_refresh
 from cohortspark.session import output_path
-from cohortspark.sources import StudyTables, read_sheet, read_table, write_csv
+from cohortspark.sources import StudyTables, keep_rows, read_sheet, read_table, write_csv
 
 STUDY_OUTPUTS: tuple[str, ...] = (
     "part2_cell_frequencies",
@@ -74,21 +73,11 @@ def study_frames(frequencies: DataFrame) -> dict[str, DataFrame]:
 
 def run_study(spark: SparkSession, tables: StudyTables, out_dir: str) -> dict[str, int]:
     """Write every output under ``out_dir``; returns the row count of each."""
-    frequencies = comp.cell_frequencies(tables).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = {}
-        for name, frame in study_frames(frequencies).items():
-            path = posixpath.join(out_dir, name)
-            write_csv(frame, path, single_file=name in _SUMMARY_OUTPUTS)
-            if name == "part2_cell_frequencies":
-                # The composition table is persisted; counting it reads the cached blocks.
-                counts[name] = frequencies.count()
-            else:
-                # Count the rows as written: one record per line, the header excluded.
-                counts[name] = spark.read.option("header", True).csv(path).count()
-        return counts
-    finally:
-        frequencies.unpersist()
+    frequencies = keep_rows(comp.cell_frequencies(tables))
+    return {
+        name: write_csv(frame, posixpath.join(out_dir, name), single_file=name in _SUMMARY_OUTPUTS)
+        for name, frame in study_frames(frequencies).items()
+    }
 
 
 def study_outputs(spark: SparkSession, tables_dir: str, sheet_dir: str | None = None) -> DataFrame:

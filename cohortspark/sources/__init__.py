@@ -1,6 +1,6 @@
 """Sources and sinks: stored tables, uploaded sheets, CSV and Parquet outputs."""
 
-from cohortspark.sources.sinks import write_csv, write_parquet, write_summary
+from cohortspark.sources.sinks import keep_rows, write_csv, write_parquet, write_summary
 from cohortspark.sources.tables import (
     SHEET_SCHEMA,
     STORED_SCHEMAS,
@@ -18,6 +18,7 @@ __all__ = [
     "STORED_SCHEMAS",
     "STORED_TABLES",
     "StudyTables",
+    "keep_rows",
     "read_sheet",
     "read_sheet_csv",
     "read_table",

@@ -6,7 +6,7 @@ import posixpath
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,12 +72,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def store_versions(spark: SparkSession, tables_dir: str) -> DataFrame | None:
     """``number, folder`` of the store's complete versions; None for a plain folder of tables."""
-    try:
-        return spark.read.schema("number long, folder string").parquet(table_path(tables_dir, "versions"))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+    return read_if_there(spark, table_path(tables_dir, "versions"), "number long, folder string")
 
 
 def current_folder(spark: SparkSession, tables_dir: str) -> str:
@@ -87,10 +82,40 @@ def current_folder(spark: SparkSession, tables_dir: str) -> str:
     return posixpath.join(tables_dir, newest["folder"]) if newest else tables_dir
 
 
+def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where there is none."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+# The parts a version's tables consist of: table, bucket, number of buckets, and the part's folder inside the store.
+PARTS_SCHEMA = "table_name string, bucket long, buckets long, folder string"
+
+
+def table_parts(spark: SparkSession, tables_dir: str) -> list[Row]:
+    """The parts of the store's newest version (:data:`PARTS_SCHEMA`); none where each table is one folder."""
+    folder = current_folder(spark, tables_dir)
+    parts = None if folder == tables_dir else read_if_there(spark, table_path(folder, "parts"), PARTS_SCHEMA)
+    return [] if parts is None else parts.collect()
+
+
+def read_parts(spark: SparkSession, tables_dir: str, parts: list[Row], name: str) -> DataFrame:
+    """A stored table made of the given parts."""
+    folders = [posixpath.join(tables_dir, p["folder"]) for p in parts if p["table_name"] == name]
+    return spark.read.schema(STORED_SCHEMAS[name]).parquet(*folders) if folders else spark.createDataFrame([], STORED_SCHEMAS[name])
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<name>.parquet``; a stored table comes from the store's newest version."""
-    folder = current_folder(spark, tables_dir) if name in STORED_TABLES else tables_dir
-    return spark.read.parquet(table_path(folder, name))
+    if name not in STORED_TABLES:
+        return spark.read.parquet(table_path(tables_dir, name))
+    if parts := table_parts(spark, tables_dir):
+        return read_parts(spark, tables_dir, parts, name)
+    return spark.read.parquet(table_path(current_folder(spark, tables_dir), name))
 
 
 @dataclass(frozen=True)
@@ -104,6 +129,8 @@ class StudyTables:
 
     @classmethod
     def read(cls, spark: SparkSession, tables_dir: str) -> StudyTables:
+        if parts := table_parts(spark, tables_dir):
+            return cls(**{name: read_parts(spark, tables_dir, parts, name) for name in STORED_TABLES})
         folder = current_folder(spark, tables_dir)
         return cls(**{name: spark.read.parquet(table_path(folder, name)) for name in STORED_TABLES})
 
@@ -119,6 +146,9 @@ def read_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
 # A quoted field with the separator before it; a doubled quote stands for one inside the field.
 QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+"(?=,|$)'
 
+# Most fields of one record; fields beyond those of the widest header are ignored.
+MAX_FIELDS = 100_000
+
 # Per-file tables (one row per file) are broadcast up to this many files.
 MAX_BROADCAST_FILES = 100_000
 
@@ -157,12 +187,12 @@ def read_sheet_csv(spark: SparkSession, paths: str | list[str], uploaded_at: str
         .option("escape", '"')
         .option("multiLine", True)
         .option("mode", "PERMISSIVE")
-        .option("maxColumns", width + 1)
+        .option("maxColumns", max(MAX_FIELDS, width + 1))
         .option("columnNameOfCorruptRecord", "_short")
         .csv(paths)
     )
     cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    # The reader keeps the text of a record with fewer fields than the widest header.
+    # The reader keeps the text of a record that doesn't have just as many fields as the widest header.
     fields = F.size(F.split(F.regexp_replace("_short", QUOTED_FIELD, "$1"), ",", -1))
     records = raw.select(
         F.col("_metadata.file_path").alias("_file"),

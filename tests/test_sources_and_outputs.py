@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import csv
 import os
 import posixpath
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortspark.operators import sheet as sh
 from cohortspark.plans import comparison, exploration, study
-from cohortspark.sources import read_sheet_csv, write_csv
+from cohortspark.sources import StudyTables, read_sheet_csv, write_csv
 
 # A made-up uploaded sheet: columns out of order, an extra column, a quoted blank,
 # a bare blank, a quoted comma and a short last line.
@@ -41,6 +43,16 @@ def test_columns_far_to_the_right_are_read(spark):
     assert (row["sample"], row["sex"], row["b_cell"]) == ("S1", "M", "10")
 
 
+@pytest.mark.parametrize("surplus", [1, 2, 40])
+def test_surplus_fields_are_ignored(spark, surplus):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    header, fields = SHEET_CSV.splitlines()[0], SHEET_CSV.splitlines()[1]
+    with open(posixpath.join(folder, "long.csv"), "w", encoding="utf-8") as handle:
+        handle.write(f"{header}\n{fields}{',more' * surplus}\n{fields}\n")
+    rows = read_sheet_csv(spark, folder).drop("sheet_line").collect()
+    assert len(rows) == 2 and rows[0] == rows[1] and (rows[0]["sample"], rows[0]["monocyte"]) == ("S1", "25")
+
+
 def test_means_by_response_can_be_written(spark, sf001):
     matrix = exploration.mean_frequency_matrix(spark, sf001)
     path = posixpath.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "matrix")
@@ -85,6 +97,24 @@ def test_csv_result_keeps_blank_apart_from_null(spark):
     assert 'a,""' in text and "b,\n" in text
 
 
+def test_csv_result_is_read_by_any_reader(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    texts = ['a "quoted" one', "back\\slash", 'both \\" of them', "two\nlines", "a, b", " spaces ", '"']
+    assert write_csv(spark.createDataFrame([(t, 1) for t in texts], "text string, n int"), folder, single_file=True) == len(texts)
+    (part,) = [f for f in os.listdir(folder) if f.endswith(".csv")]
+    with open(posixpath.join(folder, part), encoding="utf-8", newline="") as handle:
+        records = list(csv.reader(handle))
+    assert records == [["text", "n"], *([t, "1"] for t in texts)]
+
+
+def test_study_counts_rows_not_lines(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = StudyTables.read(spark, sf0001).as_dict()
+    tables["subjects"] = tables["subjects"].withColumn("project", F.concat("project", F.lit("\nsecond line")))
+    expected = study.run_study(spark, StudyTables.read(spark, sf0001), posixpath.join(folder, "plain"))
+    assert study.run_study(spark, StudyTables(**tables), posixpath.join(folder, "broken")) == expected
+
+
 def test_study_outputs_are_the_query_results(spark, sf001):
     summary = {r["output"]: r["rows"] for r in study.study_outputs(spark, sf001).collect()}
     assert summary["part3_population_statistics"] == 5
