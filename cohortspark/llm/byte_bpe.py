@@ -57,8 +57,8 @@ def _narrow_split() -> Callable[[str], list[str]]:
 class ByteBpe:
     """Encoder and decoder for one rank file."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+    def __init__(self, ranks: dict[bytes, int], remembered: int = MOST_REMEMBERED):
+        self.ranks, self.remembered = ranks, remembered
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
@@ -115,7 +115,7 @@ class ByteBpe:
 
     def learn(self, pieces: set[str]) -> None:
         """Add pre-tokens to the memory: whole tokens through the perfect hash, the others by merging."""
-        if len(self.known) > MOST_REMEMBERED:
+        if len(self.known) > self.remembered:
             self.earlier, self.known = self.known, {}
         again = pieces & self.earlier.keys()
         self.known.update((text, self.earlier[text]) for text in again)
@@ -131,7 +131,7 @@ class ByteBpe:
         split = list(map(self.split, texts))
         different = set().union(*split)
         if new := different.difference(self.known):
-            self.learn(different if len(self.known) > MOST_REMEMBERED else new)
+            self.learn(different if len(self.known) > self.remembered else new)
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
     def decode(self, ids: bytes) -> bytes:
@@ -139,27 +139,31 @@ class ByteBpe:
 
 
 @lru_cache(maxsize=1)
-def worker_bpe(content: bytes) -> ByteBpe:
+def worker_bpe(content: bytes, remembered: int) -> ByteBpe:
     """The encoder of this Python worker, kept from task to task."""
-    return ByteBpe(parse_ranks(content))
+    return ByteBpe(parse_ranks(content), remembered)
 
 
-def encode_documents(documents: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_documents(
+    documents: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: str = "text", decode: bool = True, remembered: int = MOST_REMEMBERED
+) -> DataFrame:
     """``doc_id, ids, decoded``: every text's token ids (little-endian unsigned 32-bit) and the bytes they decode to.
 
-    One row per input row; a NULL text counts as empty and has no ids.
+    One row per input row; a NULL text counts as empty and has no ids. Without
+    ``decode``, ``decoded`` is NULL. A worker remembers up to twice as many
+    pre-tokens as ``remembered``; fewer take less memory and more time.
     """
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = worker_bpe(shared.value)
+        bpe = worker_bpe(shared.value, remembered)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
                 part = batch.slice(start, ROWS_AT_A_TIME)
                 ids = bpe.encode(part.column(1).to_pylist())
-                decoded = pa.array(map(bpe.decode, ids), pa.binary())
+                decoded = pa.array(map(bpe.decode, ids), pa.binary()) if decode else pa.nulls(len(ids), pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), decoded], ["doc_id", "ids", "decoded"])
 
     return rows.mapInArrow(encode, f"doc_id {id_type}, ids binary, decoded binary")

@@ -25,8 +25,6 @@ UNKNOWN = "und"
 BUCKETS, DOCUMENTS_PER_LANGUAGE = 1 << 15, 2000
 #: Words to a run, and rounds of expectation-maximisation after each choice of languages.
 RUN_WORDS, ROUNDS = 4, 6
-#: Share of a document below which no language is trusted to be its own.
-LEAST_SHARE = 0.5
 
 # Digits, punctuation and white space all separate words.
 _PLAIN = np.array([b if b >= 128 or chr(b).isalpha() else 0x20 for b in range(256)], np.uint32)
@@ -88,8 +86,8 @@ def learn_languages(labelled: DataFrame, doc_id: str = "doc_id", lang: str = "la
     return LanguageModel(tuple(languages), np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32))
 
 
-def fit_mixtures(likelihood: np.ndarray, first: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-    """Shares of the languages in each document (rows), zero for those that don't pay for themselves.
+def fit_mixtures(likelihood: np.ndarray, first: np.ndarray, penalty: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shares of the languages in each document (rows), zero for those that don't pay for themselves, and the log likelihood they reach.
 
     ``likelihood`` has a row per run of words, scaled to a largest entry of 1;
     ``first`` is each document's first run. Every document has at least one run.
@@ -117,21 +115,22 @@ def fit_mixtures(likelihood: np.ndarray, first: np.ndarray, penalty: np.ndarray)
         better = (refitted + penalty >= fitted) & (open_.sum(axis=1) > 1)
         shares[better], fitted[better] = fewer[better], refitted[better]
         open_[rows[better], weakest[better]] = False
-    return shares
+    return shares, fitted
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, lang_pred, score, shares``: the main language, its share, and all languages found with their shares.
+    """``doc_id, lang_pred, score, shares, fit``: the main language, its share, and all languages found with their shares.
 
-    One row per input row. The language is ``und``, with score 0, for a NULL
+    ``fit`` says how well these languages together explain the text: the mean log
+    probability of its trigrams above that of trigrams drawn at random. One row per input row. The language is ``und``, with score 0, for a NULL
     text, one without letters, and when the model knows no language.
     """
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     names = np.array(model.languages, object)
 
-    def shares_of(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Shares per document, all zero for a document without words."""
+    def shares_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Shares and fit per document, all zero for a document without words."""
         inside = _PLAIN[data] != 0x20
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
@@ -141,32 +140,34 @@ def identify_languages(documents: DataFrame, model: LanguageModel, doc_id: str =
         number = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
         starts = words[number % RUN_WORDS == 0]
         first = np.searchsorted(starts, offsets)
-        shares = np.zeros((len(offsets) - 1, len(names)))
+        shares, fit = np.zeros((len(offsets) - 1, len(names))), np.zeros(len(offsets) - 1)
         full = np.diff(first) > 0
         if full.any():
             grams = _grams(data)
             logs = np.stack([np.add.reduceat(log_p[grams], starts) for log_p in model.log_p], axis=1)
-            likelihood = np.exp(logs - logs.max(axis=1, keepdims=True))
-            shares[full] = fit_mixtures(likelihood, first[:-1][full], np.log(np.diff(first)[full] + 1) + 2)
-        return shares
+            most, begins = logs.max(axis=1, keepdims=True), first[:-1][full]
+            shares[full], fitted = fit_mixtures(np.exp(logs - most), begins, np.log(np.diff(first)[full] + 1) + 2)
+            sizes = np.diff(np.append(starts[begins], len(data)))
+            fit[full] = (fitted + np.add.reduceat(most[:, 0], begins)) / sizes + np.log(BUCKETS)
+        return shares, fit
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lettered = pc.match_substring_regex(batch.column(1), r"\pL").to_numpy(zero_copy_only=False)
             for start, data, offsets in text_slices(_lowered(batch, 1), 0):
                 stop = start + len(offsets) - 1
-                shares = shares_of(data, offsets) if len(names) else np.zeros((stop - start, 1))
+                shares, fit = shares_of(data, offsets) if len(names) else (np.zeros((stop - start, 1)), np.zeros(stop - start))
                 known = lettered[start:stop] & (shares.sum(axis=1) > 0)
                 best = shares.argmax(axis=1)
                 predicted = [names[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
                 score = np.where(known, shares.max(axis=1), 0.0).clip(0, 1)
                 found = [[(names[i], float(row[i])) for i in np.flatnonzero(row > 1e-3)] if k else [] for row, k in zip(shares, known, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, stop - start), pa.array(predicted, pa.string()), pa.array(score), pa.array(found, pa.map_(pa.string(), pa.float64()))],
-                    ["doc_id", "lang_pred", "score", "shares"],
+                    [batch.column(0).slice(start, stop - start), pa.array(predicted, pa.string()), pa.array(score), pa.array(found, pa.map_(pa.string(), pa.float64())), pa.array(fit)],
+                    ["doc_id", "lang_pred", "score", "shares", "fit"],
                 )
 
-    return rows.mapInArrow(identify, f"doc_id {id_type}, lang_pred string, score double, shares map<string,double>")
+    return rows.mapInArrow(identify, f"doc_id {id_type}, lang_pred string, score double, shares map<string,double>, fit double")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -77,8 +77,10 @@ def apportion(parts: DataFrame) -> DataFrame:
     return ranked.groupBy("source").agg((F.first("certain") + F.count_if(F.col("rank") <= F.col("open"))).alias("quota"))
 
 
-def mix_sources(documents: DataFrame, seed: int = 0, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
-    """The columns of ``documents`` in ``row``, with ``size, source_size, target, taken`` (words); one row per input row.
+def mix_sources(
+    documents: DataFrame, seed: int = 0, doc_id: str = "doc_id", source: str = "source", text: str = "text", keep: tuple[str, ...] = ("*",)
+) -> DataFrame:
+    """The columns ``keep`` of ``documents`` in ``row``, with ``size, source_size, target, taken`` (words); one row per input row.
 
     ``taken`` counts repeats: a document can be taken up to ``MOST_EPOCHS`` times
     its size. NULL texts have size 0 and nothing is taken from them; documents
@@ -86,7 +88,7 @@ def mix_sources(documents: DataFrame, seed: int = 0, doc_id: str = "doc_id", sou
     """
     shards = max(1, round(documents.count() / SHARD_DOCUMENTS))
     rows = documents.select(
-        F.struct("*").alias("row"),
+        F.struct(*keep).alias("row"),
         F.coalesce(F.regexp_count(text, F.lit(WORDS)), F.lit(0)).cast("long").alias("size"),
         # Never NULL, so that it can be joined on; documents without a source come last.
         F.struct(F.col(source).isNull().alias("missing"), F.coalesce(source, F.lit("")).alias("name")).alias("source"),
@@ -110,7 +112,7 @@ def mix_sources(documents: DataFrame, seed: int = 0, doc_id: str = "doc_id", sou
 
 def mix_report(documents: DataFrame) -> DataFrame:
     """How many words the mix takes from every document, and its source's size and target."""
-    return mix_sources(documents).select("row.doc_id", "size", "source_size", "target", "taken")
+    return mix_sources(documents, keep=("doc_id",)).select("row.doc_id", "size", "source_size", "target", "taken")
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import random
 
 import pytest
 
@@ -51,6 +52,16 @@ def test_only_the_rejected_text_goes(spark):
     assert texts_after(spark, corpus_pipeline.drop_exact_copies, rows) == sorted([TEXT, OTHER])
 
 
+def test_texts_in_several_languages_stay_and_noise_goes(spark, data_root):
+    documents = spark.read.parquet(posixpath.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    plain = documents.where("length(text) between 3000 and 9000")
+    texts = {r.lang: " ".join(r.text.split()[:200]) for r in plain.orderBy("doc_id").collect()}
+    noise = "".join(random.Random(1).choice("bcdfghjkqvwxz ") for _ in range(3000))
+    rows = [(-1, " ".join(texts[lang] for lang in sorted(texts)[:3]), None), (-2, noise, None)]
+    kept = corpus_pipeline.keep_known_languages(spark, documents.unionByName(spark.createDataFrame(rows, documents.schema)), "")
+    assert [r.doc_id for r in kept.where("doc_id < 0").collect()] == [-1]
+
+
 def test_one_row_stays_of_a_table_loaded_twice(spark):
     rows = [(1, TEXT), (None, OTHER), (None, OTHER.upper())] * 2
     for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
