@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortspark.llm.byte_bpe import encode_documents, read_ranks
 from cohortspark.llm.exact_dedup import deduplicate, text_digest
 from cohortspark.llm.jobs import read_documents
-from cohortspark.llm.language_id import LEAST_SHARE, UNKNOWN, identify_languages, learn_languages
+from cohortspark.llm.language_id import UNKNOWN, identify_languages, learn_languages
 from cohortspark.llm.near_dedup import near_duplicates
 from cohortspark.llm.source_mix import mixed_documents
 from cohortspark.operators.lookup import broadcast_if_small
@@ -25,7 +25,9 @@ from cohortspark.session import materialize, output_path
 
 
 #: Column that identifies a row's text within a stage; ids may be missing or shared by different texts.
-KEY = "text_key"
+KEY = f"text_key_{uuid.uuid4().hex}"
+#: Pre-tokens that an encoding worker remembers, few, as the earlier stages have filled part of the executors' memory.
+REMEMBERED = 100_000
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -48,10 +50,10 @@ def keep_one_each(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents without any language, and those of which no language makes up half."""
+    """Leave out documents without any language, and those that all languages together explain no better than chance."""
     keyed = docs.withColumn(KEY, text_digest("text"))
     found = identify_languages(keyed, learn_languages(docs), doc_id=KEY)
-    rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_SHARE))
+    rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("fit") < 0))
     return without(keyed, rejected.select(F.col("doc_id").alias(KEY))).drop(KEY)
 
 
@@ -78,7 +80,7 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, ids``: token ids of every text as little-endian unsigned 32-bit integers."""
-    return encode_documents(docs, read_ranks()).select("doc_id", "ids")
+    return encode_documents(docs, read_ranks(), decode=False, remembered=REMEMBERED).select("doc_id", "ids")
 
 
 STAGES = [
