@@ -37,11 +37,9 @@ def _state_root(spark: SparkSession, job: str, tables_dir: str) -> str:
 
 def streaming_sheet_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Newest valid line per sample, upserted into the sample store as lines stream in."""
-    root = root or _state_root(spark, "stream_ingest", tables_dir)
-    ingest = SheetIngest(root)
+    ingest = SheetIngest(root or _state_root(spark, "stream_ingest", tables_dir))
     ingest.run(sheet_stream(spark, _source(tables_dir)))
-    store = ingest.compact(spark, f"{root}/sample_store")
-    return store.select(*INGEST_COLUMNS)
+    return ingest.current(spark).select(*INGEST_COLUMNS)
 
 
 def streaming_cell_frequencies(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -1,16 +1,17 @@
 """Structured Streaming ingest of uploaded sheet lines.
 
 Sheet files land in a folder and are read as a file stream. Each micro-batch
-is handled in ``foreachBatch`` and written to batch-numbered folders of an
-append-only log (``<log>/batch=<id>``). A replayed batch (after a stop, the
-checkpoint makes Spark rerun the last uncommitted batch with the same id and
-the same files) overwrites its own folder, so no line is lost or applied
-twice. The current tables are views over the log: for every sample its newest
-valid line by arrival order, which does not depend on the order, lateness or
-repetition of arrivals. Nothing is dropped for lateness, so no watermark is set.
-
-``compact`` writes a view as a table (the sample store) for readers that want
-a plain table.
+is handled in ``foreachBatch`` and written to batch-numbered folders
+(``<log>/batch=<id>``). A replayed batch (after a stop, the checkpoint makes
+Spark rerun the last uncommitted batch with the same id and the same files)
+overwrites its own folder, so no line is lost or applied twice.
+
+What is kept between batches is partitioned, samples by a hash and counts by day.
+A batch reads the partitions that it has lines for, and writes these anew; the
+current table consists of every partition's newest copy. It holds for every sample
+its newest valid line by arrival order, which does not depend on the order,
+lateness or repetition of arrivals. Nothing is dropped for lateness, so no
+watermark is set.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from cohortspark.config import DECLARED_POPULATIONS, RULES
 from cohortspark.functions import percentage_of, round_half_even
 from cohortspark.operators import sheet as sh
 from cohortspark.operators.composition import PERCENT_DECIMALS
+from cohortspark.operators.lookup import broadcast_if_small
 from cohortspark.sources import SHEET_SCHEMA, write_parquet
 
 BATCH_COLUMN = "batch"
@@ -62,6 +64,43 @@ def read_log(spark: SparkSession, log_dir: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(log_dir)
 
 
+class PartitionedState:
+    """A table that batches update partition by partition.
+
+    ``<folder>/batch=<id>/<key>=<value>`` holds a whole partition as that batch
+    left it. Earlier copies stay until they are removed by hand.
+    """
+
+    def __init__(self, folder: str, schema: T.StructType, key: str):
+        self.folder, self.schema, self.key = folder, schema, key
+
+    def read(self, spark: SparkSession, values: list | None = None, before: int | None = None) -> DataFrame:
+        """The newest copy of every partition, or of those with the given key values, as it was before a batch."""
+        log = read_log(spark, self.folder, T.StructType([*self.schema.fields, T.StructField(BATCH_COLUMN, T.LongType())]))
+        if before is not None:
+            log = log.filter(F.col(BATCH_COLUMN) < before)
+        if values is not None:
+            log = log.filter(is_one_of(self.key, values))
+        # One row per partition; only its newest folder is read.
+        newest = log.groupBy(F.col(self.key).alias("_key")).agg(F.max(BATCH_COLUMN).alias("_newest"))
+        same = F.col(self.key).eqNullSafe(F.col("_key")) & (F.col(BATCH_COLUMN) == F.col("_newest"))
+        return log.join(broadcast_if_small(newest), same).select(*self.schema.names)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        write_parquet(rows.repartition(self.key), batch_path(self.folder, batch_id), [self.key])
+
+
+def is_one_of(column: str, values: list) -> F.Column:
+    """Whether a column has one of the values, NULL being equal to NULL."""
+    found = F.col(column).isin([v for v in values if v is not None])
+    return found | F.col(column).isNull() if None in values else found
+
+
+def values_of(rows: DataFrame, column: str) -> list:
+    """The distinct values of a column that has few."""
+    return [r[0] for r in rows.select(column).distinct().collect()]
+
+
 def run_stream(
     stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint_dir: str, available_now: bool = True
 ):
@@ -86,13 +125,14 @@ def _rules_text() -> F.Column:
 class SheetIngest:
     """Keeps every sample's newest valid sheet line, with invalid lines set aside.
 
-    Layout under ``root``: ``winners`` (log of each batch's per-sample winners),
-    ``quarantine`` (log of invalid lines with their rules), ``checkpoint``.
+    Layout under ``root``: ``winners`` (the sample store, in buckets of samples),
+    ``quarantine`` (log of invalid lines with their rules), ``checkpoint``. The
+    number of ``buckets`` can't change once lines have been taken in.
     """
 
-    def __init__(self, root: str):
-        self.root = root
-        self.winners_dir = posixpath.join(root, "winners")
+    def __init__(self, root: str, buckets: int = 64):
+        self.root, self.buckets = root, buckets
+        self.winners = PartitionedState(posixpath.join(root, "winners"), winners_schema().add("bucket", T.LongType()), "bucket")
         self.quarantine_dir = posixpath.join(root, "quarantine")
         self.checkpoint_dir = posixpath.join(root, "checkpoint")
 
@@ -104,17 +144,23 @@ class SheetIngest:
                 "sheet_file", "sheet_line", "sample", _rules_text().alias("rules")
             )
             write_parquet(invalid, batch_path(self.quarantine_dir, batch_id))
-            write_parquet(sh.winning_lines(parsed), batch_path(self.winners_dir, batch_id))
+            new = sh.winning_lines(parsed)
+            touched = values_of(new.select(self.bucket()), "bucket")
+            earlier = self.winners.read(batch.sparkSession, touched, before=batch_id).drop("bucket")
+            newest = sh.winning_lines(new.unionByName(earlier).withColumn("valid", F.lit(True)))
+            self.winners.write(newest.withColumn("bucket", self.bucket()), batch_id)
         finally:
             parsed.unpersist()
 
+    def bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("sample"), F.lit(self.buckets)).alias("bucket")
+
     def run(self, stream: DataFrame, available_now: bool = True):
         return run_stream(stream, self.handle_batch, self.checkpoint_dir, available_now)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """One row per sample with its newest valid line so far."""
-        log = read_log(spark, self.winners_dir, winners_schema()).drop(BATCH_COLUMN)
-        return sh.winning_lines(log.withColumn("valid", F.lit(True)))
+        return self.winners.read(spark).drop("bucket")
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         schema = T.StructType(
@@ -127,11 +173,6 @@ class SheetIngest:
         )
         return read_log(spark, self.quarantine_dir, schema).drop(BATCH_COLUMN).dropDuplicates(["sheet_file", "sheet_line"])
 
-    def compact(self, spark: SparkSession, store_dir: str) -> DataFrame:
-        """Write the current winners as the sample store and return it read back."""
-        write_parquet(self.current(spark), store_dir)
-        return spark.read.parquet(store_dir)
-
 
 def winners_schema() -> T.StructType:
     ints = {"age", "time_from_treatment_start", *DECLARED_POPULATIONS}
@@ -169,14 +210,11 @@ INGEST_COLUMNS: tuple[str, ...] = (
 
 def winners_to_frequencies(winners: DataFrame) -> DataFrame:
     """``sample, population, count, total_count, percentage`` from winning lines."""
-    long = winners.select(
-        "sample", *DECLARED_POPULATIONS
-    ).unpivot(["sample"], list(DECLARED_POPULATIONS), "population", "count")
     total = sum((F.col(p) for p in DECLARED_POPULATIONS[1:]), F.col(DECLARED_POPULATIONS[0]))
-    totals = winners.select("sample", total.alias("total_count"))
-    joined = long.join(totals, "sample")
+    with_total = winners.select("sample", total.alias("total_count"), *DECLARED_POPULATIONS)
+    long = with_total.unpivot(["sample", "total_count"], list(DECLARED_POPULATIONS), "population", "count")
     share = round_half_even(percentage_of(F.col("count"), F.col("total_count")), PERCENT_DECIMALS)
-    return joined.select(
+    return long.select(
         "sample",
         "population",
         F.col("count").cast("bigint").alias("count"),
@@ -189,10 +227,11 @@ class UploadCounter:
     """Running line and distinct-sample counts per project and upload day.
 
     Each batch appends the lines not seen in earlier batches to a line log and
-    writes a new snapshot of the counts: the previous snapshot plus the new
-    lines and the new (project, day, sample) triples. Replaying a batch
-    rewrites its own folders from the batches before it, so nothing is counted
-    twice.
+    writes new counts for their days: the previous ones plus the new lines and
+    the new (project, day, sample) triples. Both are partitioned by day, so only
+    the days of its lines are read; a line that is sent again has the same upload
+    time. Replaying a batch rewrites its own folders from the batches before it,
+    so nothing is counted twice.
     """
 
     LINE_SCHEMA = T.StructType(
@@ -211,14 +250,13 @@ class UploadCounter:
             T.StructField("day", T.DateType()),
             T.StructField("lines", T.LongType()),
             T.StructField("samples", T.LongType()),
-            T.StructField(BATCH_COLUMN, T.LongType()),
         ]
     )
 
     def __init__(self, root: str):
         self.root = root
         self.lines_dir = posixpath.join(root, "lines")
-        self.counts_dir = posixpath.join(root, "counts")
+        self.counts = PartitionedState(posixpath.join(root, "counts"), self.COUNT_SCHEMA, "day")
         self.checkpoint_dir = posixpath.join(root, "checkpoint")
 
     @staticmethod
@@ -231,18 +269,19 @@ class UploadCounter:
         lines = sh.distinct_lines(batch).select(
             "sheet_file", "sheet_line", "project", self.upload_day(F.col("uploaded_at")).alias("day"), "sample"
         )
-        earlier = read_log(spark, self.lines_dir, self.LINE_SCHEMA).filter(F.col(BATCH_COLUMN) < batch_id)
+        days = values_of(lines, "day")
+        earlier = read_log(spark, self.lines_dir, self.LINE_SCHEMA).filter((F.col(BATCH_COLUMN) < batch_id) & is_one_of("day", days))
         new_lines = lines.join(earlier.select("sheet_file", "sheet_line"), ["sheet_file", "sheet_line"], "left_anti")
         new_lines = new_lines.persist()
         try:
-            write_parquet(new_lines, batch_path(self.lines_dir, batch_id))
+            write_parquet(new_lines.repartition("day"), batch_path(self.lines_dir, batch_id), ["day"])
             seen_samples = earlier.filter(F.col("sample").isNotNull()).select("project", "day", "sample")
             fresh = new_lines.filter(F.col("sample").isNotNull()).select("project", "day", "sample").distinct()
             fresh = _null_safe_anti(fresh, seen_samples.distinct(), ["project", "day", "sample"])
             line_increments = new_lines.groupBy("project", "day").agg(F.count(F.lit(1)).alias("lines"))
             sample_increments = fresh.groupBy("project", "day").agg(F.count(F.lit(1)).alias("samples"))
             increments = _null_safe_outer(line_increments, sample_increments, ["project", "day"])
-            previous = self._snapshot_before(spark, batch_id)
+            previous = self.counts.read(spark, days, before=batch_id)
             deltas = increments.withColumnRenamed("lines", "_dl").withColumnRenamed("samples", "_ds")
             merged = _null_safe_outer(previous, deltas, ["project", "day"])
             snapshot = merged.select(
@@ -251,23 +290,16 @@ class UploadCounter:
                 (F.coalesce("lines", F.lit(0)) + F.coalesce("_dl", F.lit(0))).cast("bigint").alias("lines"),
                 (F.coalesce("samples", F.lit(0)) + F.coalesce("_ds", F.lit(0))).cast("bigint").alias("samples"),
             )
-            write_parquet(snapshot, batch_path(self.counts_dir, batch_id))
+            self.counts.write(snapshot, batch_id)
         finally:
             new_lines.unpersist()
 
-    def _snapshot_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        counts = read_log(spark, self.counts_dir, self.COUNT_SCHEMA).filter(F.col(BATCH_COLUMN) < batch_id)
-        latest = counts.agg(F.max(BATCH_COLUMN).alias("_latest"))
-        return counts.join(F.broadcast(latest), F.col(BATCH_COLUMN) == F.col("_latest")).select(
-            "project", "day", "lines", "samples"
-        )
-
     def run(self, stream: DataFrame, available_now: bool = True):
         return run_stream(stream, self.handle_batch, self.checkpoint_dir, available_now)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The latest snapshot: ``project, day, lines, samples``."""
-        return self._snapshot_before(spark, 2**62)
+        """The latest counts: ``project, day, lines, samples``."""
+        return self.counts.read(spark)
 
 
 def _null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
