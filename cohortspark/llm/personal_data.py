@@ -1,15 +1,17 @@
 """Personal data: direct identifiers, and terms that give them away.
 
 Identifiers (addresses, numbers) are found by pattern. A term that keeps turning
-up next to one identifier can reveal it even after the identifier is gone, so
-corpus counts measure how much of the identifier's information content each
-nearby term carries (pointwise mutual information over information content).
+up in the same texts as one identifier can reveal it even after the identifier is
+gone, so corpus counts measure how much of the identifier's information content
+each term carries (pointwise mutual information over information content).
 Terms above a threshold are marked too, wherever they occur, and the sanitised
 text generalises identifiers to their kind and removes the revealing terms.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +29,8 @@ PATTERNS = {
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
 TERM = "term"
 
-#: Code points on each side of an identifier in which terms count as near it.
-CONTEXT_CHARS = 80
-#: Different contexts in which a term must stand near an identifier before it can be judged.
-LEAST_CONTEXTS = 3
+#: Different texts that must hold a term and an identifier before the term can be judged.
+LEAST_TEXTS = 3
 #: Share of an identifier's information content above which a term reveals it.
 MOST_DISCLOSED = 0.9
 WORD_BREAK = r"[^\p{L}\p{N}]+"
@@ -72,50 +72,72 @@ def identifier_spans(text: Column) -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """Distinct lower-case words of three or more characters."""
-    return F.filter(F.array_distinct(F.split(F.lower(text), WORD_BREAK)), lambda w: F.length(w) > 2)
+    """Distinct lower-case words."""
+    return F.filter(F.array_distinct(F.split(F.lower(text), WORD_BREAK)), lambda w: w != "")
+
+
+def replace_spans(text: str, spans: str, label: Callable[[Column], Column]) -> Column:
+    """``text`` with ``label(kind)`` in place of each span; of overlapping spans the first decides."""
+
+    def replace(state: Column, s: Column) -> Column:
+        kept = F.substr(text, state["at"] + 1, s["start"] - state["at"])
+        ahead = F.struct(F.greatest(state["at"], s["stop"]).alias("at"), F.concat(state["out"], kept, label(s["kind"])).alias("out"))
+        inside = F.struct(F.greatest(state["at"], s["stop"]).alias("at"), state["out"].alias("out"))
+        return F.when(s["start"] >= state["at"], ahead).otherwise(inside)
+
+    return F.aggregate(
+        spans,
+        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
+        replace,
+        lambda s: F.concat(s["out"], F.substr(text, s["at"] + 1, F.length(text))),
+    )
 
 
 def revealing_terms(found: DataFrame, rows: DataFrame) -> DataFrame:
     """``key, terms``: the rows that hold a term revealing an identifier, and those terms.
 
-    ``found`` has ``key, spans, contexts``; ``rows`` has ``key, text``. With
-    ``p`` the share of documents, a term reveals the share ``PMI / IC`` of an
-    identifier: ``log2(p(both) / (p(term) p(identifier))) / -log2 p(identifier)``.
-    Contexts that are copies of each other count once.
+    ``found`` has ``key, copy, spans``; ``rows`` has ``key, copy, text``, where equal
+    texts share ``copy`` and count once. With ``p`` the share of texts, a term
+    reveals the share ``PMI / IC`` of an identifier: ``log2(p(both) / (p(term)
+    p(identifier))) / -log2 p(identifier)``. Words within identifiers aren't terms.
     """
-    near = found.select("key", F.explode(F.arrays_zip("spans", "contexts")).alias("m")).select(
-        "key",
-        F.concat_ws(":", "m.spans.kind", F.lower("m.spans.found")).alias("entity"),
-        F.col("m.contexts").alias("context"),
-    )
-    total = found.count()
+    holders = found.where(F.size("spans") > 0).select("copy", "spans").dropDuplicates(["copy"])
+    entity = F.transform("spans", lambda s: F.concat_ws(":", s["kind"], F.lower(s["found"])))
+    near = holders.select("copy", F.explode(F.array_distinct(entity)).alias("entity"))
+    entities = materialize(near.groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= LEAST_TEXTS))
+    total = found.select("copy").distinct().count()
     information = F.log2(total / F.col("with_entity"))
 
-    def reveals(with_term: str) -> Column:
-        missing = F.log2(F.col(with_term) / F.col("together"))
+    def reveals(with_term: str, together: str) -> Column:
+        missing = F.log2(F.col(with_term) / F.col(together))
         return (information > 0) & (information - missing >= MOST_DISCLOSED * information)
 
-    entities = near.groupBy("entity").agg(F.count_distinct("key").alias("with_entity"), F.count_distinct("context").alias("contexts"))
-    entities = entities.where(F.col("contexts") >= LEAST_CONTEXTS).drop("contexts")
-    words = near.select("entity", "key", "context", F.explode(words_of(F.col("context"))).alias("term"))
-    # Documents with the term near any identifier are a part of all that have it, so terms
-    # that are too common already here needn't be counted in the whole corpus.
-    around = words.groupBy("term").agg(F.count_distinct("key").alias("around"))
+    none = rows.sparkSession.createDataFrame([], "key long, terms array<string>")
+    # A term in more texts than this reveals no identifier, even if it stands with one in all of that one's texts.
+    most = entities.where(information > 0).agg(F.max(F.col("with_entity") * F.pow(F.lit(2.0), (1 - MOST_DISCLOSED) * information))).first()[0]
+    if most is None:
+        return none
+    judged = materialize(near.join(broadcast_if_small(entities), "entity"))
+    chosen = found.join(broadcast_if_small(judged.select("copy").distinct()), "copy", "left_semi").groupBy("copy").agg(F.min("key").alias("key"))
+    texts = rows.join(broadcast_if_small(materialize(chosen.select("key"))), "key", "left_semi").withColumn("spans", F.array_sort(identifier_spans(F.col("text"))))
+    plain = words_of(replace_spans("text", "spans", lambda _: F.lit(" ")))
+    words = materialize(texts.select("copy", F.explode(plain).alias("term")).distinct())
+    # Texts with an identifier are a part of all, so terms that are too common or too rare
+    # already here go before they are paired with identifiers or counted in the whole corpus.
+    around = words.groupBy("term").agg(F.count("*").alias("around")).where(F.col("around").between(LEAST_TEXTS, most + 1e-6))
     pairs = materialize(
-        words.join(entities, "entity")
-        .groupBy("entity", "with_entity", "term")
-        .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("key").alias("together"))
-        .where(F.col("contexts") >= LEAST_CONTEXTS)
-        .join(around, "term")
-        .where(reveals("around"))
+        words.join(around, "term")
+        .join(judged, "copy")
+        .groupBy("entity", "with_entity", "term", "around")
+        .agg(F.count("*").alias("together"))
+        .where((F.col("together") >= LEAST_TEXTS) & reveals("around", "together"))
     )
     if pairs.isEmpty():
-        return rows.sparkSession.createDataFrame([], "key long, terms array<string>")
+        return none
     terms = broadcast_if_small(pairs.select("term").distinct())
-    held = materialize(rows.select("key", F.explode(words_of(F.col("text"))).alias("term")).join(terms, "term", "left_semi"))
-    with_term = held.groupBy("term").agg(F.count("*").alias("with_term"))
-    revealing = pairs.join(with_term, "term").where(reveals("with_term"))
+    held = materialize(rows.select("key", "copy", F.explode(words_of(F.col("text"))).alias("term")).join(terms, "term", "left_semi"))
+    with_term = held.groupBy("term").agg(F.count_distinct("copy").alias("with_term"))
+    revealing = pairs.join(with_term, "term").where(reveals("with_term", "together"))
     return held.join(revealing.select("term").distinct(), "term", "left_semi").groupBy("key").agg(F.collect_set("term").alias("terms"))
 
 
@@ -123,15 +145,18 @@ def term_spans(rows: DataFrame, terms: DataFrame) -> DataFrame:
     """``key, term_spans``: positions of each row's revealing terms as whole words, in any case."""
     word = r"(?iu)(?<![\p{L}\p{N}])(?:"
     pattern = F.concat(F.lit(word), F.array_join(F.reverse(F.array_sort("terms")), "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    marked = rows.join(terms, "key").withColumn("pattern", pattern)
+    terms = materialize(terms)
+    # Only the texts that hold such a term are moved.
+    affected = rows.join(broadcast_if_small(terms.select("key")), "key", "left_semi")
+    marked = affected.join(terms, "key").withColumn("pattern", pattern)
     spans = find_spans(F.col("text"), F.col("pattern"), TERM, len(PATTERNS), lambda found, _: F.lit(True))
     return marked.select("key", spans.alias("term_spans")).dropDuplicates(["key"])
 
 
 def keyed(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``doc_id, text, key``: rows that agree in id and text share a key, and so their result."""
+    """``doc_id, text, key, copy``: rows that agree in id and text share a key, and so their result; equal texts share ``copy``."""
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    return rows.withColumn("key", F.xxhash64("doc_id", "text"))
+    return rows.withColumn("key", F.xxhash64("doc_id", "text")).withColumn("copy", F.xxhash64("text"))
 
 
 def find_personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -141,19 +166,7 @@ def find_personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str =
     id and text together, for :func:`sanitise`.
     """
     rows = keyed(documents, doc_id, text)
-    side = F.lit(CONTEXT_CHARS)
-
-    def context(s: Column) -> Column:
-        # A word that the limit cuts in two is left out.
-        left = F.substr("text", F.greatest(s["start"] - side, F.lit(0)) + 1, F.least(s["start"], side))
-        right = F.substr("text", s["stop"] + 1, side)
-        left = F.when(s["start"] > side, F.regexp_replace(left, r"^\S*", "")).otherwise(left)
-        right = F.when(s["stop"] + side < F.length("text"), F.regexp_replace(right, r"\S*$", "")).otherwise(right)
-        return F.concat_ws(" ", left, right)
-
-    found = materialize(
-        rows.withColumn("spans", identifier_spans(F.col("text"))).select("doc_id", "key", "spans", F.transform("spans", context).alias("contexts"))
-    )
+    found = materialize(rows.select("doc_id", "key", "copy", identifier_spans(F.col("text")).alias("spans")))
     terms = revealing_terms(found, rows)
     more = term_spans(rows, terms)
     return found.join(more, "key", "left").select(
@@ -169,19 +182,7 @@ def sanitise(documents: DataFrame, found: DataFrame, doc_id: str = "doc_id", tex
     """
     rows = keyed(documents, doc_id, text)
 
-    def replace(state: Column, s: Column) -> Column:
-        kept = F.substr("text", state["at"] + 1, s["start"] - state["at"])
-        label = F.when(s["kind"] == TERM, "").otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
-        ahead = F.struct(F.greatest(state["at"], s["stop"]).alias("at"), F.concat(state["out"], kept, label).alias("out"))
-        inside = F.struct(F.greatest(state["at"], s["stop"]).alias("at"), state["out"].alias("out"))
-        return F.when(s["start"] >= state["at"], ahead).otherwise(inside)
-
-    clean = F.aggregate(
-        "spans",
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        replace,
-        lambda s: F.concat(s["out"], F.substr("text", s["at"] + 1, F.length("text"))),
-    )
+    clean = replace_spans("text", "spans", lambda kind: F.when(kind == TERM, "").otherwise(F.concat(F.lit("["), kind, F.lit("]"))))
     spans = found.select("key", "spans").dropDuplicates(["key"])
     return rows.join(spans, "key", "left").select("doc_id", F.coalesce(clean, "text").alias("text"))
 

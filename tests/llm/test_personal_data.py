@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import posixpath
+import random
 import re
 
 from cohortspark.llm.personal_data import find_personal_data, personal_data_report, sanitise
@@ -68,3 +70,40 @@ def test_terms_that_reveal_an_identifier_are_removed(spark):
     assert "Quillfeather" not in clean[0] and "[email]" in clean[0] and "weather" in clean[0]
     assert clean[99] == "Nobody saw , they say."
     assert all(clean[i] == text for i, text in filler)
+
+
+def slow_terms(texts):
+    """Every word that reveals an address, by the definition."""
+    texts = sorted(set(texts))
+    addresses = [{a.lower() for a in re.findall(r"\S+@\S+\.org", t)} for t in texts]
+    plain = [set(re.findall(r"\w+", re.sub(r"\S+@\S+\.org", " ", t.lower()))) for t in texts]
+    whole = [set(re.findall(r"\w+", t.lower())) for t in texts]
+    found = set()
+    for address in set().union(*addresses):
+        having = [i for i, a in enumerate(addresses) if address in a]
+        information = math.log2(len(texts) / len(having))
+        for term in set().union(*(plain[i] for i in having)):
+            together = sum(term in plain[i] for i in having)
+            missing = math.log2(sum(term in w for w in whole) / together)
+            if len(having) >= 3 and together >= 3 and information > 0 and information - missing >= 0.9 * information:
+                found.add(term)
+    return found
+
+
+def test_terms_anywhere_in_the_text(spark):
+    rng = random.Random(4)
+    common = [f"word{i}" for i in range(40)]
+
+    def filler(n):
+        return " ".join(rng.choices(common, k=n))
+
+    texts = [f"Quillfeather {filler(60)} {filler(i + 1)} write to quill@example.org" for i in range(6)]
+    texts += [f"{filler(5)} Li li@example.org {filler(20)}" for _ in range(4)]
+    texts += [f"{filler(30)} Brown {filler(3)} {'brown@example.org' if i < 3 else ''}" for i in range(12)]
+    texts += [filler(25) for _ in range(80)] + texts[:1] * 5 + ["Once at@example.org Twice"] * 4
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    marked = set()
+    for row in find_personal_data(documents).collect():
+        marked |= {s["found"].lower() for s in row.spans if s["kind"] == "term"}
+    assert marked == slow_terms(texts)
+    assert {"quillfeather", "li"} <= marked and not marked & {"brown", "once", *common}
