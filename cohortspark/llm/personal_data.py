@@ -97,15 +97,16 @@ def revealing_terms(found: DataFrame, rows: DataFrame) -> DataFrame:
     """``key, terms``: the rows that hold a term revealing an identifier, and those terms.
 
     ``found`` has ``key, copy, spans``; ``rows`` has ``key, copy, text``, where equal
-    texts share ``copy`` and count once. With ``p`` the share of texts, a term
-    reveals the share ``PMI / IC`` of an identifier: ``log2(p(both) / (p(term)
-    p(identifier))) / -log2 p(identifier)``. Words within identifiers aren't terms.
+    texts share ``copy``. With ``p`` the share of documents, a term reveals the share
+    ``PMI / IC`` of an identifier: ``log2(p(both) / (p(term) p(identifier))) / -log2
+    p(identifier)``. Words within identifiers aren't terms.
     """
-    holders = found.where(F.size("spans") > 0).select("copy", "spans").dropDuplicates(["copy"])
+    holders = found.where(F.size("spans") > 0).groupBy("copy").agg(F.first("spans").alias("spans"), F.min("key").alias("key"), F.count("*").alias("n"))
     entity = F.transform("spans", lambda s: F.concat_ws(":", s["kind"], F.lower(s["found"])))
-    near = holders.select("copy", F.explode(F.array_distinct(entity)).alias("entity"))
-    entities = materialize(near.groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= LEAST_TEXTS))
-    total = found.select("copy").distinct().count()
+    near = holders.select("copy", "key", "n", F.explode(F.array_distinct(entity)).alias("entity"))
+    entities = materialize(near.groupBy("entity").agg(F.sum("n").alias("with_entity"), F.count("*").alias("texts")))
+    entities = entities.where(F.col("texts") >= LEAST_TEXTS).drop("texts")
+    total = found.count()
     information = F.log2(total / F.col("with_entity"))
 
     def reveals(with_term: str, together: str) -> Column:
@@ -113,32 +114,35 @@ def revealing_terms(found: DataFrame, rows: DataFrame) -> DataFrame:
         return (information > 0) & (information - missing >= MOST_DISCLOSED * information)
 
     none = rows.sparkSession.createDataFrame([], "key long, terms array<string>")
-    # A term in more texts than this reveals no identifier, even if it stands with one in all of that one's texts.
+    # A term in more documents than this reveals no identifier, even if it stands with one in all of that one's texts.
     most = entities.where(information > 0).agg(F.max(F.col("with_entity") * F.pow(F.lit(2.0), (1 - MOST_DISCLOSED) * information))).first()[0]
     if most is None:
         return none
     judged = materialize(near.join(broadcast_if_small(entities), "entity"))
-    chosen = found.join(broadcast_if_small(judged.select("copy").distinct()), "copy", "left_semi").groupBy("copy").agg(F.min("key").alias("key"))
-    texts = rows.join(broadcast_if_small(materialize(chosen.select("key"))), "key", "left_semi").withColumn("spans", F.array_sort(identifier_spans(F.col("text"))))
+    texts = rows.join(broadcast_if_small(judged.select("key", "n").distinct()), "key").withColumn("spans", F.array_sort(identifier_spans(F.col("text"))))
     plain = words_of(replace_spans("text", "spans", lambda _: F.lit(" ")))
-    words = materialize(texts.select("copy", F.explode(plain).alias("term")).distinct())
+    words = materialize(texts.select("copy", "n", F.explode(plain).alias("term")).distinct())
     # Texts with an identifier are a part of all, so terms that are too common or too rare
     # already here go before they are paired with identifiers or counted in the whole corpus.
-    around = words.groupBy("term").agg(F.count("*").alias("around")).where(F.col("around").between(LEAST_TEXTS, most + 1e-6))
+    around = words.groupBy("term").agg(F.sum("n").alias("around"), F.count("*").alias("texts"))
+    around = around.where((F.col("texts") >= LEAST_TEXTS) & (F.col("around") <= most + 1e-6)).drop("texts")
     pairs = materialize(
         words.join(around, "term")
-        .join(judged, "copy")
+        .join(judged.drop("key", "n"), "copy")
         .groupBy("entity", "with_entity", "term", "around")
-        .agg(F.count("*").alias("together"))
-        .where((F.col("together") >= LEAST_TEXTS) & reveals("around", "together"))
+        .agg(F.sum("n").alias("together"), F.count("*").alias("texts"))
+        .where((F.col("texts") >= LEAST_TEXTS) & reveals("around", "together"))
     )
     if pairs.isEmpty():
         return none
-    terms = broadcast_if_small(pairs.select("term").distinct())
-    held = materialize(rows.select("key", "copy", F.explode(words_of(F.col("text"))).alias("term")).join(terms, "term", "left_semi"))
-    with_term = held.groupBy("term").agg(F.count_distinct("copy").alias("with_term"))
-    revealing = pairs.join(with_term, "term").where(reveals("with_term", "together"))
-    return held.join(revealing.select("term").distinct(), "term", "left_semi").groupBy("key").agg(F.collect_set("term").alias("terms"))
+
+    def holding(terms: DataFrame) -> DataFrame:
+        return rows.select("key", F.explode(words_of(F.col("text"))).alias("term")).join(broadcast_if_small(terms), "term", "left_semi")
+
+    # Counted first: most of these terms turn out to be common, and their documents needn't be listed.
+    with_term = holding(pairs.select("term").distinct()).groupBy("term").agg(F.count("*").alias("with_term"))
+    revealing = materialize(pairs.join(with_term, "term").where(reveals("with_term", "together")).select("term").distinct())
+    return holding(revealing).groupBy("key").agg(F.collect_set("term").alias("terms"))
 
 
 def term_spans(rows: DataFrame, terms: DataFrame) -> DataFrame:

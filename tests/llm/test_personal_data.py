@@ -74,7 +74,6 @@ def test_terms_that_reveal_an_identifier_are_removed(spark):
 
 def slow_terms(texts):
     """Every word that reveals an address, by the definition."""
-    texts = sorted(set(texts))
     addresses = [{a.lower() for a in re.findall(r"\S+@\S+\.org", t)} for t in texts]
     plain = [set(re.findall(r"\w+", re.sub(r"\S+@\S+\.org", " ", t.lower()))) for t in texts]
     whole = [set(re.findall(r"\w+", t.lower())) for t in texts]
@@ -83,9 +82,10 @@ def slow_terms(texts):
         having = [i for i, a in enumerate(addresses) if address in a]
         information = math.log2(len(texts) / len(having))
         for term in set().union(*(plain[i] for i in having)):
-            together = sum(term in plain[i] for i in having)
+            both = [i for i in having if term in plain[i]]
+            together = len(both)
             missing = math.log2(sum(term in w for w in whole) / together)
-            if len(having) >= 3 and together >= 3 and information > 0 and information - missing >= 0.9 * information:
+            if len({texts[i] for i in both}) >= 3 and information > 0 and information - missing >= 0.9 * information:
                 found.add(term)
     return found
 
