@@ -6,7 +6,7 @@ is handled in ``foreachBatch`` and written to batch-numbered folders
 Spark rerun the last uncommitted batch with the same id and the same files)
 overwrites its own folder, so no line is lost or applied twice.
 
-What is kept between batches is partitioned, samples by a hash and counts by day.
+What is kept between batches is partitioned, samples by a hash and counts by month.
 A batch reads the partitions that it has lines for, and writes these anew; the
 current table consists of every partition's newest copy. It holds for every sample
 its newest valid line by arrival order, which does not depend on the order,
@@ -227,9 +227,9 @@ class UploadCounter:
     """Running line and distinct-sample counts per project and upload day.
 
     Each batch appends the lines not seen in earlier batches to a line log and
-    writes new counts for their days: the previous ones plus the new lines and
-    the new (project, day, sample) triples. Both are partitioned by day, so only
-    the days of its lines are read; a line that is sent again has the same upload
+    writes new counts for their months: the previous ones plus the new lines and
+    the new (project, day, sample) triples. Both are partitioned by month, so only
+    the months of its lines are read; a line that is sent again has the same upload
     time. Replaying a batch rewrites its own folders from the batches before it,
     so nothing is counted twice.
     """
@@ -240,6 +240,7 @@ class UploadCounter:
             T.StructField("sheet_line", T.LongType()),
             T.StructField("project", T.StringType()),
             T.StructField("day", T.DateType()),
+            T.StructField("month", T.DateType()),
             T.StructField("sample", T.StringType()),
             T.StructField(BATCH_COLUMN, T.LongType()),
         ]
@@ -248,6 +249,7 @@ class UploadCounter:
         [
             T.StructField("project", T.StringType()),
             T.StructField("day", T.DateType()),
+            T.StructField("month", T.DateType()),
             T.StructField("lines", T.LongType()),
             T.StructField("samples", T.LongType()),
         ]
@@ -256,7 +258,7 @@ class UploadCounter:
     def __init__(self, root: str):
         self.root = root
         self.lines_dir = posixpath.join(root, "lines")
-        self.counts = PartitionedState(posixpath.join(root, "counts"), self.COUNT_SCHEMA, "day")
+        self.counts = PartitionedState(posixpath.join(root, "counts"), self.COUNT_SCHEMA, "month")
         self.checkpoint_dir = posixpath.join(root, "checkpoint")
 
     @staticmethod
@@ -269,19 +271,20 @@ class UploadCounter:
         lines = sh.distinct_lines(batch).select(
             "sheet_file", "sheet_line", "project", self.upload_day(F.col("uploaded_at")).alias("day"), "sample"
         )
-        days = values_of(lines, "day")
-        earlier = read_log(spark, self.lines_dir, self.LINE_SCHEMA).filter((F.col(BATCH_COLUMN) < batch_id) & is_one_of("day", days))
+        lines = lines.withColumn("month", F.trunc("day", "month"))
+        months = values_of(lines, "month")
+        earlier = read_log(spark, self.lines_dir, self.LINE_SCHEMA).filter((F.col(BATCH_COLUMN) < batch_id) & is_one_of("month", months))
         new_lines = lines.join(earlier.select("sheet_file", "sheet_line"), ["sheet_file", "sheet_line"], "left_anti")
         new_lines = new_lines.persist()
         try:
-            write_parquet(new_lines.repartition("day"), batch_path(self.lines_dir, batch_id), ["day"])
+            write_parquet(new_lines.repartition("month"), batch_path(self.lines_dir, batch_id), ["month"])
             seen_samples = earlier.filter(F.col("sample").isNotNull()).select("project", "day", "sample")
             fresh = new_lines.filter(F.col("sample").isNotNull()).select("project", "day", "sample").distinct()
             fresh = _null_safe_anti(fresh, seen_samples.distinct(), ["project", "day", "sample"])
             line_increments = new_lines.groupBy("project", "day").agg(F.count(F.lit(1)).alias("lines"))
             sample_increments = fresh.groupBy("project", "day").agg(F.count(F.lit(1)).alias("samples"))
             increments = _null_safe_outer(line_increments, sample_increments, ["project", "day"])
-            previous = self.counts.read(spark, days, before=batch_id)
+            previous = self.counts.read(spark, months, before=batch_id).drop("month")
             deltas = increments.withColumnRenamed("lines", "_dl").withColumnRenamed("samples", "_ds")
             merged = _null_safe_outer(previous, deltas, ["project", "day"])
             snapshot = merged.select(
@@ -290,7 +293,7 @@ class UploadCounter:
                 (F.coalesce("lines", F.lit(0)) + F.coalesce("_dl", F.lit(0))).cast("bigint").alias("lines"),
                 (F.coalesce("samples", F.lit(0)) + F.coalesce("_ds", F.lit(0))).cast("bigint").alias("samples"),
             )
-            self.counts.write(snapshot, batch_id)
+            self.counts.write(snapshot.withColumn("month", F.trunc("day", "month")), batch_id)
         finally:
             new_lines.unpersist()
 
@@ -299,7 +302,7 @@ class UploadCounter:
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The latest counts: ``project, day, lines, samples``."""
-        return self.counts.read(spark)
+        return self.counts.read(spark).drop("month")
 
 
 def _null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from cohortspark.config import NON_RESPONDER, RESPONDER
 from cohortspark.operators import mannwhitney as mw
 from cohortspark.operators.quantiles import exact_median, exact_quantiles
 from cohortspark.operators.summaries import box_outliers, box_statistics
+from cohortspark.plans import comparison
 
 
 def arm_frame(spark, responders, non_responders, population="b_cell"):
@@ -144,3 +145,24 @@ def test_exact_quantiles_match_numpy(spark, units):
     single = exact_quantiles(frame, ["k"], "v", {"q1": 0.25, "q3": 0.75}, bucket_scale=None).first()
     assert [single["q1"], single["q3"]] == pytest.approx([expected[0], expected[2]], rel=1e-12, abs=1e-12)
     assert median["n"] == len(values)
+
+
+def test_interpretation_lines_and_significant_rows(spark):
+    rows = [
+        ("b_cell", 1.25, 0.0000123456, True),
+        ("nk_cell", -0.5, 0.25, False),
+        ("monocyte", None, None, False),
+    ]
+    schema = "population string, median_difference_pct double, fdr_adjusted_p_value double, significant_at_fdr_0_05 boolean"
+    lines = {r["population"]: r["message"] for r in comparison.interpret(spark.createDataFrame(rows, schema)).collect()}
+    assert lines == {
+        "b_cell": "b_cell: significant; median difference = 1.250 percentage points (higher in responders); FDR-adjusted p = 1.235e-05",
+        "nk_cell": "nk_cell: not significant; median difference = -0.500 percentage points (higher in non-responders); FDR-adjusted p = 0.25",
+        "monocyte": "monocyte: not significant; median difference = nan percentage points (higher in non-responders); FDR-adjusted p = nan",
+    }
+
+
+def test_significant_populations_on_given_tables(spark, sf001):
+    table = comparison.population_statistics(spark, sf001).collect()
+    expected = sorted((r["fdr_adjusted_p_value"], r["population"]) for r in table if (r["fdr_adjusted_p_value"] or 1) < 0.05)
+    assert [(r["fdr_adjusted_p_value"], r["population"]) for r in comparison.significant_populations(spark, sf001).collect()] == expected

@@ -66,8 +66,8 @@ def test_batch_touches_only_its_partitions(spark):
     ingest, counter = SheetIngest(posixpath.join(root, "ingest")), UploadCounter(posixpath.join(root, "counts"))
     source = posixpath.join(landing, "*", "*.parquet")
     for name, rows in (
-        ("f1", [line(file="uploads/a.csv", number=i, minutes=1440 * (i % 5), sample=f"S{i}") for i in range(2, 82)]),
-        ("f2", [line(file="uploads/b.csv", number=2, minutes=1440 * 3, sample="S7", b_cell="99")]),
+        ("f1", [line(file="uploads/a.csv", number=i, minutes=44640 * (i % 5), sample=f"S{i}") for i in range(2, 82)]),
+        ("f2", [line(file="uploads/b.csv", number=2, minutes=44640 * 3, sample="S7", b_cell="99")]),
     ):
         _drop(spark, landing, name, rows)
         ingest.run(sheet_stream(spark, source))
@@ -77,7 +77,7 @@ def test_batch_touches_only_its_partitions(spark):
         return [p for p in os.listdir(posixpath.join(root, folder, f"batch={batch}")) if "=" in p]
 
     assert len(parts("ingest/winners", 0)) > 30 and len(parts("ingest/winners", 1)) == 1
-    assert len(parts("counts/counts", 0)) == 5 and parts("counts/counts", 1) == parts("counts/lines", 1) == ["day=2026-01-04"]
+    assert len(parts("counts/counts", 0)) == 5 and parts("counts/counts", 1) == parts("counts/lines", 1) == ["month=2026-04-01"]
     samples = {r["sample"]: r["b_cell"] for r in ingest.current(spark).collect()}
     assert len(samples) == 80 and samples["S7"] == 99 and samples["S8"] != 99
     assert sum(r["lines"] for r in counter.current(spark).collect()) == 81
