@@ -256,12 +256,23 @@ def compare_arms(
     values without such a bound.
     """
     group_keys = list(group_keys)
+    histogram = cohort_histogram(rows, [*group_keys, "population"])
+    groups = histogram.select(*group_keys).distinct() if group_keys else rows.sparkSession.range(1).select()
+    return compare_histograms(histogram, groups, populations, alpha, extra, bucket_scale)
+
+
+def compare_histograms(
+    histogram: DataFrame,
+    groups: DataFrame,
+    populations: Sequence[str] = DECLARED_POPULATIONS,
+    alpha: float = ALPHA,
+    extra: Sequence[str] = (),
+    bucket_scale: float | None = None,
+) -> DataFrame:
+    """``compare_arms`` from a ``cohort_histogram``, for every row of ``groups``, present in it or not."""
+    group_keys = groups.columns
     tests = [*group_keys, "population"]
-    histogram = cohort_histogram(rows, tests)
-    if group_keys:
-        frame = report_frame(histogram.select(*group_keys).distinct(), populations)
-    else:
-        frame = report_frame(rows.sparkSession.range(1).select(), populations)
+    frame = report_frame(groups, populations)
     declared = histogram.filter(F.col("population").isin(list(populations)))
     medians = arm_medians(declared, tests, bucket_scale)
     u = with_p_values(u_from_histogram(declared, tests, bucket_scale))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.config import (
@@ -124,9 +124,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         any_of(negative).alias("negative_count"),
         _first_of(negative).alias("negative_count_field"),
     )
-    # The load rules accept a negative time, such as a screening draw; a valid line has none.
-    early = F.coalesce(F.col("time_from_treatment_start") < 0, F.lit(False))
-    valid = ~(F.col("bad_integer") | F.col("missing_required") | F.col("negative_count") | early)
+    # A negative time is no fault: screening samples are drawn before treatment starts.
+    valid = ~(F.col("bad_integer") | F.col("missing_required") | F.col("negative_count"))
     return checked.withColumn("valid", valid)
 
 
@@ -344,6 +343,31 @@ def file_summary(sheet: DataFrame) -> DataFrame:
     )
 
 
+def sample_versions(parsed: DataFrame) -> DataFrame:
+    """Every version that a sample's valid lines gave it, with what changed and when it held.
+
+    A line opens a version if it is the sample's first or differs from the line
+    before it, by arrival, in any field; integers compare as numbers and NULL
+    equals NULL. ``changed`` names the fields that differ, in sheet order.
+    """
+    fields = [f for f in SHEET_FIELDS if f != "sample"]
+    history = Window.partitionBy("sample").orderBy(*ARRIVAL_ORDER)
+    lines = parsed.filter("valid").withColumn("_before", F.lag(_fields_struct(fields)).over(history))
+    differing = [F.when(~F.col(f).eqNullSafe(F.col(f"_before.{f}")), F.lit(f)) for f in fields]
+    changed = F.when(F.col("_before").isNotNull(), F.array_join(F.array_compact(F.array(*differing)), ","))
+    opening = lines.withColumn("changed", changed).filter(F.col("changed").isNull() | (F.col("changed") != ""))
+    return opening.select(
+        "sample",
+        F.row_number().over(history).cast("bigint").alias("version"),
+        F.col("uploaded_at").alias("valid_from"),
+        F.lead("uploaded_at").over(history).alias("valid_to"),
+        "changed",
+        *fields,
+        "sheet_file",
+        "sheet_line",
+    )
+
+
 def winning_lines(parsed: DataFrame) -> DataFrame:
     """Each sample's newest valid line by arrival order, as a parsed line row."""
     valid = parsed.filter(F.col("valid") & F.col("sample").isNotNull())

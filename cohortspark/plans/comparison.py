@@ -17,10 +17,12 @@ from pyspark.sql import types as T
 from cohortspark.operators import cohorts
 from cohortspark.operators import composition as comp
 from cohortspark.operators import mannwhitney as mw
+from cohortspark.operators import sheet as sh
 from cohortspark.operators import summaries
+from cohortspark.operators.interim import look_histograms, monthly_looks
 from cohortspark.plans.baseline import ANALYSIS_COHORT_SQL, analysis_cohort_rows
-from cohortspark.session import output_path
-from cohortspark.sources import StudyTables, write_summary
+from cohortspark.session import materialize, output_path
+from cohortspark.sources import StudyTables, read_sheet, write_summary
 
 # Arm values of the analysis cohort, as DuckDB SQL.
 _ARMS_SQL = f"""(SELECT population, response_group, percentage FROM ({ANALYSIS_COHORT_SQL})
@@ -232,3 +234,10 @@ def cohort_grid_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
         "percentage",
     )
     return _grouped_statistics(rows, ["indication", "treatment", "sample_type"])
+
+
+def interim_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The comparison as of each month's end, from the sheets received by then, to see when findings emerge."""
+    valid = materialize(sh.parse_sheet_lines(read_sheet(spark, tables_dir)).filter("valid"))
+    looks = monthly_looks(valid)
+    return mw.compare_histograms(materialize(look_histograms(valid, looks)), looks)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.config import DECLARED_POPULATIONS
+from cohortspark.config import BASELINE_TIME, DECLARED_POPULATIONS, RESPONDER
 from cohortspark.operators import mannwhitney as mw
 from cohortspark.operators import summaries
 from cohortspark.operators.balance import standardized_differences
 from cohortspark.operators.effects import shift_estimates
+from cohortspark.operators.logistic import fit_logistic
 from cohortspark.operators.strata import stratified_statistics
 from cohortspark.plans.baseline import ANALYSIS_COHORT_SQL, analysis_cohort_rows
+from cohortspark.session import materialize
 from cohortspark.sources import StudyTables
 
 # Characteristics of the analysis cohort's subjects by arm, as DuckDB SQL.
@@ -92,3 +96,56 @@ def response_effect_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "shift_high_pct",
         (F.col("u") / F.col("n1") / F.col("n2")).alias("superiority"),
     )
+
+
+# Standard normal quantile of 97.5%, for 95% limits.
+LIMIT = 1.959964
+
+
+def response_odds(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Odds ratio of response per percentage point of each declared population, given age and gender.
+
+    ``rows`` holds ``population, yes, percentage, age, male`` without NULL. Where the
+    likelihood has no single finite maximum, all but the sizes are NULL.
+    """
+    rows = materialize(rows)
+    estimates = []
+    for population, (b, error) in fit_logistic(rows, "population", "yes", ["percentage", "age", "male"]).items():
+        odds = [math.exp(b + shift * error) if b + shift * error < 700 else math.inf for shift in (0, -LIMIT, LIMIT)]
+        estimates.append((population, *odds, math.erfc(abs(b / error) / math.sqrt(2))))
+    found = spark.createDataFrame(
+        estimates, "population string, odds_ratio double, odds_ratio_low double, odds_ratio_high double, p_value double"
+    )
+    sizes = rows.groupBy("population").agg(F.sum("yes").alias("n1"), F.sum(1 - F.col("yes")).alias("n2"))
+    frame = mw.report_frame(spark.range(1).select())
+    joined = frame.join(sizes, "population", "left").join(F.broadcast(found), "population", "left")  # five rows at most
+    return mw.benjamini_hochberg(joined, []).select(
+        "population",
+        F.coalesce("n1", F.lit(0)).cast("bigint").alias("responder_n"),
+        F.coalesce("n2", F.lit(0)).cast("bigint").alias("non_responder_n"),
+        "odds_ratio",
+        "odds_ratio_low",
+        "odds_ratio_high",
+        "p_value",
+        "fdr_adjusted_p_value",
+    )
+
+
+def adjusted_response_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the odds of response change with each population's share at baseline, once age and gender are allowed for."""
+    tables = StudyTables.read(spark, tables_dir)
+    arms = summaries.arm_values(
+        analysis_cohort_rows(tables).filter(F.col("time_from_treatment_start") == BASELINE_TIME), ["subject_id", "gender"]
+    )
+    ages = tables.subjects.select("subject_id", "age").dropna()
+    known = arms.filter(F.upper("gender").isin("M", "F")).join(ages, "subject_id")
+    return response_odds(
+        spark,
+        known.select(
+            "population",
+            (F.col("response_group") == RESPONDER).cast("int").alias("yes"),
+            "percentage",
+            "age",
+            (F.upper("gender") == "M").cast("int").alias("male"),
+        ),
+    )

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from cohortspark.operators import cohorts
 from cohortspark.operators import composition as comp
 from cohortspark.operators import summaries
+from cohortspark.operators.cube import facet_cube
 from cohortspark.plans.composition import CELL_FREQUENCIES_UNROUNDED_SQL
-from cohortspark.session import materialize
-from cohortspark.sources import StudyTables
+from cohortspark.session import materialize, output_path
+from cohortspark.sources import StudyTables, keep_rows, write_parquet
 
 Selection = Mapping[str, Sequence[str] | None] | None
 
@@ -78,6 +79,15 @@ SAMPLE_DETAIL_TABLE_SQL = f"""
 SELECT {", ".join(DETAIL_COLUMNS)} FROM {_SELECTED} ORDER BY sample, population
 """
 
+# Sizes, means and medians for every choice of facet values and population, as DuckDB SQL.
+DASHBOARD_CUBE_SQL = f"""
+SELECT indication, treatment, sample_type, response, population, count(DISTINCT sample) AS samples,
+       count(DISTINCT subject_id) AS subjects, count(*) AS rows,
+       CASE WHEN grouping(population) = 0 THEN avg(percentage) END AS mean,
+       CASE WHEN grouping(population) = 0 THEN median(percentage) END AS median
+FROM {_SELECTED} GROUP BY CUBE (indication, treatment, sample_type, response, population)
+"""
+
 
 def selected_frequencies(tables: StudyTables, selection: Selection = None) -> DataFrame:
     """Unrounded composition rows of the chosen cohort."""
@@ -143,3 +153,14 @@ def sample_detail_table(spark: SparkSession, tables_dir: str, selection: Selecti
     """Eleven display columns of the chosen cohort, by sample then population."""
     rows = selected_frequencies(StudyTables.read(spark, tables_dir), selection)
     return rows.select(*DETAIL_COLUMNS).orderBy("sample", "population")
+
+
+def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every view of the dashboard precomputed, written to the Parquet table ``dashboard_cube``.
+
+    One row per choice of facet values and population, NULL standing for all values.
+    """
+    rows = keep_rows(selected_frequencies(StudyTables.read(spark, tables_dir)))
+    cube = materialize(facet_cube(rows, cohorts.FACETS))
+    write_parquet(cube, output_path(spark, "dashboard_cube"))
+    return cube

@@ -31,7 +31,7 @@ _DISTINCT_SQL = "(SELECT DISTINCT ON (sheet_file, sheet_line) * FROM sample_shee
 _VALID_SQL = (
     "NOT (" + " OR ".join(_bad(f) for f in _INTS) + ")"
     + "".join(f" AND ({_parse(f)}) IS NOT NULL AND ({_parse(f)}) >= 0" for f in _COUNTS)
-    + f" AND ({_parse('time_from_treatment_start')}) >= 0"
+    + f" AND ({_parse('time_from_treatment_start')}) IS NOT NULL"
     + "".join(f" AND {f} IS NOT NULL" for f in ("project", "subject", "condition", "treatment", "sample", "sample_type"))
 )
 
@@ -107,6 +107,19 @@ SELECT sheet_file, count(*) AS lines, count(*) FILTER (WHERE copies > 1) AS rece
 FROM p JOIN c USING (sheet_file, sheet_line) GROUP BY sheet_file
 """
 
+# Every version of every sample with the fields that changed, as DuckDB SQL.
+_VERSION_FIELDS = ("project", "subject", "condition", "age", "sex", "treatment", "response", "sample_type",
+                   "time_from_treatment_start", *_COUNTS)
+SAMPLE_HISTORY_SQL = f"""
+WITH v AS (SELECT * FROM ({PARSE_SHEET_LINES_SQL}) WHERE valid),
+b AS (SELECT *, row_number() OVER w AS line,
+             concat_ws(',', {", ".join(f"CASE WHEN {f} IS DISTINCT FROM lag({f}) OVER w THEN '{f}' END" for f in _VERSION_FIELDS)}) AS names
+      FROM v WINDOW w AS (PARTITION BY sample ORDER BY uploaded_at, sheet_file, sheet_line))
+SELECT sample, row_number() OVER w AS version, uploaded_at AS valid_from, lead(uploaded_at) OVER w AS valid_to,
+       CASE WHEN line > 1 THEN names END AS changed, {", ".join(_VERSION_FIELDS)}, sheet_file, sheet_line
+FROM b WHERE line = 1 OR names <> '' WINDOW w AS (PARTITION BY sample ORDER BY line)
+"""
+
 
 def distinct_sheet_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every uploaded sheet line exactly once."""
@@ -166,3 +179,8 @@ def sheet_lines_by_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sh.sample_line_counts(sh.distinct_lines(read_sheet(spark, tables_dir))).withColumn(
         "lines", F.col("lines").cast("bigint")
     )
+
+
+def sample_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit trail of every sample: its versions, what changed in each, and from when until when it held."""
+    return sh.sample_versions(sh.parse_sheet_lines(read_sheet(spark, tables_dir)))

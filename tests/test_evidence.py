@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortspark.operators import mannwhitney as mw
 from cohortspark.operators.balance import standardized_differences
@@ -122,3 +123,56 @@ def test_effect_sizes_without_an_arm(spark):
     rows = [("b_cell", "Responder", 1.0, 3), ("b_cell", "Non-responder", None, 2)]
     got = shift_estimates(spark.createDataFrame(rows, "population string, response_group string, percentage double, _c long")).collect()
     assert [tuple(r) for r in got] == [("b_cell", None, None, None)]
+
+
+def newton(x, y):
+    """Coefficients and standard errors of a logistic regression, all rows at once."""
+    x, beta = np.column_stack([np.ones(len(x)), x]), np.zeros(x.shape[1] + 1)
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-x @ beta))
+        information = x.T * (p * (1 - p)) @ x
+        beta = beta + np.linalg.solve(information, x.T @ (y - p))
+    return beta, np.sqrt(np.diag(np.linalg.inv(information)))
+
+
+ODDS_ROWS = "population string, yes int, percentage double, age long, male int"
+
+
+def test_adjusted_odds_by_newton_and_where_there_are_none(spark):
+    rng = np.random.default_rng(3)
+    x = np.column_stack([rng.uniform(5, 30, 300).round(4), rng.integers(20, 80, 300), rng.integers(0, 2, 300)])
+    y = (rng.random(300) < 1 / (1 + np.exp(3 - 0.2 * x[:, 0] + 0.5 * x[:, 2]))).astype(int)
+    # Made-up groups without a finite maximum: told apart by share, told apart by gender in part, one age only.
+    kinds = {
+        "b_cell": (x, y),
+        "cd4_t_cell": (x, (x[:, 0] > 17).astype(int)),
+        "nk_cell": (x, np.where(x[:, 2] == 1, 1, y)),
+        "monocyte": (x * [1, 0, 1] + [0, 50, 0], y),
+    }
+    rows = [(name, int(b), float(a[0]), int(a[1]), int(a[2])) for name, (xs, ys) in kinds.items() for a, b in zip(xs, ys, strict=True)]
+    got = {r["population"]: r for r in evidence.response_odds(spark, spark.createDataFrame(rows, ODDS_ROWS)).collect()}
+    beta, errors = newton(x, y)
+    row = got["b_cell"]
+    assert row["odds_ratio"] == pytest.approx(math.exp(beta[1]), rel=1e-8)
+    assert row["odds_ratio_high"] == pytest.approx(math.exp(beta[1] + 1.959964 * errors[1]), rel=1e-8)
+    assert row["p_value"] == pytest.approx(math.erfc(abs(beta[1] / errors[1]) / math.sqrt(2)), rel=1e-6)
+    assert row["fdr_adjusted_p_value"] == pytest.approx(min(1, 5 * row["p_value"]))
+    for name in ("cd4_t_cell", "nk_cell", "monocyte"):
+        assert got[name]["responder_n"] == kinds[name][1].sum() and got[name]["odds_ratio"] is None and got[name]["p_value"] is None
+    assert tuple(got["cd8_t_cell"])[1:] == (0, 0, None, None, None, None, None)
+    months = spark.createDataFrame(rows, ODDS_ROWS).filter("population = 'b_cell'").withColumn("age", F.col("age") * 12)
+    again = evidence.response_odds(spark, months).filter("population = 'b_cell'").first()
+    assert again["odds_ratio"] == pytest.approx(row["odds_ratio"], rel=1e-9)
+
+
+def test_adjusted_odds_on_given_tables(spark, sf001):
+    tables = StudyTables.read(spark, sf001)
+    cohort = analysis_cohort_rows(tables).toPandas().merge(tables.subjects.select("subject_id", "age").toPandas(), on="subject_id")
+    gender = cohort.gender.str.upper()
+    cohort = cohort[(cohort.time_from_treatment_start == 0) & gender.isin(["M", "F"]) & cohort.age.notna() & cohort.percentage.notna()]
+    for row in evidence.adjusted_response_odds(spark, sf001).collect():
+        rows = cohort[cohort.population == row["population"]]
+        x = np.column_stack([rows.percentage, rows.age, rows.gender.str.upper() == "M"]).astype(float)
+        y = (rows.response == "yes").to_numpy(float)
+        assert (row["responder_n"], row["non_responder_n"]) == (y.sum(), len(y) - y.sum())
+        assert row["odds_ratio"] == pytest.approx(math.exp(newton(x, y)[0][1]), rel=1e-7)

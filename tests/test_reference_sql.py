@@ -35,6 +35,7 @@ CASES = [
     ("frequency_summary", exploration, ["population", "response"]),
     ("mean_frequency_pivot", exploration, ["population", "response"]),
     ("sample_detail_table", exploration, None),
+    ("dashboard_cube", exploration, ["indication", "treatment", "sample_type", "response", "population"]),
     ("arm_medians", comparison, ["population"]),
     ("mann_whitney_u", comparison, ["population"]),
     ("arm_balance", evidence, ["characteristic", "level"]),
@@ -47,6 +48,7 @@ CASES = [
     ("conflicting_subject_lines", ingest, ["subject", "attribute"]),
     ("late_sample_lines", ingest, ["sheet_file", "sheet_line"]),
     ("sheet_file_summary", ingest, ["sheet_file"]),
+    ("sample_history", ingest, ["sample", "version"]),
     ("store_integrity_report", store, ["check"]),
 ]
 

@@ -83,6 +83,19 @@ def test_newest_valid_line_wins(spark):
     assert (winner["sheet_file"], winner["b_cell"]) == ("uploads/b.csv", 2)
 
 
-def test_a_negative_time_is_not_valid(spark):
-    rows = sheet(spark, [line(number=2, time_from_treatment_start="-7"), line(number=3)])
-    assert {r.sheet_line: r.valid for r in sh.parse_sheet_lines(rows).collect()} == {2: False, 3: True}
+def test_a_time_before_treatment_is_valid_but_a_missing_one_is_not(spark):
+    rows = sheet(spark, [line(number=2, time_from_treatment_start="-7"), line(number=3, time_from_treatment_start=" ")])
+    assert {r.sheet_line: r.valid for r in sh.parse_sheet_lines(rows).collect()} == {2: True, 3: False}
+
+
+def test_versions_by_hand(spark):
+    rows = [
+        line(number=2, minutes=0, age="40"),
+        line(number=3, minutes=1, age="+40 "),  # the same number
+        line(number=4, minutes=2, age=None, b_cell="11"),
+        line(number=5, minutes=2, age=None, b_cell="bad"),  # not valid
+        line(number=6, minutes=2, age="40"),
+    ]
+    got = sh.sample_versions(sh.parse_sheet_lines(sheet(spark, rows + rows[::-1]))).orderBy("version").collect()
+    assert [(r.version, r.sheet_line, r.changed) for r in got] == [(1, 2, None), (2, 4, "age,b_cell"), (3, 6, "age,b_cell")]
+    assert [r.valid_to for r in got] == [r.valid_from for r in got[1:]] + [None]
