@@ -15,7 +15,7 @@ from cohortspark.llm.piece_bpe import piece_report, read_model
 from cohortspark.llm.secret_scan import secret_report
 from cohortspark.llm.source_mix import mix_report
 from cohortspark.llm.training_order import training_shards
-from cohortspark.llm.url_filter import filter_urls
+from cohortspark.llm.url_filter import filter_urls, rule_report
 
 #: Allowed and blocked parts of the web: (host, path, verdict).
 URL_RULES = (
@@ -31,10 +31,22 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(tables_dir, "documents.parquet"))
 
 
+def read_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(posixpath.join(tables_dir, "pages.parquet"))
+
+
+def url_rules(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's host, path, fitting rule and verdict."""
-    pages = spark.read.parquet(posixpath.join(tables_dir, "pages.parquet"))
-    return filter_urls(pages, spark.createDataFrame(URL_RULES, "host string, path string, verdict string"))
+    return filter_urls(read_pages(spark, tables_dir), url_rules(spark))
+
+
+def url_rule_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages and hosts that each url rule decides, to see which rules do the work."""
+    return rule_report(read_pages(spark, tables_dir), url_rules(spark))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cohortspark.llm.byte_bpe import SPLIT, parse_ranks
 from cohortspark.llm.word_hashes import mix
 from cohortspark.session import materialize
+from cohortspark.sources import keep_rows
 
 #: Tokens to a sequence, bytes to a token, and sequences to a shard.
 SEQUENCE_TOKENS, TOKEN_BYTES, SHARD_SEQUENCES = 1024, 2, 512
@@ -90,7 +91,11 @@ def pack_sequences(documents: DataFrame, ranks: bytes, text: str = "text") -> Da
 
 
 def training_shards(documents: DataFrame, ranks: bytes, key: int = 0, text: str = "text") -> DataFrame:
-    """``shard, first_slot, sequences, tokens``: all sequences in training order, one row per shard.
+    """``shard, first_slot, sequences, tokens``: all sequences in training order, one row per shard, written once.
+
+    The shards are Parquet files in a new folder of the shared output folder, so
+    later reads, also from other sessions, neither encode nor shuffle again. Spark
+    commits each task's file once, however often the task is tried.
 
     ``tokens`` holds the shard's sequences of :data:`SEQUENCE_TOKENS` little-endian
     unsigned 16-bit ids; only the last shard may have fewer than
@@ -127,7 +132,7 @@ def training_shards(documents: DataFrame, ranks: bytes, key: int = 0, text: str
     numbered = packed.join(F.broadcast(before), "part").select((F.col("before") + F.col("number")).alias("place"), "tokens")
     placed = numbered.mapInArrow(place, "shard long, slot long, tokens binary")
     ordered = placed.repartitionByRange("shard").sortWithinPartitions("slot")
-    return ordered.mapInArrow(join, "shard long, first_slot long, sequences long, tokens binary")
+    return keep_rows(ordered.mapInArrow(join, "shard long, first_slot long, sequences long, tokens binary"))
 
 
 def read_sequences(shards: DataFrame, first: int, stop: int) -> DataFrame:

@@ -110,3 +110,18 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", page
     return parsed.join(stacks, "key", "left").withColumn("best", fitting).select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict")
     )
+
+
+def rule_report(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+    """``rule, verdict, pages, hosts, share``: what each rule decides, with a row for each rule that fits nothing.
+
+    ``rule`` is NULL for pages that no rule fits, and for pages without a host,
+    which are judged alike. ``share`` is the part of all pages.
+    """
+    found = filter_urls(pages, rules, default).groupBy("rule", "verdict").agg(
+        F.count(F.lit(1)).alias("pages"), F.count_distinct(F.when(F.col("host") != "", F.col("host"))).alias("hosts")
+    )
+    idle = rules.dropna().select(F.concat(ascii_lower(F.col("host")), "path").alias("rule"), "verdict", F.lit(0).alias("pages"), F.lit(0).alias("hosts"))
+    both = found.unionByName(idle).groupBy("rule", "verdict").agg(F.sum("pages").alias("pages"), F.sum("hosts").alias("hosts"))
+    # One row per rule.
+    return both.withColumn("share", F.try_divide("pages", F.sum("pages").over(Window.partitionBy())))

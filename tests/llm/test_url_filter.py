@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 
 from cohortspark.llm.jobs import URL_RULES
-from cohortspark.llm.url_filter import filter_urls
+from cohortspark.llm.url_filter import filter_urls, rule_report
 
 RULE_SCHEMA = "host string, path string, verdict string"
 
@@ -55,3 +55,15 @@ def test_no_rows_and_no_rules(spark):
     assert filter_urls(pages, spark.createDataFrame(list(URL_RULES), RULE_SCHEMA)).count() == 0
     one = spark.createDataFrame([(1, "http://a.b/c")], "page_id long, url string")
     assert [tuple(r) for r in filter_urls(one, spark.createDataFrame([], RULE_SCHEMA)).collect()] == [(1, "a.b", "/c", None, "allow")]
+
+
+def test_report_counts_every_page_once(spark, data_root):
+    pages = spark.read.parquet(posixpath.join(data_root, "sf0.01", "pages.parquet"))
+    rules = [*URL_RULES, ("nowhere.Invalid", "/", "block")]
+    judged = [expected(r.url, rules) for r in pages.collect()]
+    got = {(r.rule, r.verdict): r for r in rule_report(pages, spark.createDataFrame(rules, RULE_SCHEMA)).collect()}
+    assert set(got) == {(rule, verdict) for _, _, rule, verdict in judged} | {(h.lower() + p, v) for h, p, v in rules}
+    for (rule, verdict), row in got.items():
+        hosts = [host for host, _, *found in judged if found == [rule, verdict]]
+        assert (row.pages, row.hosts) == (len(hosts), len(set(hosts) - {""})) and row.share == len(hosts) / len(judged)
+    assert rule_report(pages.limit(0), spark.createDataFrame(rules, RULE_SCHEMA)).filter("pages > 0 OR share IS NOT NULL").count() == 0
