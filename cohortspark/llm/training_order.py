@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from cohortspark.llm.byte_bpe import SPLIT, parse_ranks
 from cohortspark.llm.word_hashes import mix
-from cohortspark.session import materialize
 from cohortspark.sources import keep_rows
 
 #: Tokens to a sequence, bytes to a token, and sequences to a shard.
@@ -101,7 +100,7 @@ def training_shards(documents: DataFrame, ranks: bytes, key: int = 0, text: str
     unsigned 16-bit ids; only the last shard may have fewer than
     :data:`SHARD_SEQUENCES`. No documents give no shards.
     """
-    packed = materialize(pack_sequences(documents, ranks, text))
+    packed = keep_rows(pack_sequences(documents, ranks, text))
     by_part = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per input partition
     parts = packed.groupBy("part").agg(F.count("*").alias("n"))
     before = parts.select("part", F.coalesce(F.sum("n").over(by_part), F.lit(0)).alias("before"))
