@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -55,18 +55,31 @@ def response_model() -> Pipeline:
     return Pipeline(stages=[treatment_index, treatment_code, assemble, model])
 
 
+def with_chances(fitted: PipelineModel, examples: DataFrame) -> DataFrame:
+    """``examples`` with ``probability_yes``, from the coefficients of the logistic regression that ends ``fitted``.
+
+    The regression's own ``transform`` sends its training summary to the tasks, and with it the
+    session, which can't be sent once any of its queries has been observed.
+    """
+    *preparation, model = fitted.stages
+    ready = PipelineModel(preparation).transform(examples)
+    terms = F.zip_with(vector_to_array("features"), F.lit(model.coefficients.tolist()), lambda value, weight: value * weight)
+    log_odds = F.aggregate(terms, F.lit(float(model.intercept)), lambda total, term: total + term)
+    return ready.withColumn("probability_yes", 1 / (1 + F.exp(-log_odds)))
+
+
 def score_held_out(examples: DataFrame) -> DataFrame:
     """Fit on the training fold and score the held-out fold; the examples are computed once for both."""
     examples = materialize(examples)
     fitted = response_model().fit(examples.filter(~F.col("held_out")))
-    scored = fitted.transform(examples.filter(F.col("held_out")))
+    scored = with_chances(fitted, examples.filter(F.col("held_out")))
     return scored.select(
         "sample",
         "subject_id",
         "response",
         "label",
-        vector_to_array("probability")[1].alias("probability_yes"),
-        F.when(F.col("prediction") == 1.0, F.lit("yes")).otherwise(F.lit("no")).alias("predicted_response"),
+        "probability_yes",
+        F.when(F.col("probability_yes") > 0.5, F.lit("yes")).otherwise(F.lit("no")).alias("predicted_response"),
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cohortspark.config import CohortSpec
@@ -75,6 +76,18 @@ def test_chosen_cohort_follows_its_parameters(spark, sf0001):
     assert empty.count() == 41
 
 
+def observe_a_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+
+
+def test_prediction_in_a_session_with_observed_queries(spark, sf0001):
+    observe_a_query(spark)
+    found = prediction.response_prediction(spark, sf0001).collect()
+    assert found and all(0 < r.probability_yes < 1 and (r.predicted_response == "yes") == (r.probability_yes > 0.5) for r in found)
+
+
 def test_model_learns_from_the_discovery_cohort_alone(spark):
     # Made-up trials: responders have more b cells; the validation cohort is reversed, so that leaking rows would show.
     schema = "subject_id string, cohort string, response string, b_cell long, cd8_t_cell long, cd4_t_cell long, nk_cell long, monocyte long"
