@@ -31,13 +31,16 @@ SPLIT_SEED = 17
 
 
 def baseline_examples(tables: StudyTables) -> DataFrame:
-    """One row per baseline sample with a yes/no response: features and ``label``."""
+    """One row per baseline sample with a yes/no response: features and ``label``.
+
+    Treatments have a prefix, as Spark ML names features after them and refuses an empty name.
+    """
     answer = F.lower(F.trim(F.col("response")))
     at_baseline = (F.col("time_from_treatment_start") == F.lit(BASELINE_TIME)) & answer.isin("yes", "no")
     rows = comp.cell_frequencies(tables, sample_filter=at_baseline)
     wide = (
         rows.filter(F.col("percentage").isNotNull())
-        .groupBy("sample", "subject_id", "response", F.lower("treatment").alias("treatment"))
+        .groupBy("sample", "subject_id", "response", F.concat(F.lit("given "), F.lower("treatment")).alias("treatment"))
         .pivot("population", list(DECLARED_POPULATIONS))
         .agg(F.first("percentage"))
         .na.fill(0.0, list(DECLARED_POPULATIONS))

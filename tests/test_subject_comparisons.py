@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import Observation
@@ -76,6 +77,14 @@ def test_chosen_cohort_follows_its_parameters(spark, sf0001):
     assert empty.count() == 41
 
 
+def test_prediction_with_blank_and_missing_treatments(spark, sf0001):
+    tables = StudyTables.read(spark, sf0001)
+    number = F.pmod(F.xxhash64("sample_id"), F.lit(4))
+    treatment = F.when(number == 0, "").when(number != 1, F.col("treatment"))
+    examples = prediction.baseline_examples(replace(tables, samples=tables.samples.withColumn("treatment", treatment)))
+    assert prediction.score_held_out(examples).count() == examples.where("held_out").count() > 0
+
+
 def observe_a_query(spark):
     seen = Observation()
     spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
