@@ -116,9 +116,10 @@ def outcome_metrics(trials: DataFrame) -> DataFrame:
         return sizes[0].crossJoin(sizes[1]).select("*", nothing.alias("accuracy"), nothing.alias("auc"))
     assemble = VectorAssembler(inputCols=list(DECLARED_POPULATIONS), outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
-    predicted = Pipeline(stages=[assemble, model]).fit(training).transform(test)
-    scored = materialize(predicted.select("label", "prediction", vector_to_array("probability")[1].alias("percentage")))
-    accuracy = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
+    predicted = with_chances(Pipeline(stages=[assemble, model]).fit(training), test)
+    scored = materialize(predicted.select("label", F.col("probability_yes").alias("percentage")))
+    right = (F.col("label") == 1) == (F.col("percentage") > 0.5)
+    accuracy = scored.agg(F.avg(right.cast("double")).alias("accuracy"))
     arm = F.when(F.col("label") == 1, RESPONDER).otherwise(NON_RESPONDER)
     arms = scored.select(F.lit("all").alias("test"), arm.alias("response_group"), "percentage")
     auc = mann_whitney_u(arms, ["test"]).agg(F.max(F.col("u") / F.col("n1") / F.col("n2")).alias("auc"))
