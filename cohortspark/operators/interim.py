@@ -15,9 +15,10 @@ from cohortspark.config import DECLARED_POPULATIONS
 from cohortspark.functions import percentage_of, round_half_even
 from cohortspark.operators import cohorts
 from cohortspark.operators.composition import PERCENT_DECIMALS
-from cohortspark.operators.sheet import ARRIVAL_ORDER, subjects_first_wins
+from cohortspark.operators.sheet import ARRIVAL_ORDER, parse_lines
 
 MICROS_PER_DAY = 86_400_000_000
+LOOK_FIELDS = (*ARRIVAL_ORDER, "subject", "condition", "sample", "treatment", "response", "sample_type", *DECLARED_POPULATIONS)
 
 
 def month_of(time: Column) -> Column:
@@ -25,6 +26,11 @@ def month_of(time: Column) -> Column:
     return F.trunc(F.date_from_unix_date(F.floor(F.unix_micros(time) / MICROS_PER_DAY).cast("int")), "month")
 
 
+def look_lines(sheet: DataFrame) -> DataFrame:
+    """The valid lines with the fields that a look needs; lines are judged before copies are dropped, so only these fields move."""
+    return parse_lines(sheet).filter("valid").select(*LOOK_FIELDS).distinct()
+
+
 def monthly_looks(valid: DataFrame) -> DataFrame:
     """``month``: every month from the first to the last upload, without gaps."""
     span = valid.agg(F.min(month_of(F.col("uploaded_at"))).alias("first"), F.max(month_of(F.col("uploaded_at"))).alias("last"))
@@ -45,7 +51,7 @@ def look_histograms(valid: DataFrame, looks: DataFrame) -> DataFrame:
     A sample's indication is the condition on its subject's first valid line, which
     no later upload changes.
     """
-    subjects = subjects_first_wins(valid).select(F.col("subject_id").alias("subject"), "indication")
+    subjects = valid.groupBy("subject").agg(F.min_by("condition", F.struct(*ARRIVAL_ORDER)).alias("indication"))
     lines = standing_lines(valid).filter(cohorts.response_condition()).join(subjects, "subject").filter(cohorts.cohort_condition())
     total = sum(F.col(p) for p in DECLARED_POPULATIONS)
     counts = cohorts.label_response_groups(lines).withColumn("total_count", total).unpivot(

@@ -19,7 +19,7 @@ from cohortspark.operators import composition as comp
 from cohortspark.operators import mannwhitney as mw
 from cohortspark.operators import sheet as sh
 from cohortspark.operators import summaries
-from cohortspark.operators.interim import look_histograms, monthly_looks
+from cohortspark.operators.interim import look_histograms, look_lines, monthly_looks
 from cohortspark.plans.baseline import ANALYSIS_COHORT_SQL, analysis_cohort_rows
 from cohortspark.session import materialize, output_path
 from cohortspark.sources import StudyTables, read_sheet, write_summary
@@ -238,6 +238,6 @@ def cohort_grid_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def interim_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The comparison as of each month's end, from the sheets received by then, to see when findings emerge."""
-    valid = materialize(sh.parse_sheet_lines(read_sheet(spark, tables_dir)).filter("valid"))
+    valid = materialize(look_lines(read_sheet(spark, tables_dir)))
     looks = monthly_looks(valid)
     return mw.compare_histograms(materialize(look_histograms(valid, looks)), looks)

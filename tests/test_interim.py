@@ -8,7 +8,7 @@ import pandas as pd
 
 from cohortspark.config import DECLARED_POPULATIONS
 from cohortspark.operators import sheet as sh
-from cohortspark.operators.interim import look_histograms, monthly_looks
+from cohortspark.operators.interim import look_histograms, look_lines, monthly_looks
 from cohortspark.plans import comparison
 from tests.sheets import BASE_TIME, line, sheet
 from tests.test_query_brute_force import _check, brute_comparison
@@ -56,3 +56,10 @@ def test_values_enter_and_leave(spark):
     arms = ["Responder"] * 2 + ["Non-responder"] * 3
     assert [(r.month, r.response_group, r.percentage, r._c) for r in got] == [(dt.date(2026, 1 + i, 1), arm, 10.0, 1) for i, arm in enumerate(arms)]
     assert monthly_looks(valid.limit(0)).count() == 0 == look_histograms(valid.limit(0), looks).count()
+
+
+def test_looks_keep_only_the_fields_they_need(spark):
+    rows = [line(number=2, sample="S1"), line(number=2, sample="S1"), line(number=3, sample="S2", age="x")]
+    kept = look_lines(sheet(spark, rows))
+    assert [(r.sheet_line, r.sample) for r in kept.collect()] == [(2, "S1")]
+    assert not {"project", "age", "sex", "time_from_treatment_start", "comment"} & set(kept.columns)
