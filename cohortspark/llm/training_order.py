@@ -29,6 +29,8 @@ STRIDE = SEQUENCE_TOKENS * TOKEN_BYTES
 #: Marks the end of each document and fills up a last sequence; the rank file leaves this id free.
 END_OF_TEXT = 50256
 FEISTEL_ROUNDS = 4
+#: Codec of stored tokens: one with an entropy coder, as token ids seldom repeat in longer stretches.
+COMPRESSION = "zstd"
 
 
 def permute(places: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -100,7 +102,7 @@ def training_shards(documents: DataFrame, ranks: bytes, key: int = 0, text: str
     unsigned 16-bit ids; only the last shard may have fewer than
     :data:`SHARD_SEQUENCES`. No documents give no shards.
     """
-    packed = keep_rows(pack_sequences(documents, ranks, text))
+    packed = keep_rows(pack_sequences(documents, ranks, text), COMPRESSION)
     by_part = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per input partition
     parts = packed.groupBy("part").agg(F.count("*").alias("n"))
     before = parts.select("part", F.coalesce(F.sum("n").over(by_part), F.lit(0)).alias("before"))
@@ -131,7 +133,7 @@ def training_shards(documents: DataFrame, ranks: bytes, key: int = 0, text: str
     numbered = packed.join(F.broadcast(before), "part").select((F.col("before") + F.col("number")).alias("place"), "tokens")
     placed = numbered.mapInArrow(place, "shard long, slot long, tokens binary")
     ordered = placed.repartitionByRange("shard").sortWithinPartitions("slot")
-    return keep_rows(ordered.mapInArrow(join, "shard long, first_slot long, sequences long, tokens binary"))
+    return keep_rows(ordered.mapInArrow(join, "shard long, first_slot long, sequences long, tokens binary"), COMPRESSION)
 
 
 def read_sequences(shards: DataFrame, first: int, stop: int) -> DataFrame:

@@ -36,13 +36,13 @@ def write_summary(df: DataFrame, path: str) -> DataFrame:
     return result
 
 
-def keep_rows(df: DataFrame) -> DataFrame:
+def keep_rows(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """``df`` computed once: written as Parquet to a new folder inside the output folder, and read from there.
 
     For large results that several outputs are made from.
     """
     path = output_path(df.sparkSession, "rows", uuid.uuid4().hex)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

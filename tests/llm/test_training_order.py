@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from cohortspark.llm.byte_bpe import SPLIT, parse_ranks, read_ranks
 from cohortspark.llm.training_order import END_OF_TEXT, SEQUENCE_TOKENS, SHARD_SEQUENCES, permute, read_sequences, training_shards
@@ -42,3 +45,9 @@ def test_reading_from_any_slot(spark):
     assert [r.slot for r in part] == list(range(500, 530))
     assert b"".join(r.tokens for r in part) == everything[500 * 2048 : 530 * 2048]
     assert training_shards(spark.createDataFrame([], "text string"), read_ranks()).count() == 0
+
+
+def test_stored_shards_are_smaller_than_their_tokens(spark, data_root):
+    shards = training_shards(spark.read.parquet(posixpath.join(data_root, "sf0.001", "documents.parquet")), read_ranks())
+    stored = sum(os.path.getsize(urlsplit(name).path) for name in shards.inputFiles())
+    assert stored < 0.9 * shards.agg(F.sum(F.octet_length("tokens"))).first()[0]
