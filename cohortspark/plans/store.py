@@ -24,6 +24,7 @@ from cohortspark.sources import (
     STORED_SCHEMAS,
     STORED_TABLES,
     StudyTables,
+    keep_rows,
     read_sheet,
     read_sheet_csv,
     read_table,
@@ -123,12 +124,12 @@ def quarantine_split(sheet: DataFrame) -> DataFrame:
     return sh.line_rules(sh.parse_lines(sh.distinct_lines(sheet)))
 
 
-def load_passing_lines(sheet: DataFrame, cell_populations: DataFrame, store_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Load the lines that pass every rule, with the others as the store's ``quarantine`` table.
+def load_passing_lines(split: DataFrame, cell_populations: DataFrame, store_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Load the parsed lines that pass every rule, with the others as the store's ``quarantine`` table.
 
     Returns the parsed lines that were loaded, and the quarantine.
     """
-    split = materialize(quarantine_split(sheet))
+    split = materialize(split)
     good = split.filter(F.col("rules").isNull())
     refused = split.filter(F.col("rules").isNotNull()).select("sheet_file", "sheet_line", "sample", "rules")
     write_store(store_tables_from_lines(good, cell_populations) | {"quarantine": refused}, store_dir)
@@ -139,7 +140,7 @@ def load_with_quarantine(spark: SparkSession, tables_dir: str, store_dir: str |
     """Load the lines that pass every rule and return the others with their rules."""
     store_dir = store_dir or output_path(spark, "quarantine_store")
     lookup = read_table(spark, tables_dir, "cell_populations")
-    return load_passing_lines(read_sheet(spark, tables_dir), lookup, store_dir)[1]
+    return load_passing_lines(quarantine_split(read_sheet(spark, tables_dir)), lookup, store_dir)[1]
 
 
 def load_csv_folder(spark: SparkSession, folder: str, cell_populations: DataFrame, store_dir: str) -> DataFrame:
@@ -148,8 +149,10 @@ def load_csv_folder(spark: SparkSession, folder: str, cell_populations: DataFram
     Records that break a load rule go to the store's ``quarantine`` table. A
     subject's attributes come from its first loaded record by file name and line.
     """
-    sheet = read_sheet_csv(spark, folder, uploaded_at="1970-01-01 00:00:00")
-    loaded, _ = load_passing_lines(sheet, cell_populations, store_dir)
+    # Lines are read once for the store and once more to find repeated samples, so the files are scanned into a copy first.
+    # Each record is a line of its own, so there are no copies to drop.
+    sheet = keep_rows(read_sheet_csv(spark, folder, uploaded_at="1970-01-01 00:00:00").drop("comment"))
+    loaded, _ = load_passing_lines(sh.line_rules(sh.parse_lines(sheet)), cell_populations, store_dir)
     return loaded.select(
         F.col("sample").alias("sample_id"),
         F.col("subject").alias("subject_id"),

@@ -53,6 +53,25 @@ def test_surplus_fields_are_ignored(spark, surplus):
     assert len(rows) == 2 and rows[0] == rows[1] and (rows[0]["sample"], rows[0]["monocyte"]) == ("S1", "25")
 
 
+def test_files_are_scanned_once(spark):
+    # A made-up folder of uploads in two column orders, one of them with more columns than a sheet has.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    wide = SHEET_CSV.splitlines()[:2]
+    for i in range(30):
+        lines = [f"more,other,{wide[0]}", *[f'"a ""b"", c",,{wide[1]}'] * 3] if i % 3 else REORDERED_CSV.splitlines()
+        with open(posixpath.join(folder, f"sheet_{i:04d}.csv"), "w", encoding="utf-8") as handle:
+            handle.write("\n".join(lines))
+    tracker, group = spark.sparkContext.statusTracker(), f"scan-{folder}"
+    spark.sparkContext.setJobGroup(group, "scan")
+    scanned = read_sheet_csv(spark, folder)
+    spark.sparkContext.setJobGroup("", "")
+    assert not tracker.getJobIdsForGroup(group)
+    assert scanned._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    rows = {(r["sheet_file"][-8:-4], r["sheet_line"]): (r["sample"], r["monocyte"], r["response"]) for r in scanned.collect()}
+    expected = {(f"{i:04d}", n): ("S1", "25", "") if i % 3 else ("S9", "5", "no") for i in range(30) for n in ((2, 3, 4) if i % 3 else (2,))}
+    assert rows == expected
+
+
 def test_means_by_response_can_be_written(spark, sf001):
     matrix = exploration.mean_frequency_matrix(spark, sf001)
     path = posixpath.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "matrix")
