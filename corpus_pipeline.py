@@ -3,7 +3,8 @@
 Each stage is a function of (spark, docs, sf_dir) that returns the documents it
 keeps with their columns as they are; the last returns token ids. Between stages
 the documents are written as Parquet to the shared output folder, so a lost
-executor never repeats an earlier stage.
+executor never repeats an earlier stage. Stages that work in Python get the texts
+in small batches, so that an executor's memory doesn't depend on their length.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from cohortspark.llm.language_id import UNKNOWN, identify_languages, learn_langu
 from cohortspark.llm.near_dedup import near_duplicates
 from cohortspark.llm.source_mix import mixed_documents
 from cohortspark.operators.lookup import broadcast_if_small
-from cohortspark.session import materialize, output_path
+from cohortspark.session import materialize, output_path, send_small_batches
 
 
 #: Column that identifies a row's text within a stage; ids may be missing or shared by different texts.
@@ -51,6 +52,7 @@ def keep_one_each(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents without any language, and those that all languages together explain no better than chance."""
+    send_small_batches(spark)
     keyed = docs.withColumn(KEY, text_digest("text"))
     found = identify_languages(keyed, learn_languages(docs), doc_id=KEY)
     rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("fit") < 0))
@@ -65,6 +67,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares most five-word shingles: that with the smallest id, if any has one."""
+    send_small_batches(spark)
     keyed = docs.withColumn(KEY, F.xxhash64(text_digest("text")))
     groups = near_duplicates(keyed, doc_id=KEY).select(F.col("doc_id").alias(KEY), F.col("component_id").alias("group")).distinct()
     members = materialize(keyed.select(KEY, "doc_id").join(groups, KEY))
@@ -80,6 +83,7 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, ids``: token ids of every text as little-endian unsigned 32-bit integers."""
+    send_small_batches(spark)
     return encode_documents(docs, read_ranks(), decode=False, remembered=REMEMBERED).select("doc_id", "ids")
 
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 import posixpath
 import random
 
+import pyarrow as pa
 import pytest
 
+from cohortspark.session import BATCH_BYTES, BATCH_BYTES_CONF
+
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
 
 
@@ -68,3 +71,31 @@ def test_one_row_stays_of_a_table_loaded_twice(spark):
         assert [t.lower() for t in texts_after(spark, stage, rows)] == sorted([TEXT, OTHER])
     near = [(None, TEXT), (None, TEXT + " again"), (5, OTHER), (5, TEXT + " now")]
     assert len(texts_after(spark, corpus_pipeline.drop_near_copies, near)) == 2
+
+
+def batch_sizes(rows):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    return [r.size for r in rows.mapInArrow(sizes, "size long").collect()]
+
+
+@pytest.mark.parametrize("stage", ["keep_known_languages", "drop_near_copies", "encode_texts"])
+def test_long_texts_reach_python_in_small_batches(spark, stage):
+    docs = spark.createDataFrame([(1, TEXT, "en"), (2, OTHER, "en")], SCHEMA)
+    long_texts = spark.range(0, 2000, 1, 1).selectExpr("id", "repeat('abcdefgh ', 1000) AS text")
+    before = spark.conf.get(BATCH_BYTES_CONF, None)
+    try:
+        spark.conf.unset(BATCH_BYTES_CONF)
+        getattr(corpus_pipeline, stage)(spark, docs, "")
+        sizes = batch_sizes(long_texts)
+        assert sum(sizes) > 18_000_000 and max(sizes) < 1.1 * BATCH_BYTES
+        spark.conf.set(BATCH_BYTES_CONF, "1000000")
+        getattr(corpus_pipeline, stage)(spark, docs, "")
+        assert max(batch_sizes(long_texts)) < 1_100_000
+    finally:
+        if before is None:
+            spark.conf.unset(BATCH_BYTES_CONF)
+        else:
+            spark.conf.set(BATCH_BYTES_CONF, before)
